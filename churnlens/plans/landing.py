@@ -11,7 +11,7 @@ import logging
 import posixpath
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, profiling
@@ -76,29 +76,32 @@ def workbook_file_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_status(decode_workbook_files(read_workbook_files(spark, data_dir)))
 
 
-def store_clean_transactions(raw: DataFrame, path: str) -> DataFrame:
-    """Clean raw lines and store them partitioned by ``ingest_dt``; returns the stored rows.
+def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
+    """Clean raw lines and store them partitioned by ``ingest_dt``.
 
-    Logs the row counts before and after cleaning. A rerun replaces only the
-    ingest dates it writes.
+    Returns and logs the row counts before and after cleaning, observed while
+    the table is written (no extra pass). A rerun replaces only the ingest
+    dates it writes.
     """
-    spark = raw.sparkSession
-    clean = cleaning.clean_transactions(raw)
+    seen_raw = Observation("raw_lines")
+    seen_clean = Observation("clean_lines")
+    counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
+    clean = cleaning.clean_transactions(counted).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
     write_partitioned(clean, path, "ingest_dt")
-    extra = [c for c in clean.columns if c not in PROCESSED_COLUMNS]
-    stored = read_stored(spark, path).select(*PROCESSED_COLUMNS, *extra)
-    log.info("cleaned invoice lines: %d raw, %d kept", raw.count(), stored.count())
-    return stored
+    before, after = seen_raw.get["rows"], seen_clean.get["rows"]
+    log.info("cleaned invoice lines: %d raw, %d kept", before, after)
+    return before, after
 
 
 def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid purchase lines with integer customer and line amount, stored by ingest date."""
+    """Valid purchase lines with integer customer and line amount, stored by ingest date.
+
+    Returns the cleaned lines of this input; the stored copy is the processed
+    table that later jobs can read.
+    """
     path = posixpath.join(output_root(spark, data_dir), "processed", "transactions")
-    raw = read_invoice_lines(spark, data_dir)
-    stored = store_clean_transactions(raw, path)
-    dates = raw.select("ingest_dt").distinct()
-    # Only the ingest dates of this input (a semi join on a date list).
-    return stored.join(dates, "ingest_dt", "left_semi").select(*PROCESSED_COLUMNS)
+    store_clean_transactions(read_invoice_lines(spark, data_dir), path)
+    return cleaning.clean_transactions(read_invoice_lines(spark, data_dir)).select(*PROCESSED_COLUMNS)
 
 
 def normalize_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,15 @@ RAW_COLUMNS = [
 # Landing metadata added when a line is stored.
 LANDING_COLUMNS = [("source_file", "string"), ("ingest_dt", "date")]
 
-RAW_SCHEMA = T.StructType(
-    [T.StructField(n, T._parse_datatype_string(t), True) for n, t in RAW_COLUMNS + LANDING_COLUMNS]
-)
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(),
+}
+
+RAW_SCHEMA = T.StructType([T.StructField(n, _TYPES[t], True) for n, t in RAW_COLUMNS + LANDING_COLUMNS])
 
 WORKBOOK_FILE_SCHEMA = T.StructType(
     [
