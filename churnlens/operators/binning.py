@@ -56,7 +56,7 @@ def quantile_edges(df: DataFrame, column: str, q: int, *, small_limit: int = SMA
         need.add(lo)
         if rem:
             need.add(lo + 1)
-    stats = order_statistics(df, column, need, small_limit=small_limit)
+    stats = order_statistics(df, column, need, small_limit=small_limit, rows=n)
     edges = []
     for lo, rem in plan:
         x_lo = float(stats[lo])

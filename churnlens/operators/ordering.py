@@ -201,13 +201,16 @@ def value_ranks(
     partition_by=(),
     extra=None,
     small_limit: int = SMALL_LIMIT,
+    rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Histogram of non-null ``value`` with rows below each distinct value.
 
-    Returns ``(ranks, distinct_count)``; ``ranks`` has the group columns,
+    Returns ``(ranks, size bound)``; ``ranks`` has the group columns,
     ``value``, ``cnt`` (rows equal to it), ``below`` (rows strictly below it
-    in its group) and the ``extra`` sums (name -> expr) per value with their
-    exclusive prefix ``<name>_below``.
+    in its group), ``total`` (non-null rows of its group) and the ``extra``
+    sums (name -> expr) per value with their exclusive prefix
+    ``<name>_below``. ``rows``, when given, is a known bound on the input rows;
+    if it is small the histogram is not counted separately.
     """
     extra = dict(extra or {})
     groups = list(partition_by)
@@ -216,21 +219,22 @@ def value_ranks(
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("cnt"), *[expr.alias(nm) for nm, expr in extra.items()])
     )
-    distinct = hist.count()
+    distinct = rows if rows is not None and rows <= small_limit else hist.count()
     sums = {"below": F.col("cnt")}
     sums.update({f"{nm}_below": F.col(nm) for nm in extra})
     ranked = prefix_sums(
         hist, [F.col(value).asc()], sums, partition_by=groups, small_limit=small_limit, n=distinct
     )
+    if distinct <= small_limit:
+        ranked = ranked.withColumn("total", F.sum("cnt").over(Window.partitionBy(*groups)))
+    elif groups:
+        totals = hist.groupBy(*groups).agg(F.sum("cnt").alias("total"))
+        ranked = ranked.join(totals, groups)
+    else:
+        ranked = ranked.withColumn("total", F.lit(hist.agg(F.sum("cnt")).first()[0]).cast("bigint"))
     return ranked, distinct
 
 
-def attach(df: DataFrame, table: DataFrame, on, table_rows: int) -> DataFrame:
-    """Left join a lookup table, broadcast when its counted size allows."""
-    side = F.broadcast(table) if table_rows <= BROADCAST_LIMIT else table
-    return df.join(side, on, "left")
-
-
 def tie_averaged_ranks(
     df: DataFrame,
     column: str,
@@ -238,38 +242,31 @@ def tie_averaged_ranks(
     partition_by=(),
     prefix: str | None = None,
     small_limit: int = SMALL_LIMIT,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``<prefix>_a`` = 2*below + ties + 1 and ``<prefix>_n`` per row.
 
     The tie-averaged ascending percentile rank of a value is ``a / (2 n)``: the
     average of the 1-based positions its ties occupy, divided by the number of
     non-null values in its group. Both stay integers, so scores built from them
-    can be formed exactly. Null values get null.
+    can be formed exactly. Null values get null. ``rows`` is an optional known
+    bound on the rows of ``df``.
     """
     prefix = prefix or column
     groups = list(partition_by)
-    ranked, distinct = value_ranks(df, column, partition_by=groups, small_limit=small_limit)
+    ranked, distinct = value_ranks(df, column, partition_by=groups, small_limit=small_limit, rows=rows)
     ranked = ranked.select(
-        *groups,
+        *[F.col(g).alias(f"_rkg_{i}") for i, g in enumerate(groups)],
         F.col(column).alias(f"_rk_{prefix}"),
         (2 * F.col("below") + F.col("cnt") + 1).alias(f"{prefix}_a"),
+        F.col("total").cast("bigint").alias(f"{prefix}_n"),
     )
-    out = df.join(
-        F.broadcast(ranked) if distinct <= BROADCAST_LIMIT else ranked,
-        [F.col(column) == F.col(f"_rk_{prefix}")] + [df[g].eqNullSafe(ranked[g]) for g in groups],
-        "left",
-    ).drop(f"_rk_{prefix}", *[ranked[g] for g in groups])
-    if groups:
-        counts = (
-            df.where(F.col(column).isNotNull())
-            .groupBy(*groups)
-            .agg(F.count(F.lit(1)).alias(f"{prefix}_n"))
-        )
-        out = out.join(counts, groups, "left")
-        n_col = F.col(f"{prefix}_n")
-    else:
-        n_col = F.lit(df.where(F.col(column).isNotNull()).count()).cast("bigint")
-    return out.withColumn(f"{prefix}_n", F.when(F.col(column).isNotNull(), n_col))
+    cond = [F.col(column) == F.col(f"_rk_{prefix}")] + [
+        F.col(g).eqNullSafe(F.col(f"_rkg_{i}")) for i, g in enumerate(groups)
+    ]
+    # The lookup has one row per distinct value: broadcast when that is bounded.
+    side = F.broadcast(ranked) if distinct <= BROADCAST_LIMIT else ranked
+    return df.join(side, cond, "left").drop(f"_rk_{prefix}", *[f"_rkg_{i}" for i in range(len(groups))])
 
 
 def pct_rank_column(prefix: str) -> Column:
@@ -277,12 +274,17 @@ def pct_rank_column(prefix: str) -> Column:
     return F.col(f"{prefix}_a").cast("double") / (2 * F.col(f"{prefix}_n")).cast("double")
 
 
-def order_statistics(df: DataFrame, column: str, positions, *, small_limit: int = SMALL_LIMIT) -> dict:
-    """Values at 0-based ``positions`` of the ascending non-null values of ``column``."""
+def order_statistics(
+    df: DataFrame, column: str, positions, *, small_limit: int = SMALL_LIMIT, rows: int | None = None
+) -> dict:
+    """Values at 0-based ``positions`` of the ascending non-null values of ``column``.
+
+    ``rows`` is an optional known bound on the rows of ``df``.
+    """
     positions = sorted(set(int(p) for p in positions))
     if not positions:
         return {}
-    ranked, _ = value_ranks(df, column, small_limit=small_limit)
+    ranked, _ = value_ranks(df, column, small_limit=small_limit, rows=rows)
     hit = None
     for p in positions:
         cond = (F.col("below") <= p) & (F.lit(p) < F.col("below") + F.col("cnt"))
@@ -316,7 +318,7 @@ def interpolated_quantiles(df: DataFrame, column: str, fractions, *, small_limit
         need.add(lo)
         if rem:
             need.add(lo + 1)
-    stats = order_statistics(df, column, need, small_limit=small_limit)
+    stats = order_statistics(df, column, need, small_limit=small_limit, rows=n)
     out = {}
     for f, (lo, rem) in plan.items():
         x_lo = float(stats[lo])

@@ -29,9 +29,12 @@ def pct_ranks(df: DataFrame, columns: dict, *, partition_by=(), small_limit: int
     Adds ``<out>`` (double) and keeps ``<out>_a`` / ``<out>_n`` for exact
     arithmetic; ranks are taken within ``partition_by`` groups.
     """
+    rows = df.count()
     out = df
     for name, column in columns.items():
-        out = tie_averaged_ranks(out, column, partition_by=partition_by, prefix=name, small_limit=small_limit)
+        out = tie_averaged_ranks(
+            out, column, partition_by=partition_by, prefix=name, small_limit=small_limit, rows=rows
+        )
         out = out.withColumn(name, pct_rank_column(name))
     return out
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, profiling
 from churnlens.plans.common import output_root
-from churnlens.sources.storage import read_stored, write_partitioned
+from churnlens.sources.storage import clustered_by, read_stored, write_partitioned
 from churnlens.sources.tables import read_invoice_lines, read_workbook_files
 from churnlens.sources.workbooks import (
     ORDER_COLUMNS,
@@ -87,7 +87,10 @@ def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
     seen_clean = Observation("clean_lines")
     counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
     clean = cleaning.clean_transactions(counted).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(clean, path, "ingest_dt")
+    # Size of the layout: line count (from file metadata) and landing days.
+    rows = raw.count()
+    days = raw.agg(F.approx_count_distinct("ingest_dt")).first()[0]
+    write_partitioned(clustered_by(clean, "ingest_dt", rows, days), path, "ingest_dt")
     before, after = seen_raw.get["rows"], seen_clean.get["rows"]
     log.info("cleaned invoice lines: %d raw, %d kept", before, after)
     return before, after

@@ -13,6 +13,7 @@ import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +56,29 @@ def write_partitioned(df: DataFrame, path: str, partition_by, *, max_records_per
     writer.parquet(path)
 
 
+# Rows aimed at per written file when output is clustered by partition value.
+ROWS_PER_FILE = 2_000_000
+MAX_WRITE_TASKS = 20_000
+
+
+def clustered_by(df: DataFrame, column: str, rows: int, values: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Shuffle rows so each value of ``column`` is written by few tasks.
+
+    Without it every task writes one file per value it holds, so the file
+    count is tasks x values. Rows of one value are spread over ``k`` tasks by a
+    hash salt, with ``k`` chosen from the average rows per value, so a large
+    value still splits into files of about ``rows_per_file`` rows.
+    """
+    per_value = rows / max(values, 1)
+    k = max(1, int(-(-per_value // rows_per_file)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
+    # An explicit task count, so adaptive execution keeps the writers parallel.
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(parallel, -(-rows // rows_per_file))
+    tasks = max(1, min(max(values, 1) * k, wanted, MAX_WRITE_TASKS))
+    return df.repartition(tasks, column, salt)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store a table without partitions, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

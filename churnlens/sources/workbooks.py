@@ -295,7 +295,12 @@ def decode_workbook_files(files: DataFrame) -> DataFrame:
     Returns data rows (``is_status`` false) and one status row per file
     (``is_status`` true, with ``readable``, ``data_rows`` and ``reason``).
     """
-    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    listing = files.select("path", "content")
+    n_files = listing.count()
+    parallel = listing.sparkSession.sparkContext.defaultParallelism
+    # A workbook is decoded whole by one task: spread the files over the tasks.
+    spread = listing.repartition(max(1, min(n_files, 4 * parallel)))
+    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def landing_date(path_col: F.Column) -> F.Column:
