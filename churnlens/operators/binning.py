@@ -29,7 +29,12 @@ def fixed_bin(value: F.Column, edges) -> tuple[F.Column, F.Column, F.Column]:
         b = F.when(cond, F.lit(i)) if b is None else b.when(cond, F.lit(i))
     lowers = F.array(*[F.lit(float(e)) for e in edges[:-1]])
     uppers = F.array(*[F.lit(float(e)) for e in edges[1:]])
-    return b, F.element_at(lowers, b + 1), F.element_at(uppers, b + 1)
+    return b, _at(lowers, b), _at(uppers, b)
+
+
+def _at(arr: F.Column, index: F.Column) -> F.Column:
+    """0-based lookup; null index gives null (guarded, element_at rejects a null index)."""
+    return F.when(index.isNotNull(), F.element_at(arr, index + 1))
 
 
 def recency_bins(snapshot: DataFrame, edges=RECENCY_EDGES) -> DataFrame:
@@ -75,7 +80,7 @@ def edge_bin(value: F.Column, distinct_edges) -> tuple[F.Column, F.Column, F.Col
     arr = F.array(*[F.lit(float(e)) for e in distinct_edges])
     below = F.size(F.filter(arr, lambda e: e < value))
     b = F.when(value.isNotNull(), F.greatest(below - 1, F.lit(0)))
-    return b, F.element_at(arr, b + 1), F.element_at(arr, b + 2)
+    return b, _at(arr, b), _at(arr, b + 1)
 
 
 def spend_deciles(snapshot: DataFrame, q: int = 10, column: str = "monetary_180d", *, small_limit: int = SMALL_LIMIT):
@@ -102,7 +107,7 @@ def value_segment_column(df: DataFrame, column: str = "monetary_180d", labels=SE
         return F.lit(None).cast("string")
     b, _, _ = edge_bin(F.col(column), edges)
     names = F.array(*[F.lit(x) for x in labels])
-    return F.element_at(names, b + 1)
+    return _at(names, b)
 
 
 def value_segments(snapshot: DataFrame, column: str = "monetary_180d", labels=SEGMENT_LABELS, *, small_limit: int = SMALL_LIMIT) -> DataFrame:

@@ -154,7 +154,7 @@ def _distributed_prefix_sums(df, order_by, sums, groups, position):
     totals = local.groupBy(_PID).agg(*tot_aggs).orderBy(_PID).collect()
     offsets = []
     run_cnt = 0
-    run_sums = [0] * len(sums)
+    run_sums = [0.0 if typed[nm] == "double" else 0 for nm in sums]
     for row in totals:
         offsets.append((row[_PID], run_cnt, *run_sums))
         run_cnt += row["_olcnt"]

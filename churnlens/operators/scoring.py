@@ -142,7 +142,8 @@ def approx_pct_ranks(df: DataFrame, columns: dict, *, grid: int = APPROX_GRID, a
         bucketed = Bucketizer(
             splits=splits, inputCol=f"_bx_{name}", outputCol=bucket_col, handleInvalid="keep"
         ).transform(out.withColumn(f"_bx_{name}", F.col(c).cast("double")))
-        j = F.col(bucket_col).cast("int")  # distinct[j-1] <= v < distinct[j]
+        # Bucket j holds distinct[j-1] <= v < distinct[j]; nulls get no bucket.
+        j = F.coalesce(F.col(bucket_col).cast("int"), F.lit(0))
         hi_arr = F.array(*[F.lit(v) for v in [0] + at_or_below])
         at_arr = F.array(*[F.lit(v) for v in [0] + count_at])
         dist_arr = F.array(*[F.lit(float(v)) for v in [float("-inf")] + distinct])
