@@ -1,11 +1,12 @@
 -- Snapshot at the last clean day minus 60: features over [ref-180, ref], churn over (ref, ref+60].
+-- Spend is summed exactly (as decimal), so equal spends stay equal whatever the summing order.
 WITH d AS (
     SELECT CustomerID, InvoiceNo, CAST(InvoiceDate AS DATE) AS d, line_amount
     FROM {clean_lines} WHERE InvoiceDate IS NOT NULL
 ), ref AS (SELECT max(d) - 60 AS r FROM d),
 lb AS (
     SELECT CustomerID, max(d) AS last_purchase_date, count(DISTINCT InvoiceNo) AS f,
-           sum(line_amount) AS m, count(DISTINCT d) AS days
+           CAST(sum(CAST(line_amount AS DECIMAL(38, 18))) AS DOUBLE) AS m, count(DISTINCT d) AS days
     FROM d, ref WHERE d BETWEEN r - 180 AND r GROUP BY CustomerID
 ), fut AS (
     SELECT DISTINCT CustomerID FROM d, ref WHERE d > r AND d <= r + 60

@@ -7,7 +7,7 @@ WITH d AS (
     FROM generate_series(TIMESTAMP '2023-07-01', TIMESTAMP '2024-11-01', INTERVAL 1 MONTH) AS t(r)
 ), lb AS (
     SELECT r, CustomerID, max(d) AS last_purchase_date, count(DISTINCT InvoiceNo) AS f,
-           sum(line_amount) AS m, count(DISTINCT d) AS days
+           CAST(sum(CAST(line_amount AS DECIMAL(38, 18))) AS DOUBLE) AS m, count(DISTINCT d) AS days
     FROM d JOIN refs ON d BETWEEN r - 180 AND r GROUP BY r, CustomerID
 ), fut AS (
     SELECT DISTINCT r, CustomerID FROM d JOIN refs ON d > r AND d <= r + 60
