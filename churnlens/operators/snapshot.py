@@ -13,9 +13,10 @@ join. Partial aggregation runs before the shuffle, so a customer holding a
 large share of all lines sends one partial row per task, and the distinct
 invoice count is first deduplicated on (customer, invoice).
 
-Several reference dates are built in the same single pass: each line is
-repeated for the dates whose window holds it, and the grouping key becomes
-(reference date, customer).
+Several reference dates are built in the same single pass: lines are first
+collapsed per (customer, invoice, day), each such row is repeated for the
+dates whose window holds it, and the grouping key becomes (reference date,
+customer).
 """
 
 from __future__ import annotations
@@ -122,6 +123,10 @@ def snapshots(
     if len(refs) == 1:
         lines = lines.withColumn("reference_date", F.lit(refs[0]))
     else:
+        # Collapse lines to one row per (customer, invoice, day) before each
+        # is repeated for the dates whose window holds it: the key has no hot
+        # value, and the repeat then multiplies far fewer rows.
+        lines = lines.groupBy("CustomerID", "InvoiceNo", "_d").agg(F.sum("_amt").alias("_amt"))
         ref_array = F.array(*[F.lit(r) for r in refs])
         lines = lines.withColumn(
             "reference_date",

@@ -62,7 +62,7 @@ def backfill_snapshots(
     refs,
     path: str,
     *,
-    dates_per_job: int = 6,
+    dates_per_job: int = 17,
 ) -> DataFrame:
     """Store one snapshot partition per reference date, skipping completed dates.
 

@@ -29,11 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the folder's entries, hashed.
+
+    Stored results are kept per fingerprint, so new or rewritten input tables
+    get fresh outputs instead of reusing (or skipping to) results of old input.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:10]
+
+
 def work_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for jobs that read ``data_dir``; one per input folder."""
+    """Output folder for jobs that read ``data_dir``; one per input folder and state."""
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(data_dir.rstrip("/"))) or "data"
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return posixpath.join(shared_folder(spark), "churnlens", f"{name}-{digest}")
+    return posixpath.join(
+        shared_folder(spark), "churnlens", f"{name}-{digest}", input_fingerprint(spark, data_dir)
+    )
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
