@@ -298,14 +298,17 @@ def order_statistics(
     return out
 
 
-def interpolated_quantiles(df: DataFrame, column: str, fractions, *, small_limit: int = SMALL_LIMIT):
+def interpolated_quantiles(
+    df: DataFrame, column: str, fractions, *, small_limit: int = SMALL_LIMIT, count: int | None = None
+):
     """Linear-interpolation quantiles: count and ``{fraction: value}``.
 
     For ``count`` values x0..x(count-1) in ascending order, quantile p uses
     h = (count - 1) p and returns x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]).
     ``fractions`` may be floats or ``Fraction``s; positions are computed exactly.
+    ``count``, when known, is the number of non-null values.
     """
-    n = df.where(F.col(column).isNotNull()).count()
+    n = df.where(F.col(column).isNotNull()).count() if count is None else count
     if n == 0:
         return 0, {f: None for f in fractions}
     plan = {}

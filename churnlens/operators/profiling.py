@@ -7,7 +7,7 @@ from the distributed value histogram.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import id_form, is_missing
@@ -55,8 +55,6 @@ def null_rates(df: DataFrame, top: int = 20) -> DataFrame:
         "column_name",
         F.try_divide(F.col("nulls").cast("double"), F.col("_rows").cast("double")).alias("null_rate"),
     )
-    from pyspark.sql import Window
-
     # One row per column of the table: a handful of rows.
     w = Window.orderBy(F.col("null_rate").desc_nulls_last(), F.col("column_name").asc())
     return long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
@@ -116,31 +114,38 @@ def value_type_census(df: DataFrame, columns=("InvoiceNo", "StockCode", "Custome
 def describe(df: DataFrame, columns, fractions=(0.25, 0.5, 0.75), names=("q25", "q50", "q75"), *, small_limit: int = SMALL_LIMIT) -> DataFrame:
     """Count, mean, sample std, min, interpolated quantiles and max per column.
 
-    Missing values (null, and NaN in floating columns) are skipped. Moments are
-    one aggregation; each quantile is an exact order statistic.
+    Missing values (null, and NaN in floating columns) are skipped. The moments
+    of all columns come from one aggregation; each column's quantiles are exact
+    order statistics from its value histogram.
     """
     spark = df.sparkSession
     dtypes = dict(df.dtypes)
+    values = {c: F.when(~is_missing(F.col(c), dtypes[c]), F.col(c).cast("double")) for c in columns}
+    aggs = []
+    for i, c in enumerate(columns):
+        v = values[c]
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"std{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+    m = df.agg(*aggs).first()
     rows = []
-    for c in columns:
-        vals = df.where(~is_missing(F.col(c), dtypes[c])).select(F.col(c).cast("double").alias("v"))
-        m = vals.agg(
-            F.count("v").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            F.max("v").alias("max"),
-        ).first()
-        n, qs = interpolated_quantiles(vals, "v", fractions, small_limit=small_limit)
-        std = m["std"] if m["count"] >= 2 else None
-        rows.append(
-            (c, int(m["count"]), m["mean"], std, m["min"], *[qs[f] for f in fractions], m["max"])
-        )
+    for i, c in enumerate(columns):
+        n = int(m[f"n{i}"])
+        qs = interpolated_quantiles(
+            df.select(values[c].alias("v")), "v", fractions, small_limit=small_limit, count=n
+        )[1]
+        std = m[f"std{i}"] if n >= 2 else None
+        rows.append((c, n, m[f"mean{i}"], std, m[f"min{i}"], *[qs[f] for f in fractions], m[f"max{i}"]))
     schema = ", ".join(
         ["column_name string", "count bigint", "mean double", "std double", "min double"]
         + [f"{nm} double" for nm in names]
         + ["max double"]
     )
+    # One row per described column, computed above.
     return spark.createDataFrame(rows, schema)
 
 

@@ -65,24 +65,20 @@ def rule_lift_by_reference_date(backfill: DataFrame, ks=(100, 500)) -> DataFrame
 
     scored = scoring.rule_risk_score(backfill, partition_by=["reference_date"])
     w = Window.partitionBy("reference_date").orderBy(*risk_order())
+    # The filter on the row number lets Spark keep only max(ks) rows per date
+    # in each task before the shuffle.
     ranked = scored.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= max(ks))
-    per_date = backfill.groupBy("reference_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(F.col("churn_60d").cast("double")).alias("base_rate")
+    churn = F.col("churn_60d").cast("double")
+    per_k = ranked.groupBy("reference_date").agg(
+        *[F.avg(F.when(F.col("_pos") <= k, churn)).alias(f"_p{k}") for k in ks]
     )
-    rows = []
-    for k in ks:
-        rows.append(
-            ranked.where(F.col("_pos") <= k)
-            .groupBy("reference_date")
-            .agg(F.avg(F.col("churn_60d").cast("double")).alias("precision"))
-            .withColumn("K", F.lit(k).cast("int"))
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.join(per_date, "reference_date").select(
+    stack = ", ".join(f"{k}, _p{k}" for k in ks)
+    long = per_k.selectExpr("reference_date", f"stack({len(ks)}, {stack}) as (K, precision)")
+    per_date = backfill.groupBy("reference_date").agg(F.avg(churn).alias("base_rate"))
+    # One row per reference date on each side.
+    return long.join(per_date, "reference_date").select(
         "reference_date",
-        "K",
+        F.col("K").cast("int"),
         "precision",
         F.when(F.col("base_rate") != 0, F.col("precision") / F.col("base_rate")).alias("lift"),
         "base_rate",
