@@ -21,7 +21,7 @@ from churnlens.operators.snapshot import (
     pick_reference_date,
     snapshot_columns,
 )
-from churnlens.sources.storage import read_stored, work_root, write_partitioned
+from churnlens.sources.storage import path_exists, read_stored, work_root, write_partitioned
 from churnlens.sources.tables import read_invoice_lines
 
 log = logging.getLogger("churnlens")
@@ -60,9 +60,28 @@ def stored_snapshot(
     )
 
 
-def snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """The stored customer snapshot of the folder's invoice lines."""
+def snapshot(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, *, rebuild: bool = False
+) -> DataFrame:
+    """The customer snapshot of the folder's invoice lines, as stored.
+
+    The stored snapshot is kept per state of the input folder (see
+    :func:`churnlens.sources.storage.work_root`). Jobs that only read it reuse
+    a complete one; it is built (and marked complete) when missing or when
+    ``rebuild`` is set, as the snapshot job itself does.
+    """
     root = output_root(spark, data_dir, out_root)
-    return stored_snapshot(
-        spark, clean_lines(spark, data_dir), posixpath.join(root, "features", "customer_snapshot")
-    )
+    path = posixpath.join(root, "features", "customer_snapshot")
+    ready = posixpath.join(root, "features", "customer_snapshot_complete")
+    if not rebuild and path_exists(spark, ready):
+        ref = read_stored(spark, ready, "reference_date date").first()["reference_date"]
+        return (
+            read_stored(spark, path, SNAPSHOT_DDL)
+            .where(F.col("reference_date") == F.lit(ref))
+            .select(*snapshot_columns())
+        )
+    clean = clean_lines(spark, data_dir)
+    ref = pick_reference_date(clean)
+    out = stored_snapshot(spark, clean, path, ref)
+    spark.createDataFrame([(ref,)], "reference_date date").write.mode("overwrite").parquet(ready)
+    return out

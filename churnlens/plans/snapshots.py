@@ -26,9 +26,9 @@ def customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cleans the raw lines, picks the reference date (last clean day minus 60),
     builds the snapshot in one aggregation and stores it partitioned by
-    reference date.
+    reference date. Always rebuilds; other jobs reuse what it stored.
     """
-    return snapshot(spark, data_dir)
+    return snapshot(spark, data_dir, rebuild=True)
 
 
 def reference_date_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,10 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for jobs that read ``data_dir``; one per input folder and state."""
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(data_dir.rstrip("/"))) or "data"
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return posixpath.join(
-        shared_folder(spark), "churnlens", f"{name}-{digest}", input_fingerprint(spark, data_dir)
-    )
+    from churnlens import __version__
+
+    state = f"v{__version__}-{input_fingerprint(spark, data_dir)}"
+    return posixpath.join(shared_folder(spark), "churnlens", f"{name}-{digest}", state)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
