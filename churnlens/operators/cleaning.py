@@ -28,6 +28,13 @@ CLEANING_RULES = [
 ]
 
 
+def stringify_id(c: F.Column, dtype: str) -> F.Column:
+    """Identifier as text; integral floating values lose their '.0' first."""
+    if dtype in ("double", "float"):
+        return F.when(c == F.floor(c), c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def normalize_schema(raw: DataFrame) -> DataFrame:
     """Typed raw lines without dropping any row.
 
@@ -36,27 +43,43 @@ def normalize_schema(raw: DataFrame) -> DataFrame:
     null. Extra columns pass through in place.
     """
     require_columns(raw, RAW_NAMES, "raw invoice lines")
+    types = dict(raw.dtypes)
     return raw.withColumns(
         {
-            "InvoiceNo": F.col("InvoiceNo").cast("string"),
-            "StockCode": F.col("StockCode").cast("string"),
+            "InvoiceNo": stringify_id(F.col("InvoiceNo"), types["InvoiceNo"]),
+            "StockCode": stringify_id(F.col("StockCode"), types["StockCode"]),
             "Description": F.col("Description").cast("string"),
             "Country": F.col("Country").cast("string"),
             "Quantity": F.col("Quantity").cast("bigint"),
             "UnitPrice": nan_to_null(F.col("UnitPrice").cast("double")),
-            "CustomerID": parse_customer_id(F.col("CustomerID").cast("string")),
+            "CustomerID": parse_customer_id(stringify_id(F.col("CustomerID"), types["CustomerID"])),
         }
     )
 
 
-def valid_line() -> F.Column:
-    """Predicate over normalised lines: all four cleaning rules pass."""
-    return (
-        ~is_cancellation("InvoiceNo")
-        & positive("Quantity")
-        & positive("UnitPrice")
-        & F.col("CustomerID").isNotNull()
-    )
+def drop_cancellations(df: DataFrame) -> DataFrame:
+    """Drop invoices starting with upper-case 'C'; a null invoice is kept."""
+    return df.where(~is_cancellation("InvoiceNo"))
+
+
+def keep_positive_quantity(df: DataFrame) -> DataFrame:
+    """Drop returns and missing quantities."""
+    return df.where(positive("Quantity"))
+
+
+def keep_positive_price(df: DataFrame) -> DataFrame:
+    """Drop free, negative, NaN and missing prices."""
+    return df.where(positive("UnitPrice"))
+
+
+def drop_anonymous(df: DataFrame) -> DataFrame:
+    """Drop lines without a parsed customer number."""
+    return df.where(F.col("CustomerID").isNotNull())
+
+
+def with_line_amount(df: DataFrame) -> DataFrame:
+    """Add ``line_amount = Quantity * UnitPrice``, unrounded."""
+    return df.withColumn("line_amount", F.col("Quantity") * F.col("UnitPrice"))
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -68,8 +91,11 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     """
     return (
         normalize_schema(raw)
-        .where(valid_line())
-        .withColumn("line_amount", F.col("Quantity") * F.col("UnitPrice"))
+        .transform(drop_cancellations)
+        .transform(keep_positive_quantity)
+        .transform(keep_positive_price)
+        .transform(drop_anonymous)
+        .transform(with_line_amount)
     )
 
 

@@ -167,6 +167,16 @@ def snapshots(
     )
 
 
+def lookback_window(clean: DataFrame, ref: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Lines whose calendar day lies in [ref - days, ref] (both ends count)."""
+    return clean.where(_window_filter(ref - dt.timedelta(days=days), ref))
+
+
+def label_window(clean: DataFrame, ref: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
+    """Lines whose calendar day lies in (ref, ref + days]."""
+    return clean.where(_window_filter(ref + dt.timedelta(days=1), ref + dt.timedelta(days=days)))
+
+
 def _bitmap_words(lookback_days: int) -> int:
     return (lookback_days + 1 + 63) // 64
 

@@ -72,6 +72,12 @@ def require_columns(df: DataFrame, names, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
+def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Load a stored Parquet table from any Hadoop path (file or folder)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
