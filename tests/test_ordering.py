@@ -111,3 +111,12 @@ def test_fixed_recency_bins(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([-1, 0, 7, 8, 14, 180, 181])], "CustomerID bigint, recency_days bigint")
     got = [r.bin for r in binning.recency_bins(df).orderBy("CustomerID").collect()]
     assert got == [None, 0, 0, 1, 1, 6, None]
+
+
+def test_hand_ranks_and_quartiles(spark):
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0), (5, None)], "id bigint, v double")
+    got = [r.p for r in scoring.pct_ranks(df, {"p": "v"}).orderBy("id").collect()]
+    assert got == [0.25, 0.625, 0.625, 1.0, None]
+    q = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
+    _, quartiles = ordering.interpolated_quantiles(q, "v", [0.25, 0.5])
+    assert quartiles == {0.25: 1.75, 0.5: 2.5}
