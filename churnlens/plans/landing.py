@@ -28,11 +28,6 @@ from churnlens.sources.workbooks import (
 
 log = logging.getLogger("churnlens")
 
-PROCESSED_DDL = (
-    "InvoiceNo string, StockCode string, Description string, Quantity bigint, "
-    "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, "
-    "source_file string, line_amount double, ingest_dt date"
-)
 PROCESSED_COLUMNS = [
     "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
     "CustomerID", "Country", "source_file", "ingest_dt", "line_amount",
@@ -42,7 +37,6 @@ LANDED_DDL = (
     "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID string, Country string, "
     "source_path string, dt date"
 )
-QUARANTINE_DDL = "path string, reason string, dt date"
 
 
 def land_workbooks(files: DataFrame, out_root: str) -> DataFrame:

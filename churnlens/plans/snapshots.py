@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.snapshot import (
     SNAPSHOT_DDL,
     month_starts,
+    pick_reference_date,
     reference_window,
     snapshot_columns,
     snapshots,
@@ -51,6 +52,49 @@ def snapshot_as_of_ingest_job(
     return stored_snapshot(spark, clean_transactions(raw), path)
 
 
+def late_row_impact(raw: DataFrame, cutoff: dt.date) -> DataFrame:
+    """How lines landed after ``cutoff`` change the snapshot known at the cutoff.
+
+    The reference date is picked from the clean lines landed by the cutoff, as
+    a snapshot built that day would pick it. At that date two snapshots are
+    built, one from the lines landed by the cutoff and one from all lines, and
+    compared per customer. Rows differ where late lines add a customer, change
+    its order count or spend, or turn a churner into a buyer.
+    """
+    landed = clean_transactions(raw.where(F.col("ingest_dt") <= F.lit(cutoff)))
+    ref = pick_reference_date(landed)
+    keep = ["CustomerID", "frequency_180d", "monetary_180d", "churn_60d"]
+    early = snapshots(landed, [ref]).select(*keep).withColumn("_early", F.lit(True))
+    full = snapshots(clean_transactions(raw), [ref]).select(*keep).withColumn("_full", F.lit(True))
+    e = {c: f"{c}_landed" for c in keep[1:]}
+    f = {c: f"{c}_full" for c in keep[1:]}
+    # Both sides hold one row per customer.
+    joined = early.withColumnsRenamed(e).join(full.withColumnsRenamed(f), "CustomerID", "full_outer")
+    same = F.lit(True)
+    for c in keep[1:]:
+        same = same & F.col(e[c]).eqNullSafe(F.col(f[c]))
+    in_landed = F.coalesce(F.col("_early"), F.lit(False))
+    in_full = F.coalesce(F.col("_full"), F.lit(False))
+    return joined.select(
+        "CustomerID",
+        F.lit(ref).alias("reference_date"),
+        in_landed.alias("in_landed"),
+        in_full.alias("in_full"),
+        F.col(e["frequency_180d"]),
+        F.col(f["frequency_180d"]),
+        F.col(e["monetary_180d"]),
+        F.col(f["monetary_180d"]),
+        F.col(e["churn_60d"]),
+        F.col(f["churn_60d"]),
+        (~same).alias("changed"),
+    )
+
+
+def late_row_impact_job(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Per customer: snapshot features and label from lines landed by 2024-10-01 against all lines."""
+    return late_row_impact(read_invoice_lines(spark, data_dir), cutoff)
+
+
 # Monthly reference dates of the standard backfill.
 BACKFILL_FIRST = dt.date(2023, 7, 1)
 BACKFILL_LAST = dt.date(2024, 11, 1)
