@@ -81,10 +81,9 @@ def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
     seen_clean = Observation("clean_lines")
     counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
     clean = cleaning.clean_transactions(counted).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
-    # Size of the layout: line count (from file metadata) and landing days.
-    rows = raw.count()
-    days = raw.agg(F.approx_count_distinct("ingest_dt")).first()[0]
-    write_partitioned(clustered_by(clean, "ingest_dt", rows, days), path, "ingest_dt")
+    # Raw lines per landing day (one row per day) size the file layout.
+    per_day = {r["ingest_dt"]: r["n"] for r in raw.groupBy("ingest_dt").agg(F.count(F.lit(1)).alias("n")).collect()}
+    write_partitioned(clustered_by(clean, "ingest_dt", per_day), path, "ingest_dt")
     before, after = seen_raw.get["rows"], seen_clean.get["rows"]
     log.info("cleaned invoice lines: %d raw, %d kept", before, after)
     return before, after
