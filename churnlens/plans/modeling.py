@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, model, scoring
 from churnlens.plans.common import snapshot
+from churnlens.sources.storage import ensure_checkpoint_dir
 
 Z_COLS = [model.Z_NAMES[f] for f in model.FEATURES]
 
@@ -20,7 +21,13 @@ def split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.standardize(split(spark, data_dir))
+    """Split and scaled model rows, checkpointed to the shared folder.
+
+    The fit, the predictions and the rule comparison all read these rows; the
+    checkpoint computes the split and scaling once and cuts the lineage.
+    """
+    ensure_checkpoint_dir(spark)
+    return model.standardize(split(spark, data_dir)).checkpoint(eager=True)
 
 
 def fitted(std: DataFrame):
