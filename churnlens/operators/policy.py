@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.evaluation import risk_order
-from churnlens.operators.ordering import SMALL_LIMIT, prefix_sums, top_rows
+from churnlens.operators.ordering import BROADCAST_LIMIT, SMALL_LIMIT, prefix_sums, top_rows
 
 STANDARD_CAPACITIES = (50, 100, 200, 300, 500, 800, 1000, 1500, 2000)
 
@@ -58,8 +58,9 @@ def segmented_ev(scored: DataFrame, policies: DataFrame, value_col: str = "monet
     A segment with no policy row fails the job.
     """
     terms = _policy_rows(policies, "segmented")
-    # The policy table is fixed and small (one row per segment).
-    joined = scored.join(F.broadcast(terms), "value_segment", "left")
+    # One row per segment: broadcast once its size is counted.
+    side = F.broadcast(terms) if terms.count() <= BROADCAST_LIMIT else terms
+    joined = scored.join(side, "value_segment", "left")
     missing = F.raise_error(F.concat(F.lit("no segmented policy for segment "), F.coalesce(F.col("value_segment"), F.lit("NULL"))))
     cost = F.when(F.col("cost").isNotNull(), F.col("cost")).otherwise(missing.cast("double"))
     return joined.withColumns(

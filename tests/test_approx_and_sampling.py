@@ -68,3 +68,19 @@ def test_top_rows_positions(spark):
     df = snap(spark, 300)
     head = ordering.top_rows(df, [F.col("monetary_180d").desc(), F.col("CustomerID").asc()], 50).collect()
     assert [r.position for r in head] == list(range(1, 51)) or sorted(r.position for r in head) == list(range(1, 51))
+
+
+def test_approx_spend_deciles_laws(spark):
+    from churnlens.operators.binning import approx_churn_by_monetary
+
+    df = snap(spark)
+    rows = approx_churn_by_monetary(df).collect()
+    vals = sorted(r.monetary_180d for r in df.select("monetary_180d").collect())
+    n = len(vals)
+    assert sum(r.n for r in rows) == n
+    for r in rows:
+        inside = [v for v in vals if (r.lower is None or v > r.lower) and (r.upper is None or v <= r.upper)]
+        assert len(inside) == r.n
+    cuts = sorted({r.upper for r in rows if r.upper is not None})
+    for c in cuts:
+        assert sum(v <= c for v in vals) >= 0.099 * n
