@@ -139,9 +139,14 @@ def snapshot_explore_report(snap: DataFrame) -> DataFrame:
     )
     seg = churn_segment_report(snap).withColumn("item", F.concat_ws(":", "dimension", "bin"))
     add("churn_by_segment", seg, "item", ["lower", "upper", "n", "churn_rate", "lift"])
-    scored = scoring.rule_risk_score(snap)
-    add("risk_score", profiling.describe(scored, ["risk_score"]), "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
-    add("rule_lift", evaluation.lift_at_k(scored), "K", ["precision", "lift"])
+    # Ranked once, read by the score summary and the lift table.
+    scored = scoring.rule_risk_score(snap).persist()
+    try:
+        add("risk_score", profiling.describe(scored, ["risk_score"]), "column_name",
+            ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+        add("rule_lift", evaluation.lift_at_k(scored), "K", ["precision", "lift"])
+    finally:
+        scored.unpersist()
     # Report rows are a few dozen numbers computed above.
     return snap.sparkSession.createDataFrame(rows, "section string, item string, metric string, value double")
 
