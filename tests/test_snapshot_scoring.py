@@ -101,3 +101,19 @@ def test_segmented_value(spark, policies):
     bad = scored.withColumn("value_segment", F.lit("vip"))
     with pytest.raises(Exception, match="no segmented policy"):
         policy.segmented_ev(bad, policies).collect()
+
+
+def test_backfill_skips_complete_dates(spark, clean, scratch):
+    from churnlens.plans.snapshots import backfill_snapshots
+
+    first, second = dt.date(2011, 8, 1), dt.date(2011, 10, 10)
+    out = backfill_snapshots(spark, clean, [first], scratch)
+    before = sorted(tuple(r) for r in out.collect())
+    # New lines arrive; a restart builds only the missing date and keeps the complete one.
+    more = clean.unionByName(
+        spark.createDataFrame([(9, "Z", dt.datetime(2011, 7, 1, 9, 0), 70.0)], clean.schema)
+    )
+    out = backfill_snapshots(spark, more, [first, second], scratch)
+    got = out.collect()
+    assert sorted(tuple(r) for r in got if r.reference_date == first) == before
+    assert {r.CustomerID for r in got if r.reference_date == second} == {1, 3, 5, 6, 9}
