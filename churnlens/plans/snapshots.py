@@ -107,6 +107,7 @@ def backfill_snapshots(
     path: str,
     *,
     dates_per_job: int = 17,
+    rebuild=(),
 ) -> DataFrame:
     """Store one snapshot partition per reference date, skipping completed dates.
 
@@ -120,7 +121,8 @@ def backfill_snapshots(
     done: set[dt.date] = set()
     if path_exists(spark, markers):
         done = {r["reference_date"] for r in read_stored(spark, markers, "reference_date date").collect()}
-    todo = [r for r in refs if r not in done]
+    forced = set(rebuild)
+    todo = [r for r in refs if r not in done or r in forced]
     data_path = posixpath.join(path, "snapshots")
     for i in range(0, len(todo), dates_per_job):
         group = todo[i : i + dates_per_job]

@@ -117,3 +117,16 @@ def test_backfill_skips_complete_dates(spark, clean, scratch):
     got = out.collect()
     assert sorted(tuple(r) for r in got if r.reference_date == first) == before
     assert {r.CustomerID for r in got if r.reference_date == second} == {1, 3, 5, 6, 9}
+
+
+def test_backfill_rebuilds_one_date_only(spark, clean, scratch):
+    from churnlens.plans.snapshots import backfill_snapshots
+
+    first, second = dt.date(2011, 8, 1), dt.date(2011, 10, 10)
+    backfill_snapshots(spark, clean, [first, second], scratch)
+    more = clean.unionByName(
+        spark.createDataFrame([(9, "Z", dt.datetime(2011, 7, 1, 9, 0), 70.0)], clean.schema)
+    )
+    out = backfill_snapshots(spark, more, [first, second], scratch, rebuild=[second]).collect()
+    assert 9 in {r.CustomerID for r in out if r.reference_date == second}
+    assert 9 not in {r.CustomerID for r in out if r.reference_date == first}
