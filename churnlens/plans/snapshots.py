@@ -112,9 +112,10 @@ def backfill_snapshots(
     """Store one snapshot partition per reference date, skipping completed dates.
 
     Dates are built in groups of ``dates_per_job``, each group in one pass over
-    the lines of its combined window. After a group's partitions are committed a
-    marker per date is written; a restart skips dates with a marker, and
-    rerunning a date replaces only its partition.
+    the lines of its combined window; monthly windows overlap, so one group
+    reads the least data, while smaller groups lose less work to a stop. After a group's partitions are committed a
+    marker per date is written; a restart skips dates with a marker. Listing a
+    date in ``rebuild`` builds it again, replacing only its partition.
     """
     refs = sorted(set(refs))
     markers = posixpath.join(path, "_complete")
