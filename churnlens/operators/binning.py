@@ -140,6 +140,7 @@ def churn_by_bins(binned: DataFrame, edges, label: str = "churn_60d") -> DataFra
             "churn_rate",
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         )
+        .orderBy("bin")
     )
 
 

@@ -76,7 +76,7 @@ def lift_at_k(
         precision.alias("precision"),
         F.when(base != 0, precision / base).alias("lift"),
         base.alias("base_rate"),
-    )
+    ).orderBy("K")
 
 
 def precision_at_k(df: DataFrame, k: int = 100, score: str = "risk_score", label: str = "churn_60d", key: str = "CustomerID") -> DataFrame:

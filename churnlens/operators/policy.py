@@ -84,6 +84,7 @@ def ev_curve(scored: DataFrame, ev_col: str = "EV", ks=STANDARD_CAPACITIES) -> D
     return (
         head.where(F.col("position").isin(ks))
         .select(F.col("position").cast("int").alias("K"), F.col(f"cum_{ev_col}").alias("cum_EV"))
+        .orderBy("K")
     )
 
 
@@ -96,7 +97,7 @@ def compare_policies(scored: DataFrame, ks=STANDARD_CAPACITIES) -> DataFrame:
         " as (policy, K, cum_EV)"
     )
     best = F.max("cum_EV").over(Window.partitionBy("policy"))
-    return long.withColumn("is_peak", F.col("cum_EV") == best)
+    return long.withColumn("is_peak", F.col("cum_EV") == best).orderBy(F.col("policy").desc(), "K")
 
 
 def policy_peaks(curves: DataFrame) -> DataFrame:

@@ -57,7 +57,11 @@ def null_rates(df: DataFrame, top: int = 20) -> DataFrame:
     )
     # One row per column of the table: a handful of rows.
     w = Window.orderBy(F.col("null_rate").desc_nulls_last(), F.col("column_name").asc())
-    return long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return (
+        long.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= top)
+        .orderBy("rank")
+    )
 
 
 def raw_profile_report(df: DataFrame) -> DataFrame:
