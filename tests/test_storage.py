@@ -23,3 +23,14 @@ def test_clustered_write_keeps_rows_and_splits_hot_days(spark, scratch):
     write_partitioned(df.where("day = DATE'2024-01-03'").limit(2), path, "day")
     counts_after = {r.day: r.n for r in read_stored(spark, path).groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts_after == {dt.date(2024, 1, 1): 300, dt.date(2024, 1, 2): 20, dt.date(2024, 1, 3): 2}
+
+
+def test_work_root_follows_input_state(spark, scratch):
+    from churnlens.sources.storage import work_root
+
+    folder = os.path.join(scratch, "tables")
+    spark.range(3).write.parquet(os.path.join(folder, "invoice_lines.parquet"))
+    first = work_root(spark, folder)
+    assert work_root(spark, folder) == first
+    spark.range(2).write.parquet(os.path.join(folder, "retention_policies.parquet"))
+    assert work_root(spark, folder) != first
