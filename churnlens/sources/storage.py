@@ -30,16 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and modification times of the folder's entries, hashed.
+    """Digest of the folder's state: its entries' names, sizes and times, and
+    the file count and total bytes below it.
 
-    Stored results are kept per fingerprint, so new or rewritten input tables
+    Stored results are kept per fingerprint, so new or rewritten input files
     get fresh outputs instead of reusing (or skipping to) results of old input.
+    The totals come from one file-system summary call, not a per-file loop.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(data_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = []
     if fs.exists(root):
+        summary = fs.getContentSummary(root)
+        parts.append(f"{summary.getFileCount()}:{summary.getLength()}")
         for st in fs.listStatus(root):
             parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:10]
