@@ -130,3 +130,16 @@ def test_stream_lands_each_file_once_across_restarts(spark, scratch):
     assert third.count() == len(EXPECTED)
     bad = spark.read.parquet(os.path.join(out_root, "raw_stream", "quarantine"))
     assert bad.count() == 2
+
+
+def test_landing_laws_on_shipped_exports(spark, scratch):
+    from churnlens.sources.tables import read_workbook_files
+    from tests.frames import data_dir
+
+    files = read_workbook_files(spark, data_dir("sf0.01"))
+    landed = land_workbooks(files, scratch)
+    status = file_status(decode_workbook_files(files)).collect()
+    assert sum(r.data_rows for r in status if r.readable) == landed.count()
+    assert all(r.reason for r in status if not r.readable)
+    streamed = stream_workbooks(spark, data_dir("sf0.01"), os.path.join(scratch, "s"), glob="workbook_files.parquet")
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, landed.collect()), key=str)
