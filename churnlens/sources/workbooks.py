@@ -54,12 +54,14 @@ DECODED_SCHEMA = T.StructType(
 )
 
 _SERIAL_BASE = dt.datetime(1899, 12, 30)
-_CELL = re.compile(r"<c\b([^>]*?)(?:/>|>(.*?)</c>)", re.S)
-_ROW = re.compile(r"<row\b[^>]*?(?:/>|>(.*?)</row>)", re.S)
-_ATTR = re.compile(r'(\w+)="([^"]*)"')
-_V = re.compile(r"<v>(.*?)</v>", re.S)
-_T = re.compile(r"<t(?:\s[^>]*)?>(.*?)</t>|<t\s*/>", re.S)
-_SI = re.compile(r"<si>(.*?)</si>|<si\s*/>", re.S)
+# Element patterns; tags may carry a namespace prefix such as "x:".
+_P = r"(?:\w+:)?"
+_CELL = re.compile(rf"<{_P}c\b([^>]*?)(?:/>|>(.*?)</{_P}c>)", re.S)
+_ROW = re.compile(rf"<{_P}row\b[^>]*?(?:/>|>(.*?)</{_P}row>)", re.S)
+_ATTR = re.compile(r'([\w:]+)="([^"]*)"')
+_V = re.compile(rf"<{_P}v>(.*?)</{_P}v>", re.S)
+_T = re.compile(rf"<{_P}t(?:\s[^>]*)?>(.*?)</{_P}t>|<{_P}t\s*/>", re.S)
+_SI = re.compile(rf"<{_P}si>(.*?)</{_P}si>|<{_P}si\s*/>", re.S)
 _REF_COL = re.compile(r"^([A-Z]+)")
 _DT_FOLDER = re.compile(r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)")
 
@@ -68,6 +70,11 @@ class UnreadableWorkbook(Exception):
     pass
 
 
+def _attrs(text: str) -> dict:
+    """Attributes by local name (a prefix such as 'r:' is dropped)."""
+    return {k.rsplit(":", 1)[-1]: v for k, v in _ATTR.findall(text)}
+
+
 def _text(s: str) -> str:
     return html.unescape(s) if "&" in s else s
 
@@ -88,10 +95,10 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
         wb = z.read("xl/workbook.xml").decode("utf-8")
     except KeyError as e:
         raise UnreadableWorkbook("no workbook part") from e
-    m = re.search(r"<sheet\b([^>]*)/?>", wb)
+    m = re.search(rf"<{_P}sheet\b([^>]*)/?>", wb)
     if not m:
         raise UnreadableWorkbook("workbook has no sheet")
-    attrs = dict(_ATTR.findall(m.group(1)))
+    attrs = _attrs(m.group(1))
     rid = attrs.get("id")
     target = None
     if rid is not None:
@@ -99,8 +106,8 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
             rels = z.read("xl/_rels/workbook.xml.rels").decode("utf-8")
         except KeyError:
             rels = ""
-        for rm in re.finditer(r"<Relationship\b([^>]*)/?>", rels):
-            ra = dict(_ATTR.findall(rm.group(1)))
+        for rm in re.finditer(rf"<{_P}Relationship\b([^>]*)/?>", rels):
+            ra = _attrs(rm.group(1))
             if ra.get("Id") == rid:
                 target = ra.get("Target")
                 break
@@ -123,7 +130,7 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 def _cell_value(attrs: str, inner: str | None, shared: list[str]):
     """(kind, value): kind is 'n' number text, 's' text, 'e' error or None for empty."""
-    a = dict(_ATTR.findall(attrs))
+    a = _attrs(attrs)
     t = a.get("t", "n")
     if inner is None:
         return None, None
@@ -204,7 +211,7 @@ def decode_workbook(content: bytes) -> list[dict]:
         raise
     except Exception as e:
         raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e
-    if "<sheetData" not in xml:
+    if not re.search(rf"<{_P}sheetData\b", xml):
         raise UnreadableWorkbook("first sheet has no sheetData")
     header: dict[int, str] | None = None
     out = []
@@ -215,7 +222,7 @@ def decode_workbook(content: bytes) -> list[dict]:
             pos = 0
             for cm in _CELL.finditer(body):
                 attrs, inner = cm.group(1), cm.group(2)
-                ref = dict(_ATTR.findall(attrs)).get("r")
+                ref = _attrs(attrs).get("r")
                 if ref:
                     mm = _REF_COL.match(ref)
                     pos = _col_index(mm.group(1)) if mm else pos

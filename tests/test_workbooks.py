@@ -143,3 +143,21 @@ def test_landing_laws_on_shipped_exports(spark, scratch):
     assert all(r.reason for r in status if not r.readable)
     streamed = stream_workbooks(spark, data_dir("sf0.01"), os.path.join(scratch, "s"), glob="workbook_files.parquet")
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, landed.collect()), key=str)
+
+
+def test_prefixed_tags_decode_the_same():
+    import re
+
+    from churnlens.sources.workbooks import decode_workbook
+
+    plain = workbook(BOOK_B)
+    src = zipfile.ZipFile(io.BytesIO(plain))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name in src.namelist():
+            text = src.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                text = re.sub(r"<(/?)(worksheet|sheetData|row|c|v|is|t)\b", r"<\1x:\2", text)
+            z.writestr(name, text)
+    assert decode_workbook(buf.getvalue()) == decode_workbook(plain)
+    assert len(decode_workbook(plain)) == 2
