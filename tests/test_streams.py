@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning
@@ -13,7 +15,8 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_streams_over_restarts_equal_batch(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_streams_over_restarts_equal_batch(spark, scratch, compact_every):
     raw = spark.read.parquet(os.path.join(data_dir("odd"), "invoice_lines.parquet"))
     days = sorted(r.ingest_dt for r in raw.select("ingest_dt").distinct().collect() if r.ingest_dt)
     cut1, cut2 = days[len(days) // 3], days[2 * len(days) // 3]
@@ -29,7 +32,7 @@ def test_streams_over_restarts_equal_batch(spark, scratch):
         part.coalesce(2).write.mode("append").parquet(landing)
         clean = stream_clean_transactions(spark, landing, out, max_files=1)
         counts = stream_cleaning_counts(spark, landing, out, max_files=1)
-        activity = stream_customer_activity(spark, clean_path, out)
+        activity = stream_customer_activity(spark, clean_path, out, compact_every=compact_every)
         # A second run right after finds nothing new and changes nothing.
         assert stream_clean_transactions(spark, landing, out).count() == clean.count()
     batch_clean = cleaning.clean_transactions(raw).select(*clean.columns)
