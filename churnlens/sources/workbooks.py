@@ -53,7 +53,11 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+# Day zero of the 1900 date system (serial 60 is the fictitious 1900-02-29, so
+# serials from 61 on count from this day) and of the 1904 date system.
 _SERIAL_BASE = dt.datetime(1899, 12, 30)
+_SERIAL_BASE_1904 = dt.datetime(1904, 1, 1)
+_PHONETIC = re.compile(r"<(?:\w+:)?rPh\b.*?</(?:\w+:)?rPh>", re.S)
 # Element patterns; tags may carry a namespace prefix such as "x:".
 _P = r"(?:\w+:)?"
 _CELL = re.compile(rf"<{_P}c\b([^>]*?)(?:/>|>(.*?)</{_P}c>)", re.S)
@@ -80,6 +84,8 @@ def _text(s: str) -> str:
 
 
 def _join_runs(xml: str) -> str:
+    if "rPh" in xml:
+        xml = _PHONETIC.sub("", xml)
     return "".join(_text(m.group(1) or "") for m in _T.finditer(xml))
 
 
@@ -120,6 +126,12 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return path
 
 
+def _uses_1904(z: zipfile.ZipFile) -> bool:
+    wb = z.read("xl/workbook.xml").decode("utf-8")
+    m = re.search(rf"<{_P}workbookPr\b([^>]*)/?>", wb)
+    return bool(m) and _attrs(m.group(1)).get("date1904") in ("1", "true")
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     try:
         xml = z.read("xl/sharedStrings.xml").decode("utf-8")
@@ -161,7 +173,7 @@ def _number_text(v: str) -> str:
     return v
 
 
-def _convert(name: str, kind, v):
+def _convert(name: str, kind, v, base: dt.datetime = _SERIAL_BASE):
     if kind is None or kind == "e":
         return None
     if name in ID_COLUMNS:
@@ -186,7 +198,7 @@ def _convert(name: str, kind, v):
             except ValueError:
                 return None
             seconds = round(serial * 86400)
-            return _SERIAL_BASE + dt.timedelta(seconds=seconds)
+            return base + dt.timedelta(seconds=seconds)
         try:
             return dt.datetime.fromisoformat(v.strip())
         except ValueError:
@@ -205,6 +217,7 @@ def decode_workbook(content: bytes) -> list[dict]:
         raise UnreadableWorkbook(f"not a zip archive: {e}") from e
     try:
         sheet_path = _first_sheet_path(z)
+        base = _SERIAL_BASE_1904 if _uses_1904(z) else _SERIAL_BASE
         shared = _shared_strings(z)
         xml = z.read(sheet_path).decode("utf-8")
     except UnreadableWorkbook:
@@ -235,7 +248,7 @@ def decode_workbook(content: bytes) -> list[dict]:
             for i, name in header.items():
                 if name in row and i in cells:
                     kind, v = cells[i]
-                    row[name] = _convert(name, kind, v)
+                    row[name] = _convert(name, kind, v, base)
             out.append(row)
     except (IndexError, ValueError, OverflowError) as e:
         raise UnreadableWorkbook(f"bad cell: {type(e).__name__}: {e}") from e

@@ -161,3 +161,23 @@ def test_prefixed_tags_decode_the_same():
             z.writestr(name, text)
     assert decode_workbook(buf.getvalue()) == decode_workbook(plain)
     assert len(decode_workbook(plain)) == 2
+
+
+def test_phonetic_runs_and_1904_dates():
+    from churnlens.sources.workbooks import decode_workbook
+
+    plain = workbook(BOOK_B)
+    src = zipfile.ZipFile(io.BytesIO(plain))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name in src.namelist():
+            text = src.read(name).decode()
+            if name == "xl/sharedStrings.xml":
+                text = text.replace("<t>Mug</t>", "<r><t>Mu</t></r><r><t>g</t></r><rPh sb=\"0\" eb=\"1\"><t>ma</t></rPh>")
+            if name == "xl/workbook.xml":
+                text = text.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+            z.writestr(name, text)
+    rows = decode_workbook(buf.getvalue())
+    assert rows[1]["Description"] == "Mug"
+    # 45361.25 days after 1904-01-01 is four years and a day later than in the 1900 system.
+    assert rows[1]["InvoiceDate"] == dt.datetime(2028, 3, 11, 6)
