@@ -198,6 +198,9 @@ def _convert(name: str, kind, v, base: dt.datetime = _SERIAL_BASE):
             except ValueError:
                 return None
             seconds = round(serial * 86400)
+            if base == _SERIAL_BASE and 1 <= serial < 60:
+                # Before the fictitious 1900-02-29 the 1900 system counts one day less.
+                seconds += 86400
             return base + dt.timedelta(seconds=seconds)
         try:
             return dt.datetime.fromisoformat(v.strip())
