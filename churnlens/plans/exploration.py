@@ -120,33 +120,50 @@ def snapshot_explore_report(snap: DataFrame) -> DataFrame:
 
     Sections: class balance, base rate, RFM percentiles, churn by recency bin,
     order count and spend decile, the rule score summary and its lift at K.
+    The sections are independent small jobs, submitted from a few threads so
+    Spark runs them side by side.
     """
-    rows = []
+    from concurrent.futures import ThreadPoolExecutor
 
-    def add(section, df, item_col, metrics):
-        for r in df.collect():
+    def rows_of(section, build, item_col, metrics):
+        out = []
+        for r in build().collect():
             for m in metrics:
                 v = r[m]
-                rows.append((section, str(r[item_col]), m, None if v is None else float(v)))
-
-    add("class_balance", evaluation.class_balance(snap), "churn_60d", ["n"])
-    add("base_rate", evaluation.base_rate(snap).withColumn("item", F.lit("all")), "item", ["n", "churned", "base_rate"])
-    add(
-        "percentiles",
-        profiling.describe(snap, RFM_COLUMNS, PERCENTILES, PERCENTILE_NAMES),
-        "column_name",
-        ["count", "mean", "std", "min", *PERCENTILE_NAMES, "max"],
-    )
-    seg = churn_segment_report(snap).withColumn("item", F.concat_ws(":", "dimension", "bin"))
-    add("churn_by_segment", seg, "item", ["lower", "upper", "n", "churn_rate", "lift"])
-    # Ranked once, read by the score summary and the lift table.
-    scored = scoring.rule_risk_score(snap).persist()
-    try:
-        add("risk_score", profiling.describe(scored, ["risk_score"]), "column_name",
-            ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
-        add("rule_lift", evaluation.lift_at_k(scored), "K", ["precision", "lift"])
-    finally:
-        scored.unpersist()
+                out.append((section, str(r[item_col]), m, None if v is None else float(v)))
+        return out
+
+    def scored_sections():
+        # Ranked once, read by the score summary and the lift table.
+        scored = scoring.rule_risk_score(snap).persist()
+        try:
+            return rows_of(
+                "risk_score", lambda: profiling.describe(scored, ["risk_score"]), "column_name",
+                ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
+            ) + rows_of("rule_lift", lambda: evaluation.lift_at_k(scored), "K", ["precision", "lift"])
+        finally:
+            scored.unpersist()
+
+    tasks = [
+        lambda: rows_of("class_balance", lambda: evaluation.class_balance(snap), "churn_60d", ["n"]),
+        lambda: rows_of(
+            "base_rate", lambda: evaluation.base_rate(snap).withColumn("item", F.lit("all")), "item",
+            ["n", "churned", "base_rate"],
+        ),
+        lambda: rows_of(
+            "percentiles", lambda: profiling.describe(snap, RFM_COLUMNS, PERCENTILES, PERCENTILE_NAMES),
+            "column_name", ["count", "mean", "std", "min", *PERCENTILE_NAMES, "max"],
+        ),
+        lambda: rows_of(
+            "churn_by_segment",
+            lambda: churn_segment_report(snap).withColumn("item", F.concat_ws(":", "dimension", "bin")),
+            "item", ["lower", "upper", "n", "churn_rate", "lift"],
+        ),
+        scored_sections,
+    ]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        parts = [f.result() for f in [pool.submit(t) for t in tasks]]
+    rows = [row for part in parts for row in part]
     # Report rows are a few dozen numbers computed above.
     return snap.sparkSession.createDataFrame(rows, "section string, item string, metric string, value double")
 
