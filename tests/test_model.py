@@ -81,3 +81,21 @@ def test_fit_matches_newton_and_separates(spark, snap):
     pred = std.withColumn("probability", model.probability(intercept, coefs, zc))
     auc = evaluation.roc_auc(pred.where("split = 'validation'"), "probability").first().auc
     assert auc > 0.6
+
+
+def test_fit_job_matches_newton_on_shipped_tables(spark):
+    from churnlens.plans import modeling
+    from tests.frames import data_dir
+
+    folder = data_dir("sf0.01")
+    std = modeling.standardize_features_job(spark, folder)
+    zc = modeling.Z_COLS
+    rows = std.where("split = 'train'").select(*zc, "churn_60d").collect()
+    x = np.array([[r[c] for c in zc] for r in rows])
+    y = np.array([r.churn_60d for r in rows], dtype=float)
+    ref = newton(x, y)
+    got = {r.term: r.coefficient for r in modeling.fit_churn_model_job(spark, folder).collect()}
+    mine = [got["intercept"]] + [got[f] for f in model.FEATURES]
+    assert np.allclose(mine, ref, rtol=1e-4, atol=1e-6)
+    pred = modeling.predict_churn_job(spark, folder).collect()
+    assert all(0 < r.probability < 1 for r in pred)
