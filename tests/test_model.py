@@ -99,3 +99,22 @@ def test_fit_job_matches_newton_on_shipped_tables(spark):
     assert np.allclose(mine, ref, rtol=1e-4, atol=1e-6)
     pred = modeling.predict_churn_job(spark, folder).collect()
     assert all(0 < r.probability < 1 for r in pred)
+
+
+def test_model_vs_rule_and_auc_laws(spark):
+    from churnlens.plans import modeling
+    from tests.frames import data_dir
+
+    folder = data_dir("odd")
+    n = modeling.model_features_job(spark, folder).count()
+    auc = modeling.model_roc_auc_job(spark, folder).first()
+    n_val = math.ceil(0.3 * n)
+    assert auc.positives + auc.negatives == n_val
+    rows = modeling.model_vs_rule_job(spark, folder).collect()
+    assert sorted((r.scorer, r.K) for r in rows) == sorted((s, k) for s in ("model", "rule") for k in (100, 200, 500, 1000))
+    assert len({r.base_rate for r in rows}) == 1
+    for r in rows:
+        if r.K >= n_val:
+            assert r.precision == pytest.approx(r.base_rate) and r.lift == pytest.approx(1.0)
+    holdout = modeling.holdout_rule_score_job(spark, folder)
+    assert holdout.count() == n_val
