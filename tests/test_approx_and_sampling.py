@@ -84,3 +84,15 @@ def test_approx_spend_deciles_laws(spark):
     cuts = sorted({r.upper for r in rows if r.upper is not None})
     for c in cuts:
         assert sum(v <= c for v in vals) >= 0.099 * n
+
+
+def test_sampled_values_occur_often_enough(spark):
+    from collections import Counter
+
+    folder = data_dir("sf0.01")
+    drawn = sample_values_job(spark, folder).collect()
+    raw = spark.read.parquet(os.path.join(folder, "invoice_lines.parquet"))
+    for column in ("StockCode", "InvoiceNo"):
+        wanted = Counter(r.value for r in drawn if r.column_name == column)
+        have = Counter(r[0] for r in raw.select(column).collect())
+        assert all(have[v] >= k for v, k in wanted.items())

@@ -118,3 +118,27 @@ def test_model_vs_rule_and_auc_laws(spark):
             assert r.precision == pytest.approx(r.base_rate) and r.lift == pytest.approx(1.0)
     holdout = modeling.holdout_rule_score_job(spark, folder)
     assert holdout.count() == n_val
+
+
+def test_predictions_and_holdout_scores_agree_with_pandas(spark):
+    from churnlens.plans import modeling
+    from tests.frames import data_dir
+
+    folder = data_dir("sf0.01")
+    std = modeling.standardize_features_job(spark, folder).toPandas().set_index("CustomerID")
+    coef = {r.term: r.coefficient for r in modeling.fit_churn_model_job(spark, folder).collect()}
+    pred = modeling.predict_churn_job(spark, folder).toPandas().set_index("CustomerID")
+    s = coef["intercept"] + sum(coef[f] * std[model.Z_NAMES[f]] for f in model.FEATURES)
+    assert np.allclose(pred.loc[std.index, "probability"], 1 / (1 + np.exp(-s)), rtol=1e-12)
+
+    feats = modeling.model_features_job(spark, folder).toPandas().set_index("CustomerID")
+    split = modeling.stratified_split_job(spark, folder).toPandas().set_index("CustomerID")
+    val = feats[split.loc[feats.index, "split"] == "validation"]
+    want = (
+        0.5 * val.recency_days.rank(pct=True)
+        + 0.25 * (1 - val.frequency_180d.rank(pct=True))
+        + 0.25 * (1 - val.monetary_180d_log.rank(pct=True))
+    )
+    got = modeling.holdout_rule_score_job(spark, folder).toPandas().set_index("CustomerID").risk_score
+    assert set(got.index) == set(val.index)
+    assert np.allclose(got.loc[val.index], want, atol=1e-12)
