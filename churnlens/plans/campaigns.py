@@ -24,6 +24,7 @@ def valued_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_ev_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: uniform-policy value of a contact, risk x uplift x spend - cost."""
     scored = scored_snapshot(spark, data_dir)
     return policy.uniform_ev(scored, read_policies(spark, data_dir)).select(
         "CustomerID", "p_proxy", "monetary_180d", "EV"
@@ -31,15 +32,18 @@ def uniform_ev_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmented_ev_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: spend tercile, its policy cost and uplift, and the contact's value."""
     return valued_snapshot(spark, data_dir).select("CustomerID", "value_segment", "cost", "uplift", "EV_segmented")
 
 
 def uniform_ev_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total uniform-policy value of contacting the riskiest K, for the standard capacities."""
     scored = scored_snapshot(spark, data_dir)
     return policy.ev_curve(policy.uniform_ev(scored, read_policies(spark, data_dir)), "EV")
 
 
 def segmented_ev_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total segmented-policy value of contacting the riskiest K, for the standard capacities."""
     return policy.ev_curve(valued_snapshot(spark, data_dir), "EV_segmented")
 
 
@@ -49,10 +53,12 @@ def compare_policies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_peak_capacity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy: the capacity with the largest total value and whether contacting pays."""
     return policy.policy_peaks(policy.compare_policies(valued_snapshot(spark, data_dir)))
 
 
 def capacity_ev_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capacity and spend tercile: customers reached and their total value."""
     return policy.capacity_ev_by_segment(valued_snapshot(spark, data_dir))
 
 

@@ -28,6 +28,7 @@ log = logging.getLogger("churnlens")
 
 
 def output_root(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+    """Folder the jobs of ``data_dir`` store into (explicit, or under the shared folder)."""
     return (out_root or work_root(spark, data_dir)).rstrip("/")
 
 

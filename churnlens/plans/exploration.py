@@ -45,43 +45,53 @@ def approx_snapshot_percentiles(snap: DataFrame, columns=RFM_COLUMNS, accuracy:
 
 
 def approx_snapshot_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM percentiles from the quantile sketch, for snapshots too large for exact ones."""
     return approx_snapshot_percentiles(snapshot(spark, data_dir))
 
 
 def churn_class_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot customers per churn label, most frequent first."""
     return evaluation.class_balance(snapshot(spark, data_dir))
 
 
 def base_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churners and the churn base rate of the snapshot."""
     return evaluation.base_rate(snapshot(spark, data_dir))
 
 
 def recency_bins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the fixed recency bin and its edges."""
     return binning.recency_bins(snapshot(spark, data_dir))
 
 
 def spend_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the equal-frequency spend decile and its edges."""
     rows, _ = binning.spend_deciles(snapshot(spark, data_dir))
     return rows
 
 
 def value_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: low, mid or high spend tercile."""
     return binning.value_segments(snapshot(spark, data_dir))
 
 
 def churn_by_recency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and customers per fixed recency bin, empty bins included."""
     return binning.churn_by_recency(snapshot(spark, data_dir))
 
 
 def churn_by_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and customers for the 20 smallest order counts."""
     return binning.churn_by_frequency(snapshot(spark, data_dir))
 
 
 def churn_by_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and customers per spend decile, empty deciles included."""
     return binning.churn_by_monetary(snapshot(spark, data_dir))
 
 
 def approx_churn_by_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per spend decile with sketch cut points, for very large snapshots."""
     return binning.approx_churn_by_monetary(snapshot(spark, data_dir))
 
 
@@ -112,6 +122,7 @@ def churn_segment_report(snap: DataFrame) -> DataFrame:
 
 
 def churn_segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by recency bin, order count and spend decile in one table, with lift."""
     return churn_segment_report(snapshot(spark, data_dir))
 
 
@@ -169,4 +180,5 @@ def snapshot_explore_report(snap: DataFrame) -> DataFrame:
 
 
 def snapshot_explore_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration report of the snapshot as (section, item, metric, value) rows."""
     return snapshot_explore_report(snapshot(spark, data_dir))

@@ -71,6 +71,7 @@ def workbook_file_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spark_parallelism(df: DataFrame) -> int:
+    """Default task parallelism of the DataFrame's session."""
     return df.sparkSession.sparkContext.defaultParallelism
 
 
@@ -116,38 +117,47 @@ def normalize_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_rule_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows entering, dropped by and leaving each cleaning rule in order."""
     return cleaning.cleaning_rule_counts(read_invoice_lines(spark, data_dir))
 
 
 def raw_defect_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with each raw defect, counted independently, and their share."""
     return cleaning.raw_defect_counts(read_invoice_lines(spark, data_dir))
 
 
 def customer_id_forms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw customer text with the number it parses to and its lines."""
     return cleaning.customer_id_forms(read_invoice_lines(spark, data_dir))
 
 
 def raw_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw lines in a fixed, stated order."""
     return profiling.raw_preview(read_invoice_lines(spark, data_dir))
 
 
 def table_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and declared type of each raw column."""
     return profiling.table_overview(read_invoice_lines(spark, data_dir))
 
 
 def null_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share of each raw column, highest first."""
     return profiling.null_rates(read_invoice_lines(spark, data_dir))
 
 
 def raw_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: type, missing values and identifier value forms."""
     return profiling.raw_profile_report(read_invoice_lines(spark, data_dir))
 
 
 def value_type_census_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw identifier values by form: digits, decimal, other text, missing."""
     return profiling.value_type_census(read_invoice_lines(spark, data_dir))
 
 
 def describe_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of raw Quantity and UnitPrice."""
     return profiling.describe(read_invoice_lines(spark, data_dir), ["Quantity", "UnitPrice"])
 
 

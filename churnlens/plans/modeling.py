@@ -13,10 +13,12 @@ Z_COLS = [model.Z_NAMES[f] for f in model.FEATURES]
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows of the stored snapshot."""
     return model.model_features(snapshot(spark, data_dir))
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with the exact stratified 70/30 split."""
     return model.stratified_split(features(spark, data_dir))
 
 
@@ -31,23 +33,28 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted(std: DataFrame):
+    """Intercept and coefficients fitted on the training rows."""
     return model.fit_logistic(std.where(F.col("split") == "train"), Z_COLS)
 
 
 def predictions(std: DataFrame) -> DataFrame:
+    """Model rows with the fitted churn probability."""
     intercept, coefs = fitted(std)
     return std.withColumn("probability", model.probability(intercept, coefs, Z_COLS))
 
 
 def model_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input per customer: recency, order count, log spend, log order value, label."""
     return features(spark, data_dir)
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 70/30 split of model customers keeping the churn ratio."""
     return split(spark, data_dir).select("CustomerID", "churn_60d", "split")
 
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features scaled with training mean and population deviation."""
     return standardized(spark, data_dir).select("CustomerID", "split", "churn_60d", *Z_COLS)
 
 
@@ -60,10 +67,12 @@ def fit_churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every model customer from the fitted regression."""
     return predictions(standardized(spark, data_dir)).select("CustomerID", "split", "churn_60d", "probability")
 
 
 def model_roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the model's probability on validation customers."""
     pred = predictions(standardized(spark, data_dir)).where(F.col("split") == "validation")
     return evaluation.roc_auc(pred, "probability")
 
@@ -76,6 +85,7 @@ def holdout_rule_score(split_rows: DataFrame) -> DataFrame:
 
 
 def holdout_rule_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule risk score with ranks taken inside the validation customers."""
     return holdout_rule_score(split(spark, data_dir))
 
 
@@ -88,4 +98,5 @@ def model_vs_rule(std: DataFrame, ks=evaluation.STANDARD_KS) -> DataFrame:
 
 
 def model_vs_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and lift at K of the model and of the rule on the same validation rows."""
     return model_vs_rule(standardized(spark, data_dir))

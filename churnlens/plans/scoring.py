@@ -16,6 +16,7 @@ def scored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_percentile_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie-averaged percentile ranks of recency, frequency and spend per customer."""
     return scoring.rfm_percentile_ranks(snapshot(spark, data_dir))
 
 
@@ -27,10 +28,12 @@ def rule_risk_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rule_risk_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule risk score from sketch-based ranks, for snapshots too large for exact ranks."""
     return scoring.approx_rule_risk_score(snapshot(spark, data_dir))
 
 
 def risk_score_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of the rule risk score."""
     return profiling.describe(scored_snapshot(spark, data_dir), ["risk_score"]).drop("column_name")
 
 
@@ -42,14 +45,17 @@ def retention_target_list_job(spark: SparkSession, data_dir: str, k: int = 1000)
 
 
 def precision_at_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of churners among the 100 riskiest customers."""
     return evaluation.precision_at_k(scored_snapshot(spark, data_dir), 100)
 
 
 def rule_lift_at_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and lift of the rule at K = 100, 200, 500 and 1000."""
     return evaluation.lift_at_k(scored_snapshot(spark, data_dir))
 
 
 def rule_roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the rule risk score over the whole snapshot."""
     return evaluation.roc_auc(scored_snapshot(spark, data_dir), "risk_score")
 
 

@@ -172,10 +172,12 @@ def backfill_churn_trend(backfill: DataFrame) -> DataFrame:
 
 
 def backfill_churn_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per backfilled month: customers, base rate and mean RFM features."""
     return backfill_churn_trend(snapshot_backfill_job(spark, data_dir))
 
 
 def rule_lift_by_reference_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per backfilled month: precision and lift of the rule at K = 100 and 500."""
     from churnlens.plans.scoring import rule_lift_by_reference_date
 
     return rule_lift_by_reference_date(snapshot_backfill_job(spark, data_dir))

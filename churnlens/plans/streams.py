@@ -12,18 +12,22 @@ from churnlens.streaming import landing
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the streaming outputs and checkpoints of ``data_dir``."""
     return posixpath.join(output_root(spark, data_dir), "streams")
 
 
 def stream_ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the folder's workbook listing as a stream, exactly once per file."""
     return landing.stream_workbooks(spark, data_dir, _root(spark, data_dir), glob=f"{WORKBOOK_FILES}.parquet")
 
 
 def stream_clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the folder's raw lines as a stream into the processed table."""
     return landing.stream_clean_transactions(spark, data_dir, _root(spark, data_dir), glob=f"{INVOICE_LINES}.parquet")
 
 
 def stream_cleaning_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, running counts of lines removed by each cleaning rule."""
     return landing.stream_cleaning_counts(spark, data_dir, _root(spark, data_dir), glob=f"{INVOICE_LINES}.parquet")
 
 
