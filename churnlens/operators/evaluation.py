@@ -123,3 +123,29 @@ def roc_auc(df: DataFrame, score: str, label: str = "churn_60d", *, small_limit:
         F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint").alias("negatives"),
     )
+
+
+def calibration_table(scored: DataFrame, score: str = "probability", label: str = "churn_60d", q: int = 10) -> DataFrame:
+    """Per equal-frequency bin of a predicted probability: mean prediction against observed rate.
+
+    Bin edges are exact interpolated quantiles of the score (repeated edges
+    merge bins; a score on an edge takes the lower bin). A calibrated model has
+    ``mean_probability`` close to ``churn_rate`` in every bin.
+    """
+    from churnlens.operators.binning import edge_bin, quantile_edges
+
+    edges = sorted(set(quantile_edges(scored, score, q)))
+    b, lo, hi = edge_bin(F.col(score), edges)
+    binned = scored.where(F.col(score).isNotNull()).select(
+        b.alias("bin"), lo.alias("lower"), hi.alias("upper"), F.col(score).alias("_s"), F.col(label).alias("_y")
+    )
+    return (
+        binned.groupBy("bin", "lower", "upper")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("_s").alias("mean_probability"),
+            F.avg(F.col("_y").cast("double")).alias("churn_rate"),
+        )
+        .select(F.col("bin").cast("int"), "lower", "upper", F.col("n").cast("bigint"), "mean_probability", "churn_rate")
+        .orderBy("bin")
+    )

@@ -100,3 +100,9 @@ def model_vs_rule(std: DataFrame, ks=evaluation.STANDARD_KS) -> DataFrame:
 def model_vs_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and lift at K of the model and of the rule on the same validation rows."""
     return model_vs_rule(standardized(spark, data_dir))
+
+
+def model_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decile of predicted churn probability on validation customers: mean prediction and observed churn."""
+    pred = predictions(standardized(spark, data_dir)).where(F.col("split") == "validation")
+    return evaluation.calibration_table(pred, "probability")

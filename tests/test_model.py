@@ -142,3 +142,17 @@ def test_predictions_and_holdout_scores_agree_with_pandas(spark):
     got = modeling.holdout_rule_score_job(spark, folder).toPandas().set_index("CustomerID").risk_score
     assert set(got.index) == set(val.index)
     assert np.allclose(got.loc[val.index], want, atol=1e-12)
+
+
+def test_calibration_laws(spark):
+    from churnlens.plans import modeling
+    from tests.frames import data_dir
+
+    folder = data_dir("sf0.01")
+    rows = modeling.model_calibration_job(spark, folder).collect()
+    val = modeling.predict_churn_job(spark, folder).where("split = 'validation'").collect()
+    assert sum(r.n for r in rows) == len(val)
+    for r in rows:
+        assert r.lower - 1e-12 <= r.mean_probability <= r.upper + 1e-12
+        assert 0.0 <= r.churn_rate <= 1.0
+    assert sum(r.n * r.churn_rate for r in rows) == pytest.approx(sum(r.churn_60d for r in val))
