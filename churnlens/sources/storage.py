@@ -109,11 +109,6 @@ def clustered_by(df: DataFrame, column: str, counts: dict, rows_per_file: int =
     return keyed.repartition(tasks, column, "_salt").drop("_salt")
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Store a table without partitions, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
