@@ -15,4 +15,4 @@ Subpackages:
 * ``streaming``  - Structured Streaming versions of the landing jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
