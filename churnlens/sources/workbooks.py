@@ -319,11 +319,14 @@ def decode_workbook_files(files: DataFrame) -> DataFrame:
     (``is_status`` true, with ``readable``, ``data_rows`` and ``reason``).
     """
     listing = files.select("path", "content")
-    n_files = listing.count()
     parallel = listing.sparkSession.sparkContext.defaultParallelism
-    # A workbook is decoded whole by one task: spread the files over the tasks.
-    spread = listing.repartition(max(1, min(n_files, 4 * parallel)))
-    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    # A workbook is decoded whole by one task. A listing read in fewer splits
+    # than there are task slots is spread over them first; a large listing
+    # already arrives in many splits and is decoded where it is read.
+    if listing.rdd.getNumPartitions() < parallel:
+        n_files = listing.count()
+        listing = listing.repartition(max(1, min(n_files, 4 * parallel)))
+    return listing.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def landing_date(path_col: F.Column) -> F.Column:
