@@ -120,3 +120,24 @@ def test_hand_ranks_and_quartiles(spark):
     q = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     _, quartiles = ordering.interpolated_quantiles(q, "v", [0.25, 0.5])
     assert quartiles == {0.25: 1.75, 0.5: 2.5}
+
+
+def test_ranks_match_pandas_on_generated_columns(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    values_strategy = st.lists(st.one_of(st.none(), st.integers(-3, 3).map(float)), min_size=1, max_size=40)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(values_strategy, st.sampled_from([ordering.SMALL_LIMIT, 0]))
+    def check(vals, limit):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id bigint, v double")
+        got = {r.id: r.p for r in scoring.pct_ranks(df, {"p": "v"}, small_limit=limit).collect()}
+        want = pd.Series(vals, dtype="float64").rank(pct=True)
+        for i, v in enumerate(vals):
+            if v is None:
+                assert got[i] is None
+            else:
+                assert got[i] == pytest.approx(want[i], abs=1e-12)
+
+    check()
