@@ -141,3 +141,31 @@ def test_ranks_match_pandas_on_generated_columns(spark):
                 assert got[i] == pytest.approx(want[i], abs=1e-12)
 
     check()
+
+
+def test_quantile_edges_match_the_integer_rule(spark):
+    from fractions import Fraction
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.integers(0, 50).map(lambda x: x / 4), min_size=2, max_size=60), st.sampled_from([3, 10]))
+    def check(vals, q):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "CustomerID bigint, monetary_180d double")
+        xs = sorted(vals)
+        n = len(xs)
+        want = []
+        for j in range(q + 1):
+            lo, rem = divmod((n - 1) * j, q)
+            want.append(xs[lo] if rem == 0 else xs[lo] + float(Fraction(rem, q)) * (xs[lo + 1] - xs[lo]))
+        assert binning.quantile_edges(df, "monetary_180d", q) == want
+        rows, edges = binning.spend_deciles(df, q=q)
+        for r in rows.collect():
+            if len(edges) < 2:
+                assert r.bin is None
+            else:
+                below = sum(1 for e in edges if e < r.monetary_180d)
+                assert r.bin == max(0, below - 1)
+
+    check()
