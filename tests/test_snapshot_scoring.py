@@ -130,3 +130,25 @@ def test_backfill_rebuilds_one_date_only(spark, clean, scratch):
     out = backfill_snapshots(spark, more, [first, second], scratch, rebuild=[second]).collect()
     assert 9 in {r.CustomerID for r in out if r.reference_date == second}
     assert 9 not in {r.CustomerID for r in out if r.reference_date == first}
+
+
+def test_lines_after_the_reference_date_change_only_the_label(spark, clean):
+    ref = dt.date(2011, 10, 10)
+    base = {r.CustomerID: r for r in snapshot.customer_snapshot(clean, ref).collect()}
+    # A purchase by customer 3 in the label window, and one far after it.
+    later = clean.unionByName(
+        spark.createDataFrame(
+            [(3, "K", dt.datetime(2011, 11, 1, 9, 0), 5.0), (3, "L", dt.datetime(2012, 6, 1, 9, 0), 5.0)],
+            clean.schema,
+        )
+    )
+    after = {r.CustomerID: r for r in snapshot.customer_snapshot(later, ref).collect()}
+    assert set(after) == set(base)
+    for cid, r in base.items():
+        a = after[cid]
+        assert (a.recency_days, a.frequency_180d, a.monetary_180d, a.days_active_180d) == (
+            r.recency_days, r.frequency_180d, r.monetary_180d, r.days_active_180d)
+        assert a.churn_60d == (0 if cid == 3 else r.churn_60d)
+    # Row order and partitioning change nothing.
+    shuffled = {r.CustomerID: tuple(r) for r in snapshot.customer_snapshot(clean.repartition(5), ref).collect()}
+    assert shuffled == {cid: tuple(r) for cid, r in base.items()}
