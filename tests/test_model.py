@@ -46,6 +46,8 @@ def test_split_is_exact_stratified_and_repeatable(spark, snap, limit):
     n = feats.count()
     p = feats.where("churn_60d = 1").count()
     val = a.where("split = 'validation'")
+    assert a.count() == n and a.select("CustomerID").distinct().count() == n
+    assert {r.split for r in a.select("split").distinct().collect()} == {"train", "validation"}
     assert val.count() == math.ceil(0.3 * n)
     assert abs(val.where("churn_60d = 1").count() - math.ceil(0.3 * n) * p / n) < 1
     assert sorted(tuple(r) for r in a.select("CustomerID", "split").collect()) == sorted(
