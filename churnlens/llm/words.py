@@ -29,7 +29,7 @@ _BYTE_LOWER = _BYTE[_LOWER]
 _STEP = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_powers = np.ones(64, np.uint64)
+_powers = np.zeros(0, np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def _powers_to(n: int) -> np.ndarray:
     """Powers of an odd number modulo 2^64, kept for the longest word so far."""
     global _powers
     if len(_powers) < n:
-        steps = np.full(max(n, 2 * len(_powers)), np.uint64(0x9E3779B97F4A7C15))
+        steps = np.full(max(n, 64, 2 * len(_powers)), np.uint64(0x9E3779B97F4A7C15))
         steps[0] = 1
         _powers = np.multiply.accumulate(steps)
     return _powers
