@@ -34,7 +34,7 @@ from churnlens.llm.words import text_blocks
 MAGIC = b"TOKIDS01"
 #: Numbers coded or decoded at once.
 PIECE = 256 * BLOCK
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 16 << 20
 
 
 #: Each byte as the character that byte-level vocabularies write for it: itself if printable, else one from 256 on.

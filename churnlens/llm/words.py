@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+HASHED_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 #: Bits of an n-gram's hash. The bits above hold a text's number in its block, so one sort orders all sets of a block.
 HASH_BITS = 52
@@ -67,12 +68,20 @@ class Block:
         """A 64-bit hash of each word; ``lower`` takes A-Z as a-z."""
         if not len(self.start):
             return np.zeros(0, np.uint64)
+        table, out = _BYTE_LOWER if lower else _BYTE, np.zeros(len(self.start), np.uint64)
         length = self.end - self.start
-        first = np.cumsum(length) - length
-        within = np.arange(int(length.sum())) - np.repeat(first, length)
-        at = within + np.repeat(self.start, length)
-        value = (_BYTE_LOWER if lower else _BYTE)[self.data[at]] * _powers_to(int(length.max()))[within]
-        return mix(np.add.reduceat(value, first) + length.astype(np.uint64))
+        reached = np.cumsum(length)
+        done = 0
+        while done < len(out):
+            # A few megabytes at once, whatever the block's size.
+            stop = max(done + 1, int(np.searchsorted(reached, reached[done] - length[done] + HASHED_BYTES, "right")))
+            own = length[done:stop]
+            first = np.cumsum(own) - own
+            within = np.arange(int(own.sum())) - np.repeat(first, own)
+            value = table[self.data[within + np.repeat(self.start[done:stop], own)]] * _powers_to(int(own.max()))[within]
+            out[done:stop] = mix(np.add.reduceat(value, first) + own.astype(np.uint64))
+            done = stop
+        return out
 
 
 def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
