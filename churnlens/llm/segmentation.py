@@ -37,7 +37,7 @@ from churnlens.llm.tables import table
 from churnlens.llm.words import Block, mix, text_blocks
 
 SAMPLES = 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
 
