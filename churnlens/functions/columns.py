@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # Invoice numbers that start with this upper-case letter are cancellations.
 CANCELLATION_PREFIX = "C"
 
-# Value forms of identifier text: digits only, digits '.' digits, anything else.
-INT_FORM = r"^[0-9]+$"
-FLOAT_FORM = r"^[0-9]+\.[0-9]+$"
+# Value forms of identifier text: digits only, digits '.' digits, anything else. A final line break counts as text.
+INT_FORM = r"^[0-9]+\z"
+FLOAT_FORM = r"^[0-9]+\.[0-9]+\z"
 # A customer number parses when the whole text is a decimal number.
-DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]*)?$"
+DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,11 +57,11 @@ def parse_customer_id(text: Column | str) -> Column:
     """
     t = _col(text)
     whole = F.regexp_extract(t, r"^([0-9]+)", 1)
-    fraction = F.regexp_extract(t, r"\.([0-9]*)$", 1)
+    fraction = F.regexp_extract(t, r"\.([0-9]*)\z", 1)
     bad = F.raise_error(F.concat(F.lit("customer number with a fraction: "), t))
     return F.when(
         t.rlike(DECIMAL_NUMBER),
-        F.when(fraction.rlike("^0*$"), whole.cast("bigint")).otherwise(bad.cast("bigint")),
+        F.when(fraction.rlike(r"^0*\z"), whole.cast("bigint")).otherwise(bad.cast("bigint")),
     )
 
 

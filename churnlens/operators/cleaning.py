@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import (
+    DECIMAL_NUMBER,
     is_cancellation,
     nan_to_null,
     parse_customer_id,
@@ -160,7 +161,7 @@ def raw_defect_counts(raw: DataFrame) -> DataFrame:
         "quantity_not_positive": ~positive("Quantity"),
         "price_not_positive": ~positive("UnitPrice"),
         "customer_null": cust.isNull(),
-        "customer_unparseable": cust.isNotNull() & ~cust.rlike(r"^[0-9]+(\.[0-9]*)?$"),
+        "customer_unparseable": cust.isNotNull() & ~cust.rlike(DECIMAL_NUMBER),
         "date_null": F.col("InvoiceDate").isNull(),
     }
     aggs = [F.count(F.lit(1)).alias("_rows")] + [

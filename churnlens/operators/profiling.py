@@ -153,24 +153,22 @@ def describe(df: DataFrame, columns, fractions=(0.25, 0.5, 0.75), names=("q25",
     return spark.createDataFrame(rows, schema)
 
 
-def sample_values(df: DataFrame, columns=("StockCode", "InvoiceNo"), n: int = 20, seed: int = 42, row_id=None) -> DataFrame:
+def sample_values(df: DataFrame, columns=("StockCode", "InvoiceNo"), n: int = 20, seed: int = 42) -> DataFrame:
     """For each column, ``n`` rows drawn without replacement, repeatable by seed.
 
-    Rows are ranked by a seeded 64-bit hash of a row identity (``row_id``
-    columns, by default every column) and the ``n`` smallest kept per column;
-    the column name is mixed into the hash so the draws are independent.
-    Spark keeps the ``n`` best rows per partition and merges them.
+    Rows are ranked by a seeded 64-bit hash of all their values and, as repeated
+    rows are drawn independently, of their number among equal rows. The ``n``
+    smallest are kept per column; the column name is mixed into the hash so the
+    draws are independent. Spark keeps the ``n`` best rows per partition and
+    merges them.
     """
-    ident = [F.col(c) for c in (row_id or df.columns)]
+    content = F.xxhash64(*sorted(df.columns))
     parts = []
     for c in columns:
-        key = F.xxhash64(F.lit(seed), F.lit(c), *ident)
-        parts.append(
-            df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), key.alias("_k"))
-            .orderBy("_k")
-            .limit(n)
-            .drop("_k")
-        )
+        copies = df.select(F.col(c).cast("string").alias("value"), content.alias("_row")).groupBy("value", "_row").count()
+        rows = copies.select("value", "_row", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_copy"))
+        key = F.xxhash64(F.lit(seed), F.lit(c), "_row", "_copy")
+        parts.append(rows.select(F.lit(c).alias("column_name"), "value", key.alias("_k")).orderBy("_k").limit(n).drop("_k"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -88,7 +88,7 @@ def pick_reference_date(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> d
 
 
 def _ts(day: dt.date) -> F.Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def _window_filter(first_day: dt.date, last_day: dt.date) -> F.Column:

@@ -103,12 +103,15 @@ def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
 def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid purchase lines with integer customer and line amount, stored by ingest date.
 
-    Returns the cleaned lines of this input; the stored copy is the processed
-    table that later jobs can read.
+    Returns the stored lines, the processed table that later jobs can read.
+    Extra columns of the raw lines follow the standard ones.
     """
     path = posixpath.join(output_root(spark, data_dir), "processed", "transactions")
-    store_clean_transactions(read_invoice_lines(spark, data_dir), path)
-    return cleaning.clean_transactions(read_invoice_lines(spark, data_dir)).select(*PROCESSED_COLUMNS)
+    raw = read_invoice_lines(spark, data_dir)
+    store_clean_transactions(raw, path)
+    schema = cleaning.clean_transactions(raw).schema
+    extra = [c for c in schema.names if c not in PROCESSED_COLUMNS]
+    return read_stored(spark, path, schema).select(*PROCESSED_COLUMNS, *extra)
 
 
 def normalize_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +167,6 @@ def describe_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 raw StockCode and 20 raw InvoiceNo values, drawn repeatably with seed 42.
 
-    A row's identity is its file and its index in that file, so repeated rows
-    are drawn independently and the draw does not depend on partitioning.
+    The draw depends on the rows' content alone, not on files or partitions.
     """
-    raw = read_invoice_lines(spark, data_dir).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    return profiling.sample_values(raw, row_id=["_file", "_row"])
+    return profiling.sample_values(read_invoice_lines(spark, data_dir))

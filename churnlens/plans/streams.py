@@ -1,4 +1,9 @@
-"""Streaming jobs over a data folder: each table is read as a stream of new files."""
+"""Streaming jobs over a data folder: each table is read as a stream of new files.
+
+A table is a file or a folder of part files, to which exports add new ones.
+Progress is kept in one place per data folder, so a restart reads only what has
+landed since.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +11,51 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans.common import output_root
-from churnlens.sources.tables import INVOICE_LINES, WORKBOOK_FILES
+from churnlens.sources.storage import folder_root, is_folder
+from churnlens.sources.tables import INVOICE_LINES, WORKBOOK_FILES, read_invoice_lines, read_workbook_files, table_path
 from churnlens.streaming import landing
 
+#: Files in a micro-batch; a failure repeats one batch, not the whole backlog.
+FILES_PER_BATCH = 1000
+
 
 def _root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the streaming outputs and checkpoints of ``data_dir``."""
-    return posixpath.join(output_root(spark, data_dir), "streams")
+    return posixpath.join(folder_root(spark, data_dir), "streams")
+
+
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict]:
+    """Where the table's files land, and how to read only them."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return path, {"max_files": FILES_PER_BATCH}
+    return data_dir, {"glob": posixpath.basename(path), "max_files": FILES_PER_BATCH}
 
 
 def stream_ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the folder's workbook listing as a stream, exactly once per file."""
-    return landing.stream_workbooks(spark, data_dir, _root(spark, data_dir), glob=f"{WORKBOOK_FILES}.parquet")
+    folder, options = _source(spark, data_dir, WORKBOOK_FILES)
+    schema = read_workbook_files(spark, data_dir).schema
+    return landing.stream_workbooks(spark, folder, _root(spark, data_dir), schema=schema, **options)
 
 
 def stream_clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the folder's raw lines as a stream into the processed table."""
-    return landing.stream_clean_transactions(spark, data_dir, _root(spark, data_dir), glob=f"{INVOICE_LINES}.parquet")
+    folder, options = _source(spark, data_dir, INVOICE_LINES)
+    schema = read_invoice_lines(spark, data_dir).schema
+    return landing.stream_clean_transactions(spark, folder, _root(spark, data_dir), schema=schema, **options)
 
 
 def stream_cleaning_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, running counts of lines removed by each cleaning rule."""
-    return landing.stream_cleaning_counts(spark, data_dir, _root(spark, data_dir), glob=f"{INVOICE_LINES}.parquet")
+    folder, options = _source(spark, data_dir, INVOICE_LINES)
+    schema = read_invoice_lines(spark, data_dir).schema
+    return landing.stream_cleaning_counts(spark, folder, _root(spark, data_dir), schema=schema, **options)
 
 
 def stream_customer_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines stream into the processed table, which feeds the activity state."""
+    stream_clean_transactions_job(spark, data_dir)
     root = _root(spark, data_dir)
-    landing.stream_clean_transactions(spark, data_dir, root, glob=f"{INVOICE_LINES}.parquet")
-    return landing.stream_customer_activity(spark, posixpath.join(root, "processed_stream", "transactions"), root)
+    clean = posixpath.join(root, "processed_stream", "transactions")
+    return landing.stream_customer_activity(spark, clean, root, max_files=FILES_PER_BATCH)

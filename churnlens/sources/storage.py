@@ -49,14 +49,18 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:10]
 
 
-def work_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for jobs that read ``data_dir``; one per input folder and state."""
+def folder_root(spark: SparkSession, data_dir: str) -> str:
+    """Output folder for jobs that read ``data_dir``, the same whatever has landed there."""
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(data_dir.rstrip("/"))) or "data"
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return posixpath.join(shared_folder(spark), "churnlens", f"{name}-{digest}")
+
+
+def work_root(spark: SparkSession, data_dir: str) -> str:
+    """Output folder for results of one state of the input folder."""
     from churnlens import __version__
 
-    state = f"v{__version__}-{input_fingerprint(spark, data_dir)}"
-    return posixpath.join(shared_folder(spark), "churnlens", f"{name}-{digest}", state)
+    return posixpath.join(folder_root(spark, data_dir), f"v{__version__}-{input_fingerprint(spark, data_dir)}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -116,6 +120,13 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as a table of several part files is."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

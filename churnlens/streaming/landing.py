@@ -48,6 +48,7 @@ def stream_workbooks(
     listing_folder: str,
     out_root: str,
     *,
+    schema=None,
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
@@ -77,21 +78,21 @@ def stream_workbooks(
         finally:
             decoded.unpersist()
 
-    stream = _source(spark, listing_folder, WORKBOOK_FILE_SCHEMA, glob, max_files)
+    stream = _source(spark, listing_folder, schema or WORKBOOK_FILE_SCHEMA, glob, max_files)
     _run(
         stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", posixpath.join(out_root, "checkpoints", "workbooks"))
         .trigger(availableNow=True)
         .start()
     )
-    schema = (
+    landed = (
         "InvoiceNo string, StockCode string, Description string, Quantity bigint, "
         "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID string, Country string, "
         f"source_path string, dt date, {BATCH} bigint"
     )
     if not path_exists(spark, rows_path):
-        return spark.createDataFrame([], schema).select(*ORDER_COLUMNS, "source_path")
-    return read_stored(spark, rows_path, schema).select(*ORDER_COLUMNS, "source_path")
+        return spark.createDataFrame([], landed).select(*ORDER_COLUMNS, "source_path")
+    return read_stored(spark, rows_path, landed).select(*ORDER_COLUMNS, "source_path")
 
 
 def stream_clean_transactions(
@@ -99,6 +100,7 @@ def stream_clean_transactions(
     raw_folder: str,
     out_root: str,
     *,
+    schema=None,
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
@@ -106,22 +108,23 @@ def stream_clean_transactions(
 
     Cleaning is row by row, so each micro-batch is filtered and appended
     through the file sink, partitioned by ingest date. Nothing is dropped for
-    lateness and repeated rows stay.
+    lateness and repeated rows stay. Extra columns of ``schema`` follow the standard ones.
     """
     out = posixpath.join(out_root, "processed_stream", "transactions")
-    stream = _source(spark, raw_folder, RAW_SCHEMA, glob, max_files)
+    stream = _source(spark, raw_folder, schema or RAW_SCHEMA, glob, max_files)
+    clean = clean_transactions(stream)
     _run(
-        clean_transactions(stream)
-        .writeStream.format("parquet")
+        clean.writeStream.format("parquet")
         .partitionBy("ingest_dt")
         .option("checkpointLocation", posixpath.join(out_root, "checkpoints", "clean"))
         .trigger(availableNow=True)
         .start(out)
     )
-    return spark.read.parquet(out).select(
+    standard = [
         "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
         "CustomerID", "Country", "source_file", "ingest_dt", "line_amount",
-    )
+    ]
+    return spark.read.schema(clean.schema).parquet(out).select(*standard, *[c for c in clean.columns if c not in standard])
 
 
 def stream_cleaning_counts(
@@ -129,6 +132,7 @@ def stream_cleaning_counts(
     raw_folder: str,
     out_root: str,
     *,
+    schema=None,
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
@@ -144,7 +148,7 @@ def stream_cleaning_counts(
         counts = rule_drop_counts(batch, by=["ingest_dt"]).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         write_partitioned(counts, out, BATCH)
 
-    stream = _source(spark, raw_folder, RAW_SCHEMA, glob, max_files)
+    stream = _source(spark, raw_folder, schema or RAW_SCHEMA, glob, max_files)
     _run(
         stream.writeStream.foreachBatch(count)
         .option("checkpointLocation", posixpath.join(out_root, "checkpoints", "cleaning_counts"))

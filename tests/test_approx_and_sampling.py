@@ -55,13 +55,14 @@ def test_sample_is_repeatable_and_exact_size(spark):
     assert a == b
     assert sum(1 for r in a if r[0] == "StockCode") == 20
     assert sum(1 for r in a if r[0] == "InvoiceNo") == 20
+
+
+def test_sample_depends_on_content_alone(spark, scratch):
+    folder = data_dir("odd")
     raw = spark.read.parquet(os.path.join(folder, "invoice_lines.parquet"))
-    shuffled = raw.repartition(7)
-    c = profiling.sample_values(
-        shuffled.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r")),
-        row_id=["_f", "_r"],
-    )
-    assert sorted(map(tuple, c.collect()), key=str) == a
+    raw.orderBy(F.col("Description").desc()).repartition(7).write.parquet(os.path.join(scratch, "invoice_lines.parquet"))
+    drawn = [sorted(map(tuple, sample_values_job(spark, f).collect()), key=str) for f in (folder, scratch)]
+    assert drawn[0] == drawn[1]
 
 
 def test_top_rows_positions(spark):

@@ -1,11 +1,14 @@
 """Cleaning rules and identifier parsing on hand-written rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import id_form, parse_customer_id
 from churnlens.operators import cleaning, profiling
+from churnlens.plans.landing import clean_transactions_job
 from churnlens.sources.tables import RAW_SCHEMA
 
 TS = dt.datetime(2024, 1, 2, 10, 30)
@@ -96,3 +99,17 @@ def test_customer_id_forms_merge_and_lose(spark):
     assert out["7.0"].parsed == out["7"].parsed == 7
     assert out["guest"].parsed is None and out[""].parsed is None
     assert sum(r.lines for r in out.values()) == len(CASES)
+
+
+def test_a_final_line_break_is_no_part_of_a_number(spark):
+    # Made-up identifiers that end in a line break, as a faulty export could write them.
+    df = spark.createDataFrame([("20017\n",), ("20017.0\n",), ("20017",)], "v string")
+    got = df.select(id_form("v").alias("form"), parse_customer_id("v").alias("number")).collect()
+    assert [tuple(r) for r in got] == [("str", None), ("str", None), ("int", 20017)]
+
+
+def test_stored_clean_lines_keep_extra_columns(spark, scratch):
+    lines = raw(spark, [("536365", 6, 2.5, "20017"), ("C536366", -6, 2.5, "20017")]).withColumn("channel", F.lit("web"))
+    lines.write.parquet(os.path.join(scratch, "invoice_lines.parquet"))
+    rows = clean_transactions_job(spark, scratch).collect()
+    assert [(r.CustomerID, r.line_amount, r.channel) for r in rows] == [(20017, 15.0, "web")]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning
+from churnlens.plans import landing, streams
 from churnlens.streaming.landing import stream_clean_transactions, stream_cleaning_counts, stream_customer_activity
 from tests.frames import data_dir
 
@@ -48,3 +49,25 @@ def test_streams_over_restarts_equal_batch(spark, scratch, compact_every):
     )
     got = {r.CustomerID: (r.lines, r.invoices, round(r.spend, 6)) for r in activity.collect()}
     assert got == {r.CustomerID: (r.lines, r.invoices, round(r.spend, 6)) for r in want.collect()}
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_stream_jobs_read_tables_of_part_files(spark, scratch, by_day):
+    source = data_dir("odd")
+    raw = spark.read.parquet(os.path.join(source, "invoice_lines.parquet")).withColumn("channel", F.lit("web"))
+    writer = raw.repartition(3).write
+    (writer.partitionBy("ingest_dt") if by_day else writer).parquet(os.path.join(scratch, "invoice_lines.parquet"))
+    files = spark.read.parquet(os.path.join(source, "workbook_files.parquet"))
+    files.repartition(2).write.parquet(os.path.join(scratch, "workbook_files.parquet"))
+    clean = streams.stream_clean_transactions_job(spark, scratch)
+    want = cleaning.clean_transactions(raw)
+    assert "channel" in clean.columns
+    assert _rows(clean) == _rows(want.select(*clean.columns))
+    assert streams.stream_cleaning_counts_job(spark, scratch).agg(F.sum("raw_lines")).first()[0] == raw.count()
+    assert streams.stream_customer_activity_job(spark, scratch).count() == want.select("CustomerID").distinct().count()
+    landed = streams.stream_ingest_workbooks_job(spark, scratch)
+    assert landed.count() == landing.ingest_workbooks_job(spark, source).count()
+    # Another export lands: only its lines are added.
+    raw.limit(5).write.mode("append").parquet(os.path.join(scratch, "invoice_lines.parquet")) if not by_day else None
+    again = streams.stream_cleaning_counts_job(spark, scratch).agg(F.sum("raw_lines")).first()[0]
+    assert again == raw.count() + (0 if by_day else 5)
