@@ -37,6 +37,7 @@ from churnlens.llm.tables import table
 from churnlens.llm.words import Block, mix, text_blocks
 
 SAMPLES = 2
+#: Text whose distinct words are looked up together. Larger blocks repeat fewer words and take more memory, about 100 times their size.
 BLOCK_BYTES = 3 << 20
 SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
@@ -151,10 +152,10 @@ def uniform(seeds: np.ndarray) -> np.ndarray:
     return ((mix(np.asarray(seeds, np.uint64)) >> np.uint64(12)).astype(float) + 0.5) / 2**52
 
 
-def _units(column: pa.Array, marks_apart: bool) -> Iterator[Block]:
+def _units(column: pa.Array, marks_apart: bool, block_bytes: int) -> Iterator[Block]:
     """Blocks of texts, each with a blank before it, cut into units that no piece crosses."""
     spaced = pc.binary_join_element_wise(pa.scalar(" ", column.type), column.fill_null(""), pa.scalar("", column.type))
-    for block in text_blocks(spaced, BLOCK_BYTES):
+    for block in text_blocks(spaced, block_bytes):
         data, lengths = block.data, pc.binary_length(spaced.slice(block.first, block.rows)).to_numpy(zero_copy_only=False)
         bounds = np.append(0, np.cumsum(lengths))
         previous = np.append(np.uint8(0), data[:-1])
@@ -208,14 +209,14 @@ def _ways(lattice: Lattice, edges: np.ndarray, bounds: np.ndarray, limits: np.nd
     return [Way(edges[a:b], before[a:b], p, left[a:b], best[a:b], m, {}) for a, b, p, m in zip(cut, cut[1:], total, largest.tolist())]
 
 
-def segment(batches, model_file: str, samples: int) -> Iterator[pa.RecordBatch]:
+def segment(batches, model_file: str, samples: int, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, text) to SCHEMA."""
     pieces = vocabulary(model_file)
     names, types = zip(*(x.split() for x in SCHEMA.split(", ")))
     kinds = {"long": pa.int64(), "int": pa.int32(), "array<int>": pa.list_(pa.int32()), "double": pa.float64()}
     for batch in batches:
         keys = np.asarray(batch.column(0).cast(pa.int64()).fill_null(-1))
-        for block in _units(batch.column(1), pieces.marks_apart):
+        for block in _units(batch.column(1), pieces.marks_apart, block_bytes):
             _, first, which = np.unique(block.hashes(), return_index=True, return_inverse=True)
             data = block.data.tobytes()
             lattice = Lattice([data[a:b].decode() for a, b in zip(block.start[first].tolist(), block.end[first].tolist())], pieces)
@@ -327,7 +328,7 @@ def decode(ids: pa.ListArray, model_file: str) -> pa.Array:
     return pa.array([b"".join([spelling[i] for i in x])[1:].decode() if x is not None else None for x in ids.to_pylist()], pa.string())
 
 
-def sampled_segmentations(documents: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
+def sampled_segmentations(documents: DataFrame, model_file: str, samples: int = SAMPLES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Up to ``samples`` different segmentations of each text (doc_id, text), the largest sum first.
 
     ``inclusion`` is the chance that the way would be among the sample, given the
@@ -335,7 +336,7 @@ def sampled_segmentations(documents: DataFrame, model_file: str, samples: int =
     An empty or null text has one segmentation without tokens. A text with fewer
     ways than asked for has all of them.
     """
-    return documents.select("doc_id", "text").mapInArrow(lambda batches: segment(batches, model_file, samples), SCHEMA)
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: segment(batches, model_file, samples, block_bytes), SCHEMA)
 
 
 def segment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
