@@ -24,6 +24,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -37,8 +38,8 @@ from churnlens.llm.tables import table
 from churnlens.llm.words import Block, mix, text_blocks
 
 SAMPLES = 2
-#: Text whose distinct words are looked up together. Larger blocks repeat fewer words and take more memory, about 100 times their size.
-BLOCK_BYTES = 3 << 20
+#: Text whose distinct words are looked up together. Larger blocks repeat fewer words and take more memory, about 250 times their size.
+BLOCK_BYTES = 1 << 20
 SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
 
@@ -87,8 +88,10 @@ class Lattice:
         self.first = np.cumsum(sizes + 1) - sizes - 1
         self.last = self.first + sizes
         joined = "\n".join(words)
-        found = np.fromiter(pieces.search.iter(joined), [("end", np.int64), ("piece", np.int64)])
-        start, ids, length = found["end"] + 1, found["piece"] >> 8, found["piece"] & 0xFF
+        # Edges are many, so their numbers take 32 bits and each step's are let go after it.
+        found = np.fromiter(chain.from_iterable(pieces.search.iter(joined)), np.int32)
+        start, ids, length = found[::2] + np.int32(1), found[1::2] >> 8, found[1::2] & 0xFF
+        del found
         log_p = pieces.log_p[ids]
         # Characters that are no piece are spelled in bytes.
         bare = np.ones(len(joined) + 1, bool)
@@ -100,9 +103,10 @@ class Lattice:
         at = np.searchsorted(start, bare + 1)
         self.end = np.insert(start - length, at, bare)
         self.start, self.id, log_p = np.insert(start, at, bare + 1), np.insert(ids, at, -1 - characters), np.insert(log_p, at, utf8 * pieces.log_p[-1])
+        del start, ids, length
         # Total weight of all ways from a node to its word's first character, by distance.
         total = np.zeros(len(joined) + 1)
-        word_first = np.repeat(self.first, sizes + 1)
+        word_first = np.repeat(self.first.astype(np.int32), sizes + 1)
         distance = (self.start - word_first[self.start]).astype(np.uint16 if sizes.max(initial=0) < 1 << 16 else np.int64)
         order = np.argsort(distance, kind="stable")
         cuts = np.append(0, np.cumsum(np.bincount(distance)))
