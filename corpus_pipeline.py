@@ -39,8 +39,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample segmentations of each text into token ids."""
     model = posixpath.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    # Executors still hold memory from earlier stages, so this one takes less text at once.
-    return segmentation.sampled_segmentations(docs, model, block_bytes=1 << 20)
+    return segmentation.sampled_segmentations(docs, model)
 
 
 STAGES = [
