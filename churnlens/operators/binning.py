@@ -173,6 +173,37 @@ def churn_by_monetary(snapshot: DataFrame, q: int = 10, *, small_limit: int = SM
     return churn_by_bins(binned, edges)
 
 
+def rfm_segment_matrix(snapshot: DataFrame, q: int = 5, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+    """Customers and churn rate per pair of a recency bin and an order-count bin.
+
+    Both are equal-frequency bins over the whole snapshot, bin 0 holding the
+    smallest values. Pairs without customers appear with a null churn rate.
+    A column whose values are all equal has no bins, and then there are no rows.
+    """
+    columns = {"recency": "recency_days", "frequency": "frequency_180d"}
+    edges = {k: sorted(set(quantile_edges(snapshot, c, q, small_limit=small_limit))) for k, c in columns.items()}
+    bins = {k: edge_bin(F.col(c), edges[k])[0].cast("int").alias(f"{k}_bin") for k, c in columns.items()}
+    keys = ["recency_bin", "frequency_bin"]
+    counts = (
+        snapshot.select(*bins.values(), "churn_60d")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("customers"), F.avg(F.col("churn_60d").cast("double")).alias("churn_rate"))
+    )
+    pairs = [
+        (i, j, *edges["recency"][i : i + 2], *edges["frequency"][j : j + 2])
+        for i in range(len(edges["recency"]) - 1)
+        for j in range(len(edges["frequency"]) - 1)
+    ]
+    ddl = "recency_bin int, frequency_bin int, recency_lower double, recency_upper double, frequency_lower double, frequency_upper double"
+    # At most q * q pairs.
+    return (
+        snapshot.sparkSession.createDataFrame(pairs, ddl)
+        .join(F.broadcast(counts), keys, "left")
+        .withColumn("customers", F.coalesce("customers", F.lit(0)).cast("bigint"))
+        .orderBy(*keys)
+    )
+
+
 def approx_churn_by_monetary(snapshot: DataFrame, q: int = 10, accuracy: int = 20000) -> DataFrame:
     """Churn per spend decile with cut points from the quantile sketch.
 

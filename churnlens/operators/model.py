@@ -34,9 +34,10 @@ SEED = 42
 TEST_SIZE = 0.3
 
 
-def model_features(snapshot: DataFrame) -> DataFrame:
-    """Model input per customer; rows with any null feature are left out."""
+def model_features(snapshot: DataFrame, keep=()) -> DataFrame:
+    """Model input per customer, after the columns ``keep``; rows with any null feature are left out."""
     out = snapshot.select(
+        *keep,
         "CustomerID",
         F.col("recency_days").cast("double").alias("recency_days"),
         F.col("frequency_180d").cast("double").alias("frequency_180d"),
@@ -88,21 +89,38 @@ def stratified_split(
     ).drop("_h", "_pos")
 
 
-def standardize(split: DataFrame, features=FEATURES, names=Z_NAMES) -> DataFrame:
-    """z = (x - mean) / sd with mean and population sd from training rows (sd 0 -> 1)."""
-    train = split.where(F.col("split") == "train")
+def scaling(train: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:
+    """Mean and population standard deviation (1 when it is 0) of each feature."""
     aggs = []
     for f in features:
         aggs += [F.avg(f).alias(f"_mean_{f}"), F.stddev_pop(f).alias(f"_sd_{f}")]
     stats = train.agg(*aggs).first()
-    cols = {}
-    for f in features:
-        mean = stats[f"_mean_{f}"]
-        sd = stats[f"_sd_{f}"]
-        if sd is None or sd == 0:
-            sd = 1.0
-        cols[names[f]] = (F.col(f) - F.lit(mean)) / F.lit(sd)
-    return split.withColumns(cols)
+    return {f: (stats[f"_mean_{f}"], stats[f"_sd_{f}"] or 1.0) for f in features}
+
+
+def scaled(rows: DataFrame, by: dict[str, tuple[float, float]], names=Z_NAMES) -> DataFrame:
+    """Add z = (x - mean) / sd for each feature of ``by``."""
+    return rows.withColumns({names[f]: (F.col(f) - F.lit(mean)) / F.lit(sd) for f, (mean, sd) in by.items()})
+
+
+def standardize(split: DataFrame, features=FEATURES, names=Z_NAMES) -> DataFrame:
+    """Scale all rows by the training rows' mean and population deviation."""
+    return scaled(split, scaling(split.where(F.col("split") == "train"), features), names)
+
+
+def fit_on_all(train: DataFrame, label: str = "churn_60d") -> dict | None:
+    """Fit on every row of ``train``: coefficients on the unscaled features.
+
+    Returns ``{"intercept": b, feature: w, ...}``, or None unless both classes
+    occur. The fit itself runs on scaled features; scaling is folded into the
+    coefficients afterwards.
+    """
+    if train.select(label).where(F.col(label).isNotNull()).distinct().count() < 2:
+        return None
+    by = scaling(train)
+    intercept, weights = fit_logistic(scaled(train, by), [Z_NAMES[f] for f in by], label)
+    out = {f: w / sd for w, (f, (_, sd)) in zip(weights, by.items())}
+    return {"intercept": intercept - sum(out[f] * mean for f, (mean, _) in by.items())} | out
 
 
 def fit_logistic(train: DataFrame, z_cols, label: str = "churn_60d", c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10):
@@ -127,8 +145,13 @@ def fit_logistic(train: DataFrame, z_cols, label: str = "churn_60d", c: float =
 
 
 def probability(intercept: float, coefficients, z_cols) -> F.Column:
-    """1 / (1 + exp(-s)) with s = intercept + sum(w z), as a column expression."""
+    """1 / (1 + exp(-s)) with s = intercept + sum(w z), kept above 0 and below 1."""
     s = F.lit(intercept)
     for w, z in zip(coefficients, z_cols):
         s = s + F.lit(w) * F.col(z)
-    return 1.0 / (1.0 + F.exp(-s))
+    return _logistic(s)
+
+
+def _logistic(s: F.Column) -> F.Column:
+    # Beyond +-36 a double would round the upper end to exactly 1; far below, to exactly 0.
+    return 1.0 / (1.0 + F.exp(-F.greatest(F.least(s, F.lit(36.0)), F.lit(-700.0))))

@@ -182,3 +182,8 @@ def snapshot_explore_report(snap: DataFrame) -> DataFrame:
 def snapshot_explore_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration report of the snapshot as (section, item, metric, value) rows."""
     return snapshot_explore_report(snapshot(spark, data_dir))
+
+
+def rfm_segment_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and customers per cell of recency quintile and order-count quintile."""
+    return binning.rfm_segment_matrix(snapshot(spark, data_dir))

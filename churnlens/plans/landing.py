@@ -32,6 +32,7 @@ PROCESSED_COLUMNS = [
     "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
     "CustomerID", "Country", "source_file", "ingest_dt", "line_amount",
 ]
+FILE_LOG_DDL = "path string, readable boolean, data_rows bigint, reason string, dt date"
 LANDED_DDL = (
     "InvoiceNo string, StockCode string, Description string, Quantity bigint, "
     "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID string, Country string, "
@@ -43,8 +44,9 @@ def land_workbooks(files: DataFrame, out_root: str) -> DataFrame:
     """Decode every ``*.xlsx`` file into raw lines stored partitioned by landing date.
 
     Unreadable workbooks go to a quarantine table (path, reason), once each.
-    Both outputs are partitioned by the ``dt=`` folder of the file's path, and a
-    rerun replaces only the dates it writes. Returns the stored raw lines.
+    A log of all files tells how each was read. All three are partitioned by the
+    ``dt=`` folder of the file's path, and a rerun replaces only the dates it
+    writes. Returns the stored raw lines.
     """
     spark = files.sparkSession
     xlsx = files.where(F.col("path").endswith(".xlsx"))
@@ -55,11 +57,30 @@ def land_workbooks(files: DataFrame, out_root: str) -> DataFrame:
         write_partitioned(raw_rows(decoded).withColumn("dt", landing_date(F.col("source_path"))), raw_path, "dt")
         bad = file_status(decoded).where(~F.col("readable")).select("path", "reason")
         write_partitioned(bad.withColumn("dt", landing_date(F.col("path"))), quarantine_path, "dt")
+        log_path = posixpath.join(out_root, "raw", "files")
+        write_partitioned(file_status(decoded).withColumn("dt", landing_date(F.col("path"))), log_path, "dt")
     finally:
         decoded.unpersist()
     return read_stored(spark, raw_path, LANDED_DDL).select(*ORDER_COLUMNS, "source_path")
 
 
+def landed_lines(files: DataFrame, out_root: str) -> DataFrame:
+    """Stored raw lines of those workbooks in ``files`` that gave any when last landed."""
+    spark = files.sparkSession
+    log_rows = read_stored(spark, posixpath.join(out_root, "raw", "files"), FILE_LOG_DDL)
+    current = log_rows.where("data_rows > 0").join(files.select("path"), "path", "left_semi")
+    lines = read_stored(spark, posixpath.join(out_root, "raw", "invoice_lines"), LANDED_DDL)
+    return lines.join(current, lines["source_path"] == current["path"], "left_semi")
+
+
+def quarantined_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed workbooks that could not be read, with landing date and reason, as the landing stored them."""
+    root = output_root(spark, data_dir)
+    land_workbooks(read_workbook_files(spark, data_dir), root)
+    stored = read_stored(spark, posixpath.join(root, "raw", "quarantine"), "path string, reason string, dt date")
+    return stored.select("path", F.col("dt").alias("landing_date"), "reason")
+
+
 def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every spreadsheet export of the folder's file listing as raw lines."""
     return land_workbooks(read_workbook_files(spark, data_dir), output_root(spark, data_dir))

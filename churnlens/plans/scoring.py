@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, profiling, scoring
@@ -65,12 +65,21 @@ def rule_lift_by_reference_date(backfill: DataFrame, ks=(100, 500)) -> DataFrame
     Ranks are taken within each date's customers; the top-K rows per date come
     from a window over (date, risk order) limited to ``max(ks)`` positions.
     """
-    from pyspark.sql import Window
+    long = precision_by_date(scoring.rule_risk_score(backfill, partition_by=["reference_date"]), "risk_score", ks)
+    per_date = backfill.groupBy("reference_date").agg(F.avg(F.col("churn_60d").cast("double")).alias("base_rate"))
+    # One row per reference date on each side.
+    return long.join(per_date, "reference_date").select(
+        "reference_date",
+        "K",
+        "precision",
+        F.when(F.col("base_rate") != 0, F.col("precision") / F.col("base_rate")).alias("lift"),
+        "base_rate",
+    )
 
-    from churnlens.operators.evaluation import risk_order
 
-    scored = scoring.rule_risk_score(backfill, partition_by=["reference_date"])
-    w = Window.partitionBy("reference_date").orderBy(*risk_order())
+def precision_by_date(scored: DataFrame, score: str, ks) -> DataFrame:
+    """Per reference date and K: share of churners among the date's K highest scores."""
+    w = Window.partitionBy("reference_date").orderBy(*evaluation.risk_order(score))
     # The filter on the row number lets Spark keep only max(ks) rows per date
     # in each task before the shuffle.
     ranked = scored.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= max(ks))
@@ -79,13 +88,4 @@ def rule_lift_by_reference_date(backfill: DataFrame, ks=(100, 500)) -> DataFrame
         *[F.avg(F.when(F.col("_pos") <= k, churn)).alias(f"_p{k}") for k in ks]
     )
     stack = ", ".join(f"{k}, _p{k}" for k in ks)
-    long = per_k.selectExpr("reference_date", f"stack({len(ks)}, {stack}) as (K, precision)")
-    per_date = backfill.groupBy("reference_date").agg(F.avg(churn).alias("base_rate"))
-    # One row per reference date on each side.
-    return long.join(per_date, "reference_date").select(
-        "reference_date",
-        F.col("K").cast("int"),
-        "precision",
-        F.when(F.col("base_rate") != 0, F.col("precision") / F.col("base_rate")).alias("lift"),
-        "base_rate",
-    )
+    return per_k.selectExpr("reference_date", f"stack({len(ks)}, {stack}) as (K, precision)")

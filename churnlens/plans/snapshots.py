@@ -8,6 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import day_of
 from churnlens.operators.snapshot import (
     SNAPSHOT_DDL,
     month_starts,
@@ -18,8 +19,9 @@ from churnlens.operators.snapshot import (
 )
 from churnlens.operators.cleaning import clean_transactions
 from churnlens.plans.common import clean_lines, output_root, snapshot, stored_snapshot
-from churnlens.sources.storage import path_exists, read_stored, write_partitioned
-from churnlens.sources.tables import read_invoice_lines
+from churnlens.plans.landing import land_workbooks, landed_lines, store_clean_transactions
+from churnlens.sources.storage import folder_root, path_exists, read_stored, write_partitioned
+from churnlens.sources.tables import read_invoice_lines, read_workbook_files
 
 
 def customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +183,57 @@ def rule_lift_by_reference_date_job(spark: SparkSession, data_dir: str) -> DataF
     from churnlens.plans.scoring import rule_lift_by_reference_date
 
     return rule_lift_by_reference_date(snapshot_backfill_job(spark, data_dir))
+
+
+def churn_label_validation(clean: DataFrame, backfill: DataFrame, days=(90, 120, 180)) -> DataFrame:
+    """Per reference date: how many customers labelled as churned bought again within each span.
+
+    Only dates whose longest span the data covers are judged.
+    """
+    last_day = clean.agg(F.max(day_of("InvoiceDate"))).first()[0]
+    span = max(days)
+    judged = backfill.where(F.date_add("reference_date", span) <= F.lit(last_day).cast("date"))
+    # One row per reference date.
+    refs = F.array(*[F.lit(r[0]) for r in judged.select("reference_date").distinct().collect()]).cast("array<date>")
+    # One row per customer and day, so a customer with very many lines weighs no more than others.
+    back = (
+        clean.select("CustomerID", day_of("InvoiceDate").alias("day"))
+        .distinct()
+        .withColumn("reference_date", F.explode(F.filter(refs, lambda r: (F.col("day") > r) & (F.col("day") <= F.date_add(r, span)))))
+        .groupBy("reference_date", "CustomerID")
+        .agg(F.min("day").alias("next_day"))
+    )
+    churned = F.col("churn_60d") == 1
+    returned = [
+        F.count_if(churned & (F.col("next_day") <= F.date_add("reference_date", d))).alias(f"returned_{d}d") for d in days
+    ]
+    return (
+        judged.select("reference_date", "CustomerID", "churn_60d")
+        .join(back, ["reference_date", "CustomerID"], "left")
+        .groupBy("reference_date")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churned"), *returned)
+        .withColumn(f"return_rate_{span}d", F.try_divide(f"returned_{span}d", "churned"))
+    )
+
+
+def churn_label_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers without a purchase for 60 days return within 90, 120 and 180 days."""
+    return churn_label_validation(clean_lines(spark, data_dir), snapshot_backfill_job(spark, data_dir))
+
+
+def workbook_snapshot(files: DataFrame, root: str) -> DataFrame:
+    """Land workbooks, clean their stored lines and build the customer snapshot.
+
+    Raw lines, clean lines and snapshot each have one place under ``root``
+    whatever lands; a rerun replaces only the dates it writes.
+    """
+    spark = files.sparkSession
+    land_workbooks(files, root)
+    raw = landed_lines(files, root).withColumnsRenamed({"source_path": "source_file", "dt": "ingest_dt"})
+    store_clean_transactions(raw, posixpath.join(root, "processed", "transactions"))
+    return stored_snapshot(spark, clean_transactions(raw), posixpath.join(root, "features", "customer_snapshot"))
+
+
+def workbook_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer snapshot of the folder's spreadsheet exports alone."""
+    return workbook_snapshot(read_workbook_files(spark, data_dir), posixpath.join(folder_root(spark, data_dir), "workbooks"))

@@ -330,8 +330,8 @@ def decode_workbook_files(files: DataFrame) -> DataFrame:
 
 
 def landing_date(path_col: F.Column) -> F.Column:
-    """Date of the ``dt=YYYY-MM-DD`` folder in a landing path."""
-    return F.to_date(F.regexp_extract(path_col, _DT_FOLDER.pattern, 1), "yyyy-MM-dd")
+    """Date of the ``dt=YYYY-MM-DD`` folder in a landing path; null without one or when it is no date."""
+    return F.try_to_date(F.regexp_extract(path_col, _DT_FOLDER.pattern, 1), "yyyy-MM-dd")
 
 
 def raw_rows(decoded: DataFrame) -> DataFrame:
