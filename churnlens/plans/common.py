@@ -1,7 +1,7 @@
 """Shared steps of the jobs: cleaned lines, the stored snapshot, the scored snapshot.
 
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds the input tables and
-the job writes what it stores under :func:`churnlens.sources.storage.work_root`
+the job writes what it stores under :func:`churnlens.sources.storage.folder_root`
 for that folder, unless an explicit ``out_root`` is given.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ from churnlens.operators.snapshot import (
     pick_reference_date,
     snapshot_columns,
 )
-from churnlens.sources.storage import path_exists, read_stored, work_root, write_partitioned
-from churnlens.sources.tables import read_invoice_lines
+from churnlens.sources.storage import folder_root, input_state, path_exists, read_run, read_stored, write_run
+from churnlens.sources.tables import INVOICE_LINES, read_invoice_lines, table_path
 
 log = logging.getLogger("churnlens")
 
 
 def output_root(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
     """Folder the jobs of ``data_dir`` store into (explicit, or under the shared folder)."""
-    return (out_root or work_root(spark, data_dir)).rstrip("/")
+    return (out_root or folder_root(spark, data_dir)).rstrip("/")
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,7 @@ def stored_snapshot(
     clean: DataFrame,
     path: str,
     ref: dt.date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the snapshot at ``ref`` (picked when None), store it, read it back.
 
@@ -52,13 +54,9 @@ def stored_snapshot(
     if ref is None:
         ref = pick_reference_date(clean)
     snap = customer_snapshot(clean, ref)
-    write_partitioned(snap, path, "reference_date")
+    stored = write_run(snap, path, "reference_date", run_id or uuid.uuid4().hex)
     log.info("stored snapshot for %s at %s", ref, path)
-    return (
-        read_stored(spark, path, SNAPSHOT_DDL)
-        .where(F.col("reference_date") == F.lit(ref))
-        .select(*snapshot_columns())
-    )
+    return stored.where(F.col("reference_date") == F.lit(ref)).select(*snapshot_columns())
 
 
 def snapshot(
@@ -66,23 +64,22 @@ def snapshot(
 ) -> DataFrame:
     """The customer snapshot of the folder's invoice lines, as stored.
 
-    The stored snapshot is kept per state of the input folder (see
-    :func:`churnlens.sources.storage.work_root`). Jobs that only read it reuse
-    a complete one; it is built (and marked complete) when missing or when
-    ``rebuild`` is set, as the snapshot job itself does.
+    Jobs that only read it reuse a complete one. It is built (and marked complete
+    for the present input) when missing, when the invoice lines have changed
+    since, or when ``rebuild`` is set, as the snapshot job itself does.
     """
     root = output_root(spark, data_dir, out_root)
     path = posixpath.join(root, "features", "customer_snapshot")
     ready = posixpath.join(root, "features", "customer_snapshot_complete")
+    state = input_state(spark, table_path(data_dir, INVOICE_LINES))
+    marker_ddl = "reference_date date, run_id string, input_state string"
     if not rebuild and path_exists(spark, ready):
-        ref = read_stored(spark, ready, "reference_date date").first()["reference_date"]
-        return (
-            read_stored(spark, path, SNAPSHOT_DDL)
-            .where(F.col("reference_date") == F.lit(ref))
-            .select(*snapshot_columns())
-        )
+        done = read_stored(spark, ready, marker_ddl).first()
+        if done and done["input_state"] == state:
+            stored = read_run(spark, path, SNAPSHOT_DDL, done["run_id"])
+            return stored.where(F.col("reference_date") == F.lit(done["reference_date"])).select(*snapshot_columns())
     clean = clean_lines(spark, data_dir)
-    ref = pick_reference_date(clean)
-    out = stored_snapshot(spark, clean, path, ref)
-    spark.createDataFrame([(ref,)], "reference_date date").write.mode("overwrite").parquet(ready)
+    ref, run_id = pick_reference_date(clean), uuid.uuid4().hex
+    out = stored_snapshot(spark, clean, path, ref, run_id)
+    spark.createDataFrame([(ref, run_id, state)], marker_ddl).write.mode("overwrite").parquet(ready)
     return out

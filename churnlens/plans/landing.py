@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, profiling
 from churnlens.plans.common import output_root
-from churnlens.sources.storage import ROWS_PER_FILE, clustered_by, read_stored, write_partitioned
+from churnlens.sources.storage import ROWS_PER_FILE, clustered_by, read_run, read_stored, write_partitioned, write_run
 from churnlens.sources.tables import read_invoice_lines, read_workbook_files
 from churnlens.sources.workbooks import (
     ORDER_COLUMNS,
@@ -61,7 +62,7 @@ def land_workbooks(files: DataFrame, out_root: str) -> DataFrame:
         write_partitioned(file_status(decoded).withColumn("dt", landing_date(F.col("path"))), log_path, "dt")
     finally:
         decoded.unpersist()
-    return read_stored(spark, raw_path, LANDED_DDL).select(*ORDER_COLUMNS, "source_path")
+    return landed_lines(files, out_root).select(*ORDER_COLUMNS, "source_path")
 
 
 def landed_lines(files: DataFrame, out_root: str) -> DataFrame:
@@ -76,9 +77,12 @@ def landed_lines(files: DataFrame, out_root: str) -> DataFrame:
 def quarantined_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed workbooks that could not be read, with landing date and reason, as the landing stored them."""
     root = output_root(spark, data_dir)
-    land_workbooks(read_workbook_files(spark, data_dir), root)
+    files = read_workbook_files(spark, data_dir)
+    land_workbooks(files, root)
     stored = read_stored(spark, posixpath.join(root, "raw", "quarantine"), "path string, reason string, dt date")
-    return stored.select("path", F.col("dt").alias("landing_date"), "reason")
+    # A file that has been readable since, or is gone, is no longer in quarantine.
+    unread = read_stored(spark, posixpath.join(root, "raw", "files"), FILE_LOG_DDL).where("not readable")
+    return stored.join(unread, "path", "left_semi").join(files, "path", "left_semi").select("path", F.col("dt").alias("landing_date"), "reason")
 
 
 def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +100,12 @@ def spark_parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
+def store_clean_transactions(raw: DataFrame, path: str, run_id: str = "") -> tuple[int, int]:
     """Clean raw lines and store them partitioned by ``ingest_dt``.
 
     Returns and logs the row counts before and after cleaning, observed while
     the table is written (no extra pass). A rerun replaces only the ingest
-    dates it writes.
+    dates it writes. ``run_id`` marks the rows of this run.
     """
     seen_raw = Observation("raw_lines")
     seen_clean = Observation("clean_lines")
@@ -115,7 +119,7 @@ def store_clean_transactions(raw: DataFrame, path: str) -> tuple[int, int]:
     else:
         per_day = raw.groupBy("ingest_dt").agg(F.count(F.lit(1)).alias("n")).collect()
         layout = clustered_by(clean, "ingest_dt", {r["ingest_dt"]: r["n"] for r in per_day})
-    write_partitioned(layout, path, "ingest_dt")
+    write_run(layout, path, "ingest_dt", run_id)
     before, after = seen_raw.get["rows"], seen_clean.get["rows"]
     log.info("cleaned invoice lines: %d raw, %d kept", before, after)
     return before, after
@@ -129,10 +133,11 @@ def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = posixpath.join(output_root(spark, data_dir), "processed", "transactions")
     raw = read_invoice_lines(spark, data_dir)
-    store_clean_transactions(raw, path)
+    run_id = uuid.uuid4().hex
+    store_clean_transactions(raw, path, run_id)
     schema = cleaning.clean_transactions(raw).schema
     extra = [c for c in schema.names if c not in PROCESSED_COLUMNS]
-    return read_stored(spark, path, schema).select(*PROCESSED_COLUMNS, *extra)
+    return read_run(spark, path, schema, run_id).select(*PROCESSED_COLUMNS, *extra)
 
 
 def normalize_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:

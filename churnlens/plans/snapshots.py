@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from churnlens.operators.snapshot import (
 from churnlens.operators.cleaning import clean_transactions
 from churnlens.plans.common import clean_lines, output_root, snapshot, stored_snapshot
 from churnlens.plans.landing import land_workbooks, landed_lines, store_clean_transactions
-from churnlens.sources.storage import folder_root, path_exists, read_stored, write_partitioned
-from churnlens.sources.tables import read_invoice_lines, read_workbook_files
+from churnlens.sources.storage import folder_root, input_state, path_exists, read_stored, write_partitioned, write_run
+from churnlens.sources.tables import INVOICE_LINES, read_invoice_lines, read_workbook_files, table_path
 
 
 def customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +111,7 @@ def backfill_snapshots(
     *,
     dates_per_job: int = 17,
     rebuild=(),
+    state: str = "",
 ) -> DataFrame:
     """Store one snapshot partition per reference date, skipping completed dates.
 
@@ -117,24 +119,28 @@ def backfill_snapshots(
     the lines of its combined window; monthly windows overlap, so one group
     reads the least data, while smaller groups lose less work to a stop. After a group's partitions are committed a
     marker per date is written; a restart skips dates with a marker. Listing a
-    date in ``rebuild`` builds it again, replacing only its partition.
+    date in ``rebuild`` builds it again, replacing only its partition. ``state``
+    names the state of the input; dates completed from another one are built again.
     """
     refs = sorted(set(refs))
     markers = posixpath.join(path, "_complete")
+    marker_ddl = "reference_date date, run_id string, input_state string"
     done: set[dt.date] = set()
     if path_exists(spark, markers):
-        done = {r["reference_date"] for r in read_stored(spark, markers, "reference_date date").collect()}
+        done = {r["reference_date"] for r in read_stored(spark, markers, marker_ddl).where(F.col("input_state") == state).collect()}
     forced = set(rebuild)
     todo = [r for r in refs if r not in done or r in forced]
     data_path = posixpath.join(path, "snapshots")
     for i in range(0, len(todo), dates_per_job):
         group = todo[i : i + dates_per_job]
-        write_partitioned(snapshots(clean, group), data_path, "reference_date")
-        marks = spark.createDataFrame([(r,) for r in group], "reference_date date")
-        write_partitioned(marks.withColumn("done", F.lit(True)), markers, "reference_date")
+        run_id = uuid.uuid4().hex
+        write_run(snapshots(clean, group), data_path, "reference_date", run_id)
+        write_partitioned(spark.createDataFrame([(r, run_id, state) for r in group], marker_ddl), markers, "reference_date")
+    # One marker per date; a partition left by an older run has no marker of its own.
     return (
-        read_stored(spark, data_path, SNAPSHOT_DDL)
+        read_stored(spark, data_path, f"{SNAPSHOT_DDL}, run_id string")
         .where(F.col("reference_date").isin([F.lit(r) for r in refs]))
+        .join(F.broadcast(read_stored(spark, markers, marker_ddl)), ["reference_date", "run_id"], "left_semi")
         .select(*snapshot_columns())
     )
 
@@ -147,6 +153,7 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_lines(spark, data_dir),
         month_starts(BACKFILL_FIRST, BACKFILL_LAST),
         posixpath.join(root, "features", "snapshot_backfill"),
+        state=input_state(spark, table_path(data_dir, INVOICE_LINES)),
     )
 
 

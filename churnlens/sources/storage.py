@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,16 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the folder's state: its entries' names, sizes and times, and
-    the file count and total bytes below it.
+def input_state(spark: SparkSession, table: str) -> str:
+    """Library version and a digest of a stored table: its entries' names, sizes and times,
+    and the file count and total bytes below it.
 
-    Stored results are kept per fingerprint, so new or rewritten input files
-    get fresh outputs instead of reusing (or skipping to) results of old input.
-    The totals come from one file-system summary call, not a per-file loop.
+    Completion markers record it, so results of older input are built anew.
     """
+    from churnlens import __version__
+
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = []
     if fs.exists(root):
@@ -46,7 +47,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
         parts.append(f"{summary.getFileCount()}:{summary.getLength()}")
         for st in fs.listStatus(root):
             parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:10]
+    return f"{__version__}-{hashlib.sha1('|'.join(sorted(parts)).encode()).hexdigest()[:10]}"
 
 
 def folder_root(spark: SparkSession, data_dir: str) -> str:
@@ -56,13 +57,6 @@ def folder_root(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(shared_folder(spark), "churnlens", f"{name}-{digest}")
 
 
-def work_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for results of one state of the input folder."""
-    from churnlens import __version__
-
-    return posixpath.join(folder_root(spark, data_dir), f"v{__version__}-{input_fingerprint(spark, data_dir)}")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder when none is set."""
     sc = spark.sparkContext
@@ -83,6 +77,23 @@ def write_partitioned(df: DataFrame, path: str, partition_by, *, max_records_per
     writer.parquet(path)
 
 
+def write_run(df: DataFrame, path: str, partition_by: str, run_id: str) -> DataFrame:
+    """Write partitions as :func:`write_partitioned` does and read back this run's rows.
+
+    Each row carries its run, so partitions that an earlier run wrote and this one
+    has no rows for stay in place but out of the result.
+    """
+    write_partitioned(df.withColumn("run_id", F.lit(run_id)), path, partition_by)
+    return read_run(df.sparkSession, path, df.schema, run_id)
+
+
+def read_run(spark: SparkSession, path: str, schema, run_id: str) -> DataFrame:
+    """The rows that run ``run_id`` wrote to ``path``; ``schema`` is theirs."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    stored = read_stored(spark, path, StructType([*columns.fields, StructField("run_id", StringType())]))
+    return stored.where(F.col("run_id") == run_id).select(*columns.names)
+
+
 # Rows aimed at per written file when output is clustered by partition value.
 ROWS_PER_FILE = 2_000_000
 MAX_WRITE_TASKS = 20_000
