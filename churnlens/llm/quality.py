@@ -6,9 +6,11 @@ counted; a line in more than ``LINE_LIMIT`` of them is boilerplate and is
 removed. Documents that keep less than ``LEAST_LEFT`` of their characters are
 rejected as depleted.
 
-Copies of a text must not make its own lines boilerplate. Documents are
-therefore told apart by the smallest hash among their words, which exact copies
-share always and near copies mostly.
+Copies of a text must not make its own lines boilerplate. For each line,
+documents are therefore told apart by the smallest hash among the 5-word windows
+of their other lines, which exact copies share always and near copies mostly.
+Unrelated documents hardly share a window, and the line itself, which they all
+have, does not count.
 """
 
 from __future__ import annotations
@@ -38,6 +40,17 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s0-9]+", " ")))
 
 
+def least_window(line: Column) -> Column:
+    """The smallest hash among a line's 5-word windows; a shorter line is one window."""
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0)))
+        return F.array_min(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)])))
+
+    # A transform of one element splits the line once, not once per window.
+    return F.get(F.transform(F.array(words_of(line)), least), F.lit(0))
+
+
 def with_repeated_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside 3-word windows that occur twice or more among ``_words``.
 
@@ -67,7 +80,7 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, source, the base statistics, ``identity`` and its lines as (key, chars)."""
+    """Per document: doc_id, source, the base statistics and its lines as (key, chars, window)."""
     rows = documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("_text"))
     rows = with_repeated_words(rows.withColumn("_words", words_of(F.col("_text"))))
     rows = rows.withColumn("_solid", F.array_join("_words", "")).withColumn("_lines", lines_of(F.col("_text")))
@@ -79,11 +92,20 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.length("_solid") - F.length(F.translate("_solid", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.array_min(F.transform("_words", lambda w: F.xxhash64(w))).alias("identity"),
-        F.transform("_lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"))).alias("lines"),
+        F.transform("_lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"), least_window(x).alias("window"))).alias("lines"),
     )
 
 
+def told_apart(statistics: DataFrame) -> DataFrame:
+    """Each line of each document: doc_id, host, key, chars, and ``identity``, the smallest window of the document's other lines."""
+    rows = statistics.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "lines")
+    rows = rows.withColumn("_first", F.array_min(F.transform("lines", lambda x: F.struct(x["window"], x["key"]))))
+    rows = rows.withColumn("_second", F.array_min(F.transform(F.filter("lines", lambda x: x["key"] != F.col("_first.key")), lambda x: x["window"])))
+    rows = rows.select("doc_id", "host", "_first", "_second", F.explode("lines").alias("line"))
+    identity = F.when(F.col("line.key") == F.col("_first.key"), F.col("_second")).otherwise(F.col("_first.window"))
+    return rows.select("doc_id", "host", "line.key", "line.chars", identity.alias("identity"))
+
+
 def judged(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
     """The verdict on every document, with its boilerplate lines' keys.
 
@@ -92,8 +114,7 @@ def judged(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float
     statistics, base_failed, kept, and boilerplate (keys of the lines to remove, or null).
     """
     statistics = stored(text_statistics(documents), "text-statistics")
-    lines = statistics.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "identity", F.explode("lines").alias("line"))
-    lines = lines.select("doc_id", "host", "identity", "line.key", "line.chars")
+    lines = told_apart(statistics)
     common = (
         lines.select("host", "key", "identity").distinct()
         .groupBy("host", "key").count()

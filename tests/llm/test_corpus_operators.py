@@ -82,6 +82,19 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert not any("rights" in r.text for r in kept)
 
 
+def test_a_line_of_unrelated_documents_goes(spark):
+    rng = np.random.default_rng(11)
+    common = "the of and to in a is that it for you was with on as are this be at by".split()
+    shared = "read our terms and the privacy notice before you use this site"
+    texts = []
+    for i in range(150):
+        own = [common[k] if k < 20 else f"own{i}x{k}" for k in rng.integers(0, 60, 80)]
+        texts.append(" ".join(own) + "\n" + shared)
+    copied = " ".join(f"copied{i}" for i in range(80)) + "\nand its last line"
+    kept = {r.doc_id: r.text for r in quality.without_rejected(documents(spark, texts + [copied] * 150)).collect()}
+    assert kept == {i: t.removesuffix("\n" + shared) for i, t in enumerate(texts)} | {150 + i: copied for i in range(150)}
+
+
 def test_identifiers_and_revealing_words(spark):
     plain = [f"nothing special about number {i} here" for i in range(40)]
     telling = [f"report {i} by Zanzibari at z.key@mail.example.com about things {i}" for i in range(4)]
