@@ -117,6 +117,9 @@ def nearby_terms(identifiers: DataFrame) -> DataFrame:
 
 def disclosures(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs (entity, term) with their ``disclosure``, where it reaches ``GENERALISE``."""
+    # One document stands for all with the same text.
+    chosen = documents.where(F.col("text").isNotNull()).groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    documents = documents.join(stored(chosen.select("doc_id"), "distinct-texts"), "doc_id", "left_semi")
     together = terms.groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both")).where(F.col("both") >= SUPPORT)
     entities = terms.groupBy("entity").agg(F.countDistinct("text_key").alias("n_entity"))
     # Every text counts its own terms before the shuffle.

@@ -109,6 +109,14 @@ def test_identifiers_and_revealing_words(spark):
     assert clean[10] == plain[6] and clean[47] is None
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    telling = [f"report {i} by Zanzibari at z.key@mail.example.com" for i in range(3)]
+    rows = documents(spark, telling + [telling[0]] * 200 + [f"nothing special about number {i} here" for i in range(300)])
+    clean = {r.doc_id: r.text for r in sanitize.sanitised(rows).collect()}
+    assert not any("Zanzibari" in t for t in clean.values())
+    assert clean[250] == "nothing special about number 47 here"
+
+
 def test_changed_numbers_and_names_still_match(spark):
     item = "A train leaves Boston and returns from Boston at 40 km per hour after 3 hours of waiting at the station"
     changed = item.replace("Boston", "Madrid").replace("40", "75")
