@@ -1,16 +1,17 @@
 """Personal data: direct identifiers by pattern, and the words that give them away.
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
-pattern and check digits. A word beside an identifier can reveal it just as
-well, when it hardly occurs elsewhere. How much it reveals is measured over the
-corpus: with n(t) texts that hold term t, n(e) texts that hold identifier e and
-n(t, e) texts that hold t beside e, the disclosure of e by t is
+pattern and check digits. A word that shares texts with an identifier can reveal
+it just as well, when it hardly occurs elsewhere. How much it reveals is measured
+over the corpus: with N texts, n(t) that hold term t, n(e) that hold identifier e
+and n(t, e) that hold both, the disclosure of e by t is
 
     log(N n(t, e) / (n(t) n(e))) / log(N / n(e)),
 
 the share of e's information content that t conveys. From ``GENERALISE`` on a
-term is replaced by a placeholder, from ``REMOVE`` on it is removed. Equal texts
-count once, and a pair needs ``SUPPORT`` texts, so chance neighbours stay.
+term is replaced by a placeholder, from ``REMOVE`` on it is removed, wherever it
+occurs: also in texts without the identifier. Equal texts count once in all four
+numbers, and a pair needs ``SUPPORT`` texts, so words that meet by chance stay.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TERM = r"\p{L}{4,}+"
-CONTEXT_CHARS = 60
+#: Terms, and e-mail addresses as a whole, so that their parts are not taken for terms.
+TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.95
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -90,46 +92,61 @@ def _ranked(kind: str) -> Column:
     return F.transform(kind, lambda s: F.struct(s["start"], F.lit(KINDS.index(kind)).alias("rank"), s["end"], F.lit(kind).alias("kind")))
 
 
-def _valued(kind: str) -> Column:
-    return F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], F.lower(s["value"]).alias("value")))
+def _term_key(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
 
 
-def nearby_terms(identifiers: DataFrame) -> DataFrame:
-    """Each whole word within ``CONTEXT_CHARS`` of an identifier: doc_id, text_key, entity, term, start, end."""
-    spans = F.concat(*[_valued(kind) for kind in KINDS])
-    rows = identifiers.select("doc_id", "text_key", "text", F.explode(spans).alias("s"))
-    # A character more on the outer side shows whether the outermost word is cut.
-    left_at = F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0))
-    left = F.substring("text", left_at + 1, F.col("s.start") - left_at)
-    right = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    sides = F.array(
-        F.struct(left_at.alias("at"), left.alias("part"), (left_at > 0).alias("cut_first"), F.lit(False).alias("cut_last")),
-        F.struct(F.col("s.end").alias("at"), right.alias("part"), F.lit(False).alias("cut_first"), (F.length(right) == CONTEXT_CHARS).alias("cut_last")),
-    )
-    rows = rows.select("doc_id", "text_key", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.explode(sides).alias("side"))
-    rows = rows.select("doc_id", "text_key", "entity", "side", F.explode(matches(F.col("side.part"), TERM)).alias("m"))
-    whole = ~(F.col("side.cut_first") & (F.col("m.start") == 0)) & ~(F.col("side.cut_last") & (F.col("m.end") == CONTEXT_CHARS))
-    at = F.col("side.at")
-    return rows.where(whole).select(
-        "doc_id", "text_key", "entity", F.xxhash64(F.lower("m.value")).alias("term"), (at + F.col("m.start")).alias("start"), (at + F.col("m.end")).alias("end")
-    )
+def _terms(text: Column) -> Column:
+    """Keys of the text's terms, each once."""
+    words = F.filter(F.regexp_extract_all(text, F.lit(TERM_OR_EMAIL), F.lit(0)), lambda w: ~F.contains(w, F.lit("@")))
+    return F.array_distinct(F.transform(words, _term_key))
 
 
-def disclosures(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pairs (entity, term) with their ``disclosure``, where it reaches ``GENERALISE``."""
+def disclosures(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Terms with the highest ``disclosure`` of any identifier, where it reaches ``GENERALISE``."""
     # One document stands for all with the same text.
-    chosen = documents.where(F.col("text").isNotNull()).groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
-    documents = documents.join(stored(chosen.select("doc_id"), "distinct-texts"), "doc_id", "left_semi")
-    together = terms.groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both")).where(F.col("both") >= SUPPORT)
-    entities = terms.groupBy("entity").agg(F.countDistinct("text_key").alias("n_entity"))
-    # Every text counts its own terms before the shuffle.
-    words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))
-    frequency = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    n = documents.agg(F.count("*").alias("n"))
-    rows = together.join(frequency, "term").join(entities, "entity").join(F.broadcast(n))
+    chosen = identifiers.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(chosen.select("doc_id"), "distinct-texts")
+    # Whole texts meet only the list of further copies, which is short enough to send to them more often than that of all texts.
+    copies = stored(identifiers.select("doc_id").join(chosen, "doc_id", "left_anti"), "copies")
+    entity = lambda kind: F.transform(kind, lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"])))
+    held = identifiers.select("doc_id", F.explode(F.array_distinct(F.concat(*[entity(k) for k in KINDS]))).alias("entity"))
+    held = held.join(chosen, "doc_id", "left_semi")
+    # An identifier in fewer texts has no pair with enough of them.
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
+    recurring = stored(held.join(entities, "entity").groupBy("doc_id").agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities")), "recurring-identifiers")
+    pairs = documents.join(recurring, "doc_id").select(F.explode("entities").alias("e"), _terms(F.col("text")).alias("terms"))
+    pairs = pairs.select("e.entity", "e.n_entity", F.explode("terms").alias("term"))
+    together = pairs.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT)
+    # Every task counts its own terms before the shuffle.
+    texts = documents.join(copies, "doc_id", "left_anti")
+    frequency = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    rows = together.join(frequency, "term").join(F.broadcast(chosen.agg(F.count("*").alias("n"))))
     information = F.log(F.col("n") / F.col("n_entity"))
     share = F.log(F.col("n") * F.col("both") / (F.col("n_term") * F.col("n_entity"))) / information
-    return rows.select("entity", "term", F.when(information > 0, share).otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    rows = rows.select("term", F.when(information > 0, share).otherwise(0.0).alias("disclosure"))
+    return rows.where(F.col("disclosure") >= GENERALISE).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def occurrences(documents: DataFrame, telling: DataFrame) -> DataFrame:
+    """Per document that holds terms of ``telling``: doc_id and ``terms``, the spans of all their occurrences."""
+    kind = F.when(F.col("disclosure") >= REMOVE, "secret").otherwise("term")
+    own = documents.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(telling, "term")
+    own = own.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", kind.alias("kind")))).alias("_kinds"))
+    rows = documents.join(stored(own, "revealing-terms"), "doc_id")
+    found, between = F.regexp_extract_all("text", F.lit(TERM_OR_EMAIL), F.lit(0)), F.split("text", TERM_OR_EMAIL, -1)
+    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("spans"))
+
+    def add(done: Column, pair: Column) -> Column:
+        begin = done["at"] + F.length(pair["between"])
+        end = begin + F.length(pair["found"])
+        kind = F.when(~F.contains(pair["found"], F.lit("@")), F.col("_kinds")[_term_key(pair["found"])])
+        span = F.struct(begin.alias("start"), F.lit(len(KINDS)).alias("rank"), end.alias("end"), kind.alias("kind"))
+        # Most words reveal nothing and leave the array as it is.
+        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+
+    return rows.select("doc_id", F.aggregate(pairs, start, add, lambda done: done["spans"]).alias("terms"))
 
 
 def found_spans(documents: DataFrame) -> DataFrame:
@@ -139,16 +156,10 @@ def found_spans(documents: DataFrame) -> DataFrame:
     generalised) and ``secret`` (to be removed).
     """
     own = documents.select("doc_id", "text")
-    identifiers = with_identifiers(own)
-    some = F.greatest(*[F.size(k) for k in KINDS]) > 0
-    # Only documents with identifiers keep their text here.
-    identifiers = stored(identifiers.select("doc_id", *KINDS, F.when(some, F.xxhash64("text")).alias("text_key"), F.when(some, F.col("text")).alias("text")), "identifiers")
-    terms = stored(nearby_terms(identifiers), "nearby-terms")
-    telling = terms.join(disclosures(own, terms), ["entity", "term"])
-    strongest = telling.groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    kind = F.when(F.col("disclosure") >= REMOVE, "secret").otherwise("term")
-    spans = strongest.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", kind.alias("kind"))).alias("terms"))
-    return identifiers.drop("text", "text_key").join(spans, "doc_id", "left")
+    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key")
+    identifiers = stored(with_identifiers(own).select("doc_id", *KINDS, text_key), "identifiers")
+    telling = stored(disclosures(own, identifiers), "disclosures")
+    return identifiers.drop("text_key").join(occurrences(own, telling), "doc_id", "left")
 
 
 def sanitised(documents: DataFrame) -> DataFrame:

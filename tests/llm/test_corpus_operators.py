@@ -117,6 +117,16 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert clean[250] == "nothing special about number 47 here"
 
 
+def test_revealing_words_go_wherever_they_occur(spark):
+    filler = "plain words that stand in every text of this corpus " * 3
+    telling = [f"Zanzibari wrote part {i}. {filler}Write to z.key@mail.example.com. {filler}Yours, ZANZIBARI" for i in range(6)]
+    alone = "Yesterday Zanzibari sent an example by mail"
+    rows = documents(spark, telling + [alone] + [f"{filler}{i}" for i in range(300)])
+    clean = {r.doc_id: r.text for r in sanitize.sanitised(rows).collect()}
+    assert not any("zanzibari" in t.lower() for t in clean.values())
+    assert clean[6] == alone.replace("Zanzibari", "") and clean[7] == f"{filler}0"
+
+
 def test_changed_numbers_and_names_still_match(spark):
     item = "A train leaves Boston and returns from Boston at 40 km per hour after 3 hours of waiting at the station"
     changed = item.replace("Boston", "Madrid").replace("40", "75")
