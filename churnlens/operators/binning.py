@@ -1,8 +1,8 @@
 """Fixed and equal-frequency bins, and churn rates per bin.
 
 Fixed bins are closed on the right, the first also on the left. Equal-frequency
-edges are exact order statistics with linear interpolation, found from the
-distributed value histogram (no single-task sort); a value equal to an edge
+edges are exact order statistics with linear interpolation, found by counting
+(no sort); a value equal to an edge
 takes the lower bin, and repeated edges merge bins.
 """
 
@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.ordering import SMALL_LIMIT, order_statistics
+from churnlens.operators.ordering import interpolated_quantiles
 
 RECENCY_EDGES = (0, 7, 14, 30, 60, 90, 120, 180)
 SEGMENT_LABELS = ("low", "mid", "high")
@@ -44,32 +44,14 @@ def recency_bins(snapshot: DataFrame, edges=RECENCY_EDGES) -> DataFrame:
     )
 
 
-def quantile_edges(df: DataFrame, column: str, q: int, *, small_limit: int = SMALL_LIMIT) -> list[float]:
-    """The q + 1 equal-frequency edges of ``column`` (empty when it has no values).
+def quantile_edges(df: DataFrame, columns: list[str], q: int) -> list[list[float]]:
+    """The q + 1 equal-frequency edges of each column (none when it has no values), in the same scans for all.
 
     Over ascending values x0..x(n-1), edge j has lo = floor((n-1) j / q),
     rem = (n-1) j - q lo and equals x[lo] + (rem / q)(x[lo+1] - x[lo]).
     """
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return []
-    need = set()
-    plan = []
-    for j in range(q + 1):
-        lo, rem = divmod((n - 1) * j, q)
-        plan.append((lo, rem))
-        need.add(lo)
-        if rem:
-            need.add(lo + 1)
-    stats = order_statistics(df, column, need, small_limit=small_limit, rows=n)
-    edges = []
-    for lo, rem in plan:
-        x_lo = float(stats[lo])
-        if rem:
-            edges.append(x_lo + float(Fraction(rem, q)) * (float(stats[lo + 1]) - x_lo))
-        else:
-            edges.append(x_lo)
-    return edges
+    found = interpolated_quantiles(df, {c: c for c in columns}, [Fraction(j, q) for j in range(q + 1)])
+    return [list(edges.values()) if n else [] for n, edges in found.values()]
 
 
 def edge_bin(value: F.Column, distinct_edges) -> tuple[F.Column, F.Column, F.Column]:
@@ -83,9 +65,9 @@ def edge_bin(value: F.Column, distinct_edges) -> tuple[F.Column, F.Column, F.Col
     return b, _at(arr, b), _at(arr, b + 1)
 
 
-def spend_deciles(snapshot: DataFrame, q: int = 10, column: str = "monetary_180d", *, small_limit: int = SMALL_LIMIT):
+def spend_deciles(snapshot: DataFrame, q: int = 10, column: str = "monetary_180d"):
     """Per customer: equal-frequency bin of spend. Returns (rows, distinct edges)."""
-    edges = sorted(set(quantile_edges(snapshot, column, q, small_limit=small_limit)))
+    edges = sorted(set(quantile_edges(snapshot, [column], q)[0]))
     b, lo, hi = edge_bin(F.col(column), edges)
     rows = snapshot.select(
         "CustomerID", column, b.cast("int").alias("bin"), lo.alias("lower"), hi.alias("upper")
@@ -93,14 +75,14 @@ def spend_deciles(snapshot: DataFrame, q: int = 10, column: str = "monetary_180d
     return rows, edges
 
 
-def value_segment_column(df: DataFrame, column: str = "monetary_180d", labels=SEGMENT_LABELS, *, small_limit: int = SMALL_LIMIT) -> F.Column:
+def value_segment_column(df: DataFrame, column: str = "monetary_180d", labels=SEGMENT_LABELS) -> F.Column:
     """Expression labelling rows by equal-frequency bins of ``column``.
 
     The edges are computed once (exact order statistics) and enter the
     expression as literals. Repeated edges are an error.
     """
     q = len(labels)
-    edges = quantile_edges(df, column, q, small_limit=small_limit)
+    edges = quantile_edges(df, [column], q)[0]
     if len(set(edges)) != len(edges):
         raise ValueError(f"repeated {q}-quantile edges of {column}: {edges}")
     if not edges:
@@ -110,9 +92,9 @@ def value_segment_column(df: DataFrame, column: str = "monetary_180d", labels=SE
     return _at(names, b)
 
 
-def value_segments(snapshot: DataFrame, column: str = "monetary_180d", labels=SEGMENT_LABELS, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def value_segments(snapshot: DataFrame, column: str = "monetary_180d", labels=SEGMENT_LABELS) -> DataFrame:
     """Label each customer by spend tercile; repeated tercile edges are an error."""
-    seg = value_segment_column(snapshot, column, labels, small_limit=small_limit)
+    seg = value_segment_column(snapshot, column, labels)
     return snapshot.select("CustomerID", column, seg.alias("value_segment"))
 
 
@@ -161,9 +143,9 @@ def churn_by_frequency(snapshot: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def churn_by_monetary(snapshot: DataFrame, q: int = 10, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def churn_by_monetary(snapshot: DataFrame, q: int = 10) -> DataFrame:
     """Churn rate and customers per spend decile, empty deciles included."""
-    edges = sorted(set(quantile_edges(snapshot, "monetary_180d", q, small_limit=small_limit)))
+    edges = sorted(set(quantile_edges(snapshot, ["monetary_180d"], q)[0]))
     b, _, _ = edge_bin(F.col("monetary_180d"), edges)
     binned = snapshot.select(b.alias("bin"), "churn_60d")
     if len(edges) < 2:
@@ -173,7 +155,7 @@ def churn_by_monetary(snapshot: DataFrame, q: int = 10, *, small_limit: int = SM
     return churn_by_bins(binned, edges)
 
 
-def rfm_segment_matrix(snapshot: DataFrame, q: int = 5, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def rfm_segment_matrix(snapshot: DataFrame, q: int = 5) -> DataFrame:
     """Customers and churn rate per pair of a recency bin and an order-count bin.
 
     Both are equal-frequency bins over the whole snapshot, bin 0 holding the
@@ -181,7 +163,7 @@ def rfm_segment_matrix(snapshot: DataFrame, q: int = 5, *, small_limit: int = SM
     A column whose values are all equal has no bins, and then there are no rows.
     """
     columns = {"recency": "recency_days", "frequency": "frequency_180d"}
-    edges = {k: sorted(set(quantile_edges(snapshot, c, q, small_limit=small_limit))) for k, c in columns.items()}
+    edges = {k: sorted(set(e)) for k, e in zip(columns, quantile_edges(snapshot, list(columns.values()), q))}
     bins = {k: edge_bin(F.col(c), edges[k])[0].cast("int").alias(f"{k}_bin") for k, c in columns.items()}
     keys = ["recency_bin", "frequency_bin"]
     counts = (

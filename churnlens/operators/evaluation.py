@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.ordering import SMALL_LIMIT, top_rows, value_ranks
+from churnlens.operators.ordering import top_rows, value_ranks
 
 STANDARD_KS = (100, 200, 500, 1000)
 
@@ -93,23 +93,22 @@ def precision_at_k(df: DataFrame, k: int = 100, score: str = "risk_score", label
     )
 
 
-def roc_auc(df: DataFrame, score: str, label: str = "churn_60d", *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str = "churn_60d") -> DataFrame:
     """One row: ROC AUC with ties counting one half, positives and negatives.
 
     Per distinct score: positives and negatives at it, and negatives strictly
-    below it (a distributed prefix sum). AUC = sum over scores of
+    below it (see :mod:`churnlens.operators.ordering`). AUC = sum over scores of
     ``pos * (neg_below + neg / 2)`` / (P N); null when a class is empty.
     """
     scored = df.where(F.col(score).isNotNull())
-    ranked, _ = value_ranks(
+    ranked = value_ranks(
         scored,
-        score,
+        [score],
         extra={
             "pos": F.count(F.when(F.col(label) == 1, 1)),
             "neg": F.count(F.when(F.col(label) == 0, 1)),
         },
-        small_limit=small_limit,
-    )
+    )[score]
     pairs = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg").cast("double") / 2)
     return ranked.agg(
         F.sum(pairs).alias("_wins"),
@@ -134,7 +133,7 @@ def calibration_table(scored: DataFrame, score: str = "probability", label: str
     """
     from churnlens.operators.binning import edge_bin, quantile_edges
 
-    edges = sorted(set(quantile_edges(scored, score, q)))
+    edges = sorted(set(quantile_edges(scored, [score], q)[0]))
     b, lo, hi = edge_bin(F.col(score), edges)
     binned = scored.where(F.col(score).isNotNull()).select(
         b.alias("bin"), lo.alias("lower"), hi.alias("upper"), F.col(score).alias("_s"), F.col(label).alias("_y")

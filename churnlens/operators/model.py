@@ -3,7 +3,8 @@
 * Features: recency, order count, log(1 + spend), log(1 + order value).
 * Split: exact, stratified and repeatable. Each class is ordered by a seeded
   64-bit hash of the customer (ties by the customer) and the first rows up to
-  the class's validation quota are held out. The quotas are exact, and the
+  the class's validation quota are held out. Counting finds the last of them, so
+  nothing is sorted: the others compare with it. The quotas are exact, and the
   choice depends only on the seed and the customers, not on partitioning.
 * Scaling: mean and population standard deviation of training rows only.
 * Fit: ``0.5 * |w|^2 + C * sum(logloss)`` with an unpenalised intercept, solved
@@ -21,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.ordering import SMALL_LIMIT, prefix_sums
+from churnlens.operators.ordering import order_statistics
 
 FEATURES = ["recency_days", "frequency_180d", "monetary_180d_log", "aov_180d_log"]
 Z_NAMES = {
@@ -59,34 +60,27 @@ def validation_quotas(n: int, positives: int, test_size: float = TEST_SIZE) -> t
     return n_val, pos_val
 
 
-def stratified_split(
-    features: DataFrame,
-    label: str = "churn_60d",
-    test_size: float = TEST_SIZE,
-    seed: int = SEED,
-    *,
-    small_limit: int = SMALL_LIMIT,
-) -> DataFrame:
+def stratified_split(features: DataFrame, label: str = "churn_60d", test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Add ``split`` ('train' or 'validation') keeping the class ratio."""
-    stats = features.agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(label) == 1, 1)).alias("p")
-    ).first()
-    n, p = stats["n"], stats["p"]
-    n_val, p_val = validation_quotas(n, p, test_size)
-    keyed = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col("CustomerID")))
-    ordered = prefix_sums(
-        keyed,
-        [F.col("_h").asc(), F.col("CustomerID").asc()],
-        {},
-        partition_by=[F.col(label)],
-        position="_pos",
-        small_limit=small_limit,
-        n=n,
-    )
-    quota = F.when(F.col(label) == 1, F.lit(p_val)).otherwise(F.lit(n_val - p_val))
-    return ordered.withColumn(
-        "split", F.when(F.col("_pos") <= quota, F.lit("validation")).otherwise(F.lit("train"))
-    ).drop("_h", "_pos")
+    stats = features.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("p")).first()
+    n_val, p_val = validation_quotas(stats["n"], stats["p"], test_size)
+    quotas = {name: quota for name, quota in (("1", p_val), ("0", n_val - p_val)) if quota}
+    positive = F.when(F.col(label) == 1, "1").otherwise("0")
+    keyed = features.withColumns({"_h": F.xxhash64(F.lit(seed), F.col("CustomerID")), "_class": positive})
+    # Doubles hold the upper 53 bits of the hash exactly.
+    upper = F.shiftright("_h", 11).cast("double")
+    classes = {name: F.when(F.col("_class") == name, upper) for name in quotas}
+    last = order_statistics(keyed, classes, lambda name, _: [quotas[name] - 1])
+    bits = {name: values[quotas[name] - 1] for name, (_, values) in last.items()}
+    cut = F.coalesce(*[F.when(F.col("_class") == name, F.lit(value)) for name, value in bits.items()], F.lit(-math.inf))
+    # Hardly ever do several customers share these bits; then the rest of the hash decides.
+    tied = F.collect_list(F.when(upper == cut, F.struct("_h", "CustomerID"))).alias("tied")
+    held_out = F.lit(False)
+    for row in keyed.where(upper <= cut).groupBy("_class").agg(F.count_if(upper < cut).alias("below"), tied).collect():
+        h, customer = sorted(row.tied)[quotas[row._class] - row.below - 1]
+        first = (F.col("_h") < h) | ((F.col("_h") == h) & (F.col("CustomerID") <= customer))
+        held_out = held_out | ((F.col("_class") == row._class) & first)
+    return keyed.withColumn("split", F.when(held_out, "validation").otherwise("train")).drop("_h", "_class")
 
 
 def scaling(train: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:

@@ -1,272 +1,120 @@
-"""Exact global order without a single-task window.
-
-A whole-table rank, running total or order statistic needs every row's place in
-one global order. ``Window.orderBy`` without ``partitionBy`` computes that in a
-single task, which does not survive large inputs. This module gives one
-primitive, :func:`prefix_sums`, and builds ranks, tie-averaged percentiles and
-order statistics on it.
-
-``prefix_sums`` counts its input first. Up to ``small_limit`` rows (a proven
-bound) it uses one window. Above it, it range-partitions and sorts the rows
-(Spark samples the sort key, so hot values and ties are split by the tie-break
-columns), computes running sums inside each sorted partition with Arrow,
-checkpoints that result to the shared folder so partition numbers stay fixed if
-tasks rerun, totals each partition (one small row per partition) and adds the
-totals of earlier partitions back with a broadcast join.
+"""Exact ranks, running totals and order statistics without a sort of all rows in one task.
+
+A whole-table rank or running total needs every row's place in one global order.
+Here the order is cut into value ranges. One aggregation finds bounds that split
+the rows about evenly, a second one counts (and sums) the rows of each range, and
+both are small: they enter the plan as literals and as a table of one row per
+range. A row's place is then what lies before its range plus its place inside,
+from a window partitioned by range. The bounds only balance the work; results do
+not depend on them or on partitions.
+
+Order statistics need no window at all: counts per piece of a value range are
+enough to find the piece that holds a wanted position, which is then cut again.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Callable, Iterable
+from decimal import Decimal
 from fractions import Fraction
 
-import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens.sources.storage import ensure_checkpoint_dir
 
-# Largest row count an ordered step handles in one task.
-SMALL_LIMIT = 1_000_000
-# Largest table that is broadcast to every executor by these helpers.
-BROADCAST_LIMIT = 1_000_000
+#: Ranges that an order is cut into, and the accuracy of their bounds' quantiles.
+RANGES = 200
+ACCURACY = 10_000
+#: Order statistics: pieces that a range is cut into, and values that are listed one by one instead.
+PIECES = 1024
+LISTED = 8192
 
-_PID = "_olpid"
-_LPOS = "_ollpos"
+MONEY = "decimal(38,18)"
 
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _local_prefix(sum_names, out_names):
-    """mapInArrow body: exclusive running sums inside one sorted partition."""
+def _bounds(df: DataFrame, columns: list[str], ranges: int) -> dict[str, list[float]]:
+    """About ``ranges`` quantiles of each column, in one aggregation; frequent values repeat."""
+    shares = [i / ranges for i in range(1, ranges)]
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, ACCURACY).alias(f"b{i}") for i, c in enumerate(columns)]).first()
+    return {c: row[f"b{i}"] or [] for i, c in enumerate(columns)}
 
-    def run(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        from pyspark import TaskContext
 
-        pid = TaskContext.get().partitionId()
-        carry = [0] * len(sum_names)
-        pos = 0
-        for rb in batches:
-            m = rb.num_rows
-            if m == 0:
-                continue
-            cols = list(rb.columns)
-            names = list(rb.schema.names)
-            cols.append(pa.array(np.full(m, pid, dtype=np.int32)))
-            names.append(_PID)
-            cols.append(pa.array(np.arange(pos, pos + m, dtype=np.int64)))
-            names.append(_LPOS)
-            pos += m
-            for i, (src, dst) in enumerate(zip(sum_names, out_names)):
-                vals = pc.fill_null(rb.column(src), 0).to_numpy(zero_copy_only=False)
-                excl = np.empty_like(vals)
-                excl[0] = 0
-                np.cumsum(vals[:-1], out=excl[1:])
-                excl = excl + carry[i]
-                carry[i] = excl[-1] + vals[-1]
-                cols.append(pa.array(excl))
-                names.append(dst)
-            yield pa.RecordBatch.from_arrays(cols, names=names)
-
-    return run
-
-
-def prefix_sums(
-    df: DataFrame,
-    order_by,
-    sums: dict | None = None,
-    *,
-    partition_by=(),
-    position: str | None = None,
-    small_limit: int = SMALL_LIMIT,
-    n: int | None = None,
-) -> DataFrame:
-    """Add exclusive prefix sums and, optionally, a 1-based position.
-
-    ``order_by`` must order rows totally within each ``partition_by`` group
-    (add a key as the last tie-break). For every row and every
-    ``name -> expr`` in ``sums``, column ``name`` holds the sum of ``expr``
-    over the rows strictly before it in its group (0 for the first row).
-    ``position`` names a column holding the row's 1-based place in its group.
-    Sum expressions must be integral or floating point; null counts as 0.
-    """
-    sums = dict(sums or {})
-    order_by = [_as_col(c) for c in order_by]
-    groups = [_as_col(c) for c in partition_by]
-    if n is None:
-        n = df.count()
-    if n <= small_limit:
-        w = Window.partitionBy(*groups).orderBy(*order_by)
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        out = df.withColumns(
-            {name: F.coalesce(F.sum(expr).over(before), F.lit(0).cast(_sum_type(df, expr))) for name, expr in sums.items()}
-        )
-        if position:
-            out = out.withColumn(position, F.row_number().over(w).cast("bigint"))
-        return out
-    return _distributed_prefix_sums(df, order_by, sums, groups, position)
-
-
-def _sum_type(df: DataFrame, expr: Column) -> str:
-    dtype = df.select(expr.alias("_t")).schema["_t"].dataType
-    if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return "double"
-    return "bigint"
-
-
-def _distributed_prefix_sums(df, order_by, sums, groups, position):
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    src_cols = list(df.columns)
-    sum_src = {name: f"_olsrc_{i}" for i, name in enumerate(sums)}
-    sum_out = {name: f"_olexc_{i}" for i, name in enumerate(sums)}
-    typed = {}
-    for name, expr in sums.items():
-        typed[name] = _sum_type(df, expr)
-    staged = df.withColumns({sum_src[nm]: expr.cast(typed[nm]) for nm, expr in sums.items()})
-    group_names = []
-    if groups:
-        staged = staged.withColumns({f"_olgrp_{i}": g for i, g in enumerate(groups)})
-        group_names = [f"_olgrp_{i}" for i in range(len(groups))]
-    ordered = staged.orderBy(*[F.col(g).asc_nulls_first() for g in group_names], *order_by)
-
-    out_fields = list(staged.schema.fields) + [
-        T.StructField(_PID, T.IntegerType(), False),
-        T.StructField(_LPOS, T.LongType(), False),
-    ]
-    for nm in sums:
-        out_fields.append(
-            T.StructField(sum_out[nm], T.DoubleType() if typed[nm] == "double" else T.LongType(), True)
-        )
-    local = ordered.mapInArrow(
-        _local_prefix([sum_src[nm] for nm in sums], [sum_out[nm] for nm in sums]),
-        T.StructType(out_fields),
-    ).checkpoint(eager=True)
-
-    # One row per sorted partition: its row count and sums, ordered by partition.
-    tot_aggs = [F.count(F.lit(1)).alias("_olcnt")] + [
-        F.sum(sum_src[nm]).alias(f"_oltot_{i}") for i, nm in enumerate(sums)
-    ]
-    totals = local.groupBy(_PID).agg(*tot_aggs).orderBy(_PID).collect()
-    offsets = []
-    run_cnt = 0
-    run_sums = [0.0 if typed[nm] == "double" else 0 for nm in sums]
-    for row in totals:
-        offsets.append((row[_PID], run_cnt, *run_sums))
-        run_cnt += row["_olcnt"]
-        for i, nm in enumerate(sums):
-            v = row[f"_oltot_{i}"] or 0
-            run_sums[i] = run_sums[i] + (float(v) if typed[nm] == "double" else int(v))
-    off_schema = T.StructType(
-        [T.StructField(_PID, T.IntegerType()), T.StructField("_oloffcnt", T.LongType())]
-        + [
-            T.StructField(f"_oloff_{i}", T.DoubleType() if typed[nm] == "double" else T.LongType())
-            for i, nm in enumerate(sums)
-        ]
-    )
-    off_df = spark.createDataFrame(offsets, off_schema)
-    # One row per partition of the sort: bounded by the shuffle partition count.
-    joined = local.join(F.broadcast(off_df), _PID)
-    gpos = F.col("_oloffcnt") + F.col(_LPOS)  # 0-based global position
-    joined = joined.withColumn("_olgpos", gpos)
-    for i, nm in enumerate(sums):
-        joined = joined.withColumn(f"_olg_{i}", F.col(sum_out[nm]) + F.col(f"_oloff_{i}"))
-    if group_names:
-        starts = joined.groupBy(*[F.col(g).alias(f"_ols{g}") for g in group_names]).agg(
-            F.min("_olgpos").alias("_olstart"),
-            *[F.min_by(f"_olg_{i}", "_olgpos").alias(f"_olgs_{i}") for i in range(len(sums))],
-        )
-        # One row per group; small unless there are very many groups.
-        joined = joined.join(starts, [F.col(g).eqNullSafe(F.col(f"_ols{g}")) for g in group_names])
-        result = {nm: F.col(f"_olg_{i}") - F.col(f"_olgs_{i}") for i, nm in enumerate(sums)}
-        pos_expr = F.col("_olgpos") - F.col("_olstart") + 1
-    else:
-        result = {nm: F.col(f"_olg_{i}") for i, nm in enumerate(sums)}
-        pos_expr = F.col("_olgpos") + 1
-    select = [F.col(c) for c in src_cols if c not in sums and c != position]
-    select += [result[nm].cast(typed[nm]).alias(nm) for nm in sums]
-    if position:
-        select.append(pos_expr.cast("bigint").alias(position))
-    return joined.select(*select)
-
-
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    *,
-    partition_by=(),
-    extra=None,
-    small_limit: int = SMALL_LIMIT,
-    rows: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Histogram of non-null ``value`` with rows below each distinct value.
-
-    Returns ``(ranks, size bound)``; ``ranks`` has the group columns,
-    ``value``, ``cnt`` (rows equal to it), ``below`` (rows strictly below it
-    in its group), ``total`` (non-null rows of its group) and the ``extra``
-    sums (name -> expr) per value with their exclusive prefix
-    ``<name>_below``. ``rows``, when given, is a known bound on the input rows;
-    if it is small the histogram is not counted separately.
+def _placed(df: DataFrame, column: str, splits: Iterable[float], out: str) -> DataFrame:
+    """Add the number of the range between ``splits`` that holds the column's value."""
+    inner = sorted({s for s in splits if math.isfinite(s)}) or [0.0]
+    value, place = f"{out}_value", f"{out}_place"
+    ranged = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=value, outputCol=place, handleInvalid="keep")
+    return ranged.transform(df.withColumn(value, F.col(column).cast("double"))).withColumn(out, F.col(place).cast("int")).drop(value, place)
+
+
+def value_ranks(df: DataFrame, columns: Iterable[str], *, partition_by=(), extra=None, ranges: int = RANGES) -> dict[str, DataFrame]:
+    """For each column, its distinct non-null values with the rows below them.
+
+    Each table has the group columns, the value under its column's name, ``cnt``
+    (rows equal to it), ``below`` (rows strictly below it in its group), ``total``
+    (non-null rows of its group) and the ``extra`` sums (name -> expr) per value
+    with those of all lower values, ``<name>_below``. Groups are expected to be
+    few, as the dates of a backfill are: each has a row per range.
     """
-    extra = dict(extra or {})
-    groups = list(partition_by)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("cnt"), *[expr.alias(nm) for nm, expr in extra.items()])
-    )
-    distinct = rows if rows is not None and rows <= small_limit else hist.count()
-    sums = {"below": F.col("cnt")}
-    sums.update({f"{nm}_below": F.col(nm) for nm in extra})
-    ranked = prefix_sums(
-        hist, [F.col(value).asc()], sums, partition_by=groups, small_limit=small_limit, n=distinct
-    )
-    if distinct <= small_limit:
-        ranked = ranked.withColumn("total", F.sum("cnt").over(Window.partitionBy(*groups)))
-    elif groups:
-        totals = hist.groupBy(*groups).agg(F.sum("cnt").alias("total"))
-        ranked = ranked.join(totals, groups)
-    else:
-        ranked = ranked.withColumn("total", F.lit(hist.agg(F.sum("cnt")).first()[0]).cast("bigint"))
-    return ranked, distinct
-
-
-def tie_averaged_ranks(
-    df: DataFrame,
-    column: str,
-    *,
-    partition_by=(),
-    prefix: str | None = None,
-    small_limit: int = SMALL_LIMIT,
-    rows: int | None = None,
-) -> DataFrame:
-    """Add ``<prefix>_a`` = 2*below + ties + 1 and ``<prefix>_n`` per row.
+    columns, groups, extra = list(columns), list(partition_by), {"cnt": F.count(F.lit(1)), **(extra or {})}
+    bounds, ranged = _bounds(df, columns, ranges), df
+    for i, c in enumerate(columns):
+        ranged = _placed(ranged, c, bounds[c], f"_range{i}")
+    entries = F.array(*[F.struct(F.lit(i).alias("_column"), F.when(F.col(c).isNotNull(), F.col(f"_range{i}")).alias("_range")) for i, c in enumerate(columns)])
+    counted = ranged.select("*", F.inline(entries)).where(F.col("_range").isNotNull()).groupBy(*groups, "_column", "_range")
+    found = sorted(counted.agg(*[expr.alias(name) for name, expr in extra.items()]).collect(), key=lambda r: (r._column, r._range))
+    offsets: dict[int, list[tuple]] = {i: [] for i in range(len(columns))}
+    before: dict[tuple, list[int]] = {}
+    for row in found:
+        key = (row._column, *(row[g] for g in groups))
+        sums = before.setdefault(key, [0] * len(extra))
+        offsets[row._column].append((*key[1:], row._range, *sums))
+        before[key] = [a + row[name] for a, name in zip(sums, extra)]
+    kinds = [f"_group{i} {df.schema[g].dataType.simpleString()}" for i, g in enumerate(groups)]
+    schema = ", ".join([*kinds, "_of int", *(f"_before_{name} bigint" for name in extra), "total bigint"])
+    out = {}
+    for i, c in enumerate(columns):
+        rows = [(*o, before[(i, *o[: len(groups)])][0]) for o in offsets[i]]
+        hist = df.where(F.col(c).isNotNull()).groupBy(*groups, c).agg(*[expr.alias(name) for name, expr in extra.items()])
+        hist = _placed(hist, c, bounds[c], "_range")
+        same = [F.col("_range") == F.col("_of"), *(F.col(g).eqNullSafe(F.col(f"_group{k}")) for k, g in enumerate(groups))]
+        # One row per group and range, counted above.
+        hist = hist.join(F.broadcast(df.sparkSession.createDataFrame(rows, schema)), same)
+        lower = Window.partitionBy(*groups, "_range").orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
+        names = {name: "below" if name == "cnt" else f"{name}_below" for name in extra}
+        sums = [(F.col(f"_before_{name}") + F.coalesce(F.sum(name).over(lower), F.lit(0))).alias(to) for name, to in names.items()]
+        out[c] = hist.select(*groups, c, *extra, "total", *sums)
+    return out
+
+
+def tie_averaged_ranks(df: DataFrame, columns: dict[str, str], *, partition_by=(), ranges: int = RANGES) -> DataFrame:
+    """Add ``<name>_a`` = 2*below + ties + 1 and ``<name>_n`` per row, for each name -> column.
 
     The tie-averaged ascending percentile rank of a value is ``a / (2 n)``: the
     average of the 1-based positions its ties occupy, divided by the number of
     non-null values in its group. Both stay integers, so scores built from them
-    can be formed exactly. Null values get null. ``rows`` is an optional known
-    bound on the rows of ``df``.
+    can be formed exactly. Null values get null.
     """
-    prefix = prefix or column
-    groups = list(partition_by)
-    ranked, distinct = value_ranks(df, column, partition_by=groups, small_limit=small_limit, rows=rows)
-    ranked = ranked.select(
-        *[F.col(g).alias(f"_rkg_{i}") for i, g in enumerate(groups)],
-        F.col(column).alias(f"_rk_{prefix}"),
-        (2 * F.col("below") + F.col("cnt") + 1).alias(f"{prefix}_a"),
-        F.col("total").cast("bigint").alias(f"{prefix}_n"),
-    )
-    cond = [F.col(column) == F.col(f"_rk_{prefix}")] + [
-        F.col(g).eqNullSafe(F.col(f"_rkg_{i}")) for i, g in enumerate(groups)
-    ]
-    # The lookup has one row per distinct value: broadcast when that is bounded.
-    side = F.broadcast(ranked) if distinct <= BROADCAST_LIMIT else ranked
-    return df.join(side, cond, "left").drop(f"_rk_{prefix}", *[f"_rkg_{i}" for i in range(len(groups))])
+    groups, out = list(partition_by), df
+    ranks = value_ranks(df, dict.fromkeys(columns.values()), partition_by=groups, ranges=ranges)
+    for name, column in columns.items():
+        ranked = ranks[column].select(
+            *[F.col(g).alias(f"_rkg_{i}") for i, g in enumerate(groups)],
+            F.col(column).alias("_rk"),
+            (2 * F.col("below") + F.col("cnt") + 1).alias(f"{name}_a"),
+            F.col("total").alias(f"{name}_n"),
+        )
+        same = [F.col(column) == F.col("_rk"), *(F.col(g).eqNullSafe(F.col(f"_rkg_{i}")) for i, g in enumerate(groups))]
+        out = out.join(ranked, same, "left").drop("_rk", *[f"_rkg_{i}" for i in range(len(groups))])
+    return out
 
 
 def pct_rank_column(prefix: str) -> Column:
@@ -274,63 +122,102 @@ def pct_rank_column(prefix: str) -> Column:
     return F.col(f"{prefix}_a").cast("double") / (2 * F.col(f"{prefix}_n")).cast("double")
 
 
-def order_statistics(
-    df: DataFrame, column: str, positions, *, small_limit: int = SMALL_LIMIT, rows: int | None = None
-) -> dict:
-    """Values at 0-based ``positions`` of the ascending non-null values of ``column``.
+def running_total(df: DataFrame, value: Column, key: str, amount: str, *, ranges: int = RANGES) -> DataFrame:
+    """Add ``position`` (from 1) and ``total``, the exact sum of ``amount`` up to each row, in ascending order of (value, key).
 
-    ``rows`` is an optional known bound on the rows of ``df``.
+    ``key`` is a number that tells rows of equal value apart; null values come
+    last, null amounts count as 0. A value that many rows share is cut into
+    ranges of the key.
     """
-    positions = sorted(set(int(p) for p in positions))
-    if not positions:
-        return {}
-    ranked, _ = value_ranks(df, column, small_limit=small_limit, rows=rows)
-    hit = None
-    for p in positions:
-        cond = (F.col("below") <= p) & (F.lit(p) < F.col("below") + F.col("cnt"))
-        hit = cond if hit is None else hit | cond
-    rows = ranked.where(hit).select(column, "below", "cnt").collect()
-    out = {}
-    for r in rows:
-        for p in positions:
-            if r["below"] <= p < r["below"] + r["cnt"]:
-                out[p] = r[column]
-    return out
-
-
-def interpolated_quantiles(
-    df: DataFrame, column: str, fractions, *, small_limit: int = SMALL_LIMIT, count: int | None = None
-):
-    """Linear-interpolation quantiles: count and ``{fraction: value}``.
+    ensure_checkpoint_dir(df.sparkSession)
+    # Three passes follow; whatever made these rows runs once.
+    df = df.checkpoint()
+    rows = df.withColumns({"_value": F.coalesce(value.cast("double"), F.lit(math.inf)), "_amount": F.coalesce(F.col(amount).cast(MONEY), F.lit(0).cast(MONEY))})
+    bounds = _bounds(rows, ["_value", key], ranges)
+    shared = sorted({a for a, b in zip(bounds["_value"], bounds["_value"][1:]) if a == b and math.isfinite(a)})
+    # A shared value gets a range of its own, up to the next larger number.
+    unscored = math.inf in bounds["_value"]
+    splits = sorted({*bounds["_value"], *(math.nextafter(a, math.inf) for a in shared), *[sys.float_info.max] * unscored} - {math.inf}) or [0.0]
+    rows = _placed(_placed(rows, "_value", splits, "_range"), key, bounds[key], "_part")
+    alone = [splits.index(a) + 1 for a in shared] + [len(splits)] * unscored
+    rows = rows.withColumn("_part", F.when(F.col("_range").isin(alone), F.col("_part")).otherwise(0)) if alone else rows.withColumn("_part", F.lit(0))
+    before, total, offsets = 0, Decimal(0), []
+    for r in sorted(rows.groupBy("_range", "_part").agg(F.count(F.lit(1)).alias("n"), F.sum("_amount").alias("s")).collect()):
+        offsets.append((r._range, r._part, before, total))
+        before, total = before + r.n, total + r.s
+    table = df.sparkSession.createDataFrame(offsets, f"_range int, _part int, _rows bigint, _sum {MONEY}")
+    order = Window.partitionBy("_range", "_part").orderBy("_value", key)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per range.
+    joined = rows.join(F.broadcast(table), ["_range", "_part"])
+    position = (F.col("_rows") + F.row_number().over(order)).cast("bigint").alias("position")
+    return joined.select(*df.columns, position, (F.col("_sum") + F.sum("_amount").over(upto)).cast("double").alias("total"))
+
+
+def order_statistics(df: DataFrame, columns: dict[str, str | Column], wanted: Callable[[str, int], Iterable[int]]) -> dict[str, tuple[int, dict[int, float]]]:
+    """Exact values at 0-based positions of the ascending values of each column, as doubles.
+
+    ``wanted`` gives the positions for a name and its count of values; null and NaN are none.
+    Returns (count, {position: value}) per name. Each round is one scan for all
+    columns: it counts the values in the pieces of every range that still holds
+    a wanted position.
+    """
+    names = list(columns)
+    rows = df.select(*[F.nanvl(_as_col(c).cast("double"), F.lit(None).cast("double")).alias(f"v{i}") for i, c in enumerate(columns.values())])
+    first = rows.agg(*[f(f"v{i}").alias(f"{f.__name__}{i}") for i in range(len(names)) for f in (F.count, F.min, F.max)]).first()
+    counts = [first[f"count{i}"] for i in range(len(names))]
+    found: dict[str, dict[int, float]] = {name: {} for name in names}
+    # Ranges as (column, least and largest value, values below, values in it, wanted positions, whether to list values).
+    spans = [(i, first[f"min{i}"], first[f"max{i}"], 0, n, set(wanted(names[i], n)), n <= LISTED) for i, n in enumerate(counts) if n]
+    while spans:
+        by_column: dict[int, Column] = {}
+        for k, (i, low, high, _, _, _, listed) in enumerate(spans):
+            v, width = F.col(f"v{i}"), high / PIECES - low / PIECES
+            piece = v if listed or not width else F.floor(v / width - low / width).cast("double")
+            entry = F.struct(F.lit(k).alias("span"), piece.alias("piece"), v.alias("v"))
+            hit = (v >= low) & (v <= high)
+            by_column[i] = by_column[i].when(hit, entry) if i in by_column else F.when(hit, entry)
+        pieces = rows.select(F.inline(F.array_compact(F.array(*by_column.values())))).groupBy("span", "piece")
+        found_pieces: dict[int, list] = {k: [] for k in range(len(spans))}
+        for r in pieces.agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).collect():
+            found_pieces[r.span].append((r.low, r.high, r.n))
+        narrower = []
+        for k, (i, low, high, below, _, positions, _) in enumerate(spans):
+            for least, most, n in sorted(found_pieces[k]):
+                inside = {p for p in positions if below <= p < below + n}
+                if inside and least == most:
+                    found[names[i]].update(dict.fromkeys(inside, least))
+                elif inside:
+                    # Values too close to be told apart by pieces are few: they are listed.
+                    narrower.append((i, least, most, below, n, inside, n <= LISTED or (least, most) == (low, high)))
+                below += n
+        spans = narrower
+    return {name: (n, found[name]) for name, n in zip(names, counts)}
+
+
+def interpolated_quantiles(df: DataFrame, columns: dict[str, str | Column], fractions) -> dict[str, tuple[int, dict]]:
+    """Linear-interpolation quantiles: count and ``{fraction: value}`` per column.
 
     For ``count`` values x0..x(count-1) in ascending order, quantile p uses
     h = (count - 1) p and returns x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]).
     ``fractions`` may be floats or ``Fraction``s; positions are computed exactly.
-    ``count``, when known, is the number of non-null values.
     """
-    n = df.where(F.col(column).isNotNull()).count() if count is None else count
-    if n == 0:
-        return 0, {f: None for f in fractions}
-    plan = {}
-    need = set()
-    for f in fractions:
-        h = (n - 1) * Fraction(str(f)) if not isinstance(f, Fraction) else (n - 1) * f
-        lo = h.numerator // h.denominator
-        rem = h - lo
-        plan[f] = (lo, rem)
-        need.add(lo)
-        if rem:
-            need.add(lo + 1)
-    stats = order_statistics(df, column, need, small_limit=small_limit, rows=n)
+    exact = {f: f if isinstance(f, Fraction) else Fraction(str(f)) for f in fractions}
+
+    def wanted(_: str, n: int) -> set[int]:
+        return {p for f in exact.values() for p in (math.floor((n - 1) * f), math.ceil((n - 1) * f))}
+
     out = {}
-    for f, (lo, rem) in plan.items():
-        x_lo = float(stats[lo])
-        if rem:
-            x_hi = float(stats[lo + 1])
-            out[f] = x_lo + float(rem) * (x_hi - x_lo)
-        else:
-            out[f] = x_lo
-    return n, out
+    for name, (n, values) in order_statistics(df, columns, wanted).items():
+        out[name] = n, {}
+        for f, share in exact.items():
+            if not n:
+                out[name][1][f] = None
+                continue
+            at = (n - 1) * share
+            low, rest = values[math.floor(at)], at - math.floor(at)
+            out[name][1][f] = low + float(rest) * (values[math.ceil(at)] - low) if rest else low
+    return out
 
 
 def top_rows(df: DataFrame, order_by, k: int, position: str = "position") -> DataFrame:

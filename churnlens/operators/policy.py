@@ -9,17 +9,20 @@ capacities; negative EVs count.
 
 Curves need only the best ``max(K)`` customers, which Spark selects per
 partition and merges; the running totals then run over at most ``max(K)``
-rows. The full running total over every customer uses the distributed prefix
-sum of :mod:`churnlens.operators.ordering`.
+rows. The full running total over every customer is summed by score ranges, see
+:mod:`churnlens.operators.ordering`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import day_of
 from churnlens.operators.evaluation import risk_order
-from churnlens.operators.ordering import BROADCAST_LIMIT, SMALL_LIMIT, prefix_sums, top_rows
+from churnlens.operators.ordering import running_total, top_rows
 
 STANDARD_CAPACITIES = (50, 100, 200, 300, 500, 800, 1000, 1500, 2000)
 
@@ -58,9 +61,7 @@ def segmented_ev(scored: DataFrame, policies: DataFrame, value_col: str = "monet
     A segment with no policy row fails the job.
     """
     terms = _policy_rows(policies, "segmented")
-    # One row per segment: broadcast once its size is counted.
-    side = F.broadcast(terms) if terms.count() <= BROADCAST_LIMIT else terms
-    joined = scored.join(side, "value_segment", "left")
+    joined = scored.join(terms, "value_segment", "left")
     missing = F.raise_error(F.concat(F.lit("no segmented policy for segment "), F.coalesce(F.col("value_segment"), F.lit("NULL"))))
     cost = F.when(F.col("cost").isNotNull(), F.col("cost")).otherwise(missing.cast("double"))
     return joined.withColumns(
@@ -132,25 +133,51 @@ def capacity_ev_by_segment(scored: DataFrame, ks=STANDARD_CAPACITIES, labels=("l
     ).select("K", "value_segment", F.col("customers").cast("bigint"), F.col("cum_EV").cast("double"))
 
 
-def ev_running_total(scored: DataFrame, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
-    """Every customer in risk order with position and running total of EV."""
-    ordered = prefix_sums(
-        scored.select("CustomerID", "risk_score", "EV"),
-        risk_order(),
-        {"_before": F.col("EV")},
-        position="position",
-        small_limit=small_limit,
-    )
-    return ordered.select(
-        F.col("position").cast("bigint"),
-        "CustomerID",
-        "risk_score",
-        "EV",
-        (F.col("_before") + F.col("EV")).alias("cum_EV"),
-    )
+def ev_running_total(scored: DataFrame) -> DataFrame:
+    """Every customer in risk order with position and running total of EV.
+
+    EVs are summed exactly, so the totals depend neither on partitions nor on order of arrival.
+    """
+    ordered = running_total(scored.select("CustomerID", "risk_score", "EV"), -F.col("risk_score"), "CustomerID", "EV")
+    return ordered.select("position", "CustomerID", "risk_score", "EV", F.col("total").alias("cum_EV"))
 
 
 def target_list(scored: DataFrame, k: int, columns) -> DataFrame:
     """The ``k`` riskiest customers with position 1..k and the given columns."""
     head = top_rows(scored, risk_order(), k)
     return head.select(F.col("position").cast("int"), *columns)
+
+
+def measured_uplift(contacts: DataFrame, clean: DataFrame, policies: DataFrame, last_day: dt.date, days: int = 60) -> DataFrame:
+    """How far contact reduced churn, per policy and value segment, against the uplift that the policies assume.
+
+    A selected customer churned when no clean line falls on the ``days`` days after
+    the campaign day. Customers held out from contact show what happens without
+    it: measured uplift = 1 - (churn rate contacted / churn rate held out), null
+    when either rate is unknown or nobody held out churned. Campaigns whose span
+    ends after ``last_day``, the last clean day, are left out. A null segment is
+    a segment of its own.
+    """
+    judged = contacts.where(F.date_add("contacted_on", days) <= F.lit(last_day).cast("date")).dropDuplicates(["CustomerID", "contacted_on", "policy"])
+    # One row per customer and day, so customers with very many lines weigh no more than others.
+    bought = clean.select(F.col("CustomerID").alias("_customer"), day_of("InvoiceDate").alias("_day")).distinct()
+    back = (F.col("CustomerID") == F.col("_customer")) & (F.col("_day") > F.col("contacted_on")) & (F.col("_day") <= F.date_add("contacted_on", days))
+    keys = ["CustomerID", "contacted_on", "policy"]
+    returned = judged.select(*keys).join(bought, back).select(*keys).distinct().withColumn("_back", F.lit(True))
+    churned = F.col("_back").isNull().cast("double")
+    rates = (
+        judged.join(returned, keys, "left")
+        .groupBy("policy", "value_segment")
+        .agg(
+            F.count_if(~F.col("held_out")).alias("contacted"),
+            F.count_if("held_out").alias("held_out"),
+            F.avg(F.when(~F.col("held_out"), churned)).alias("contacted_churn_rate"),
+            F.avg(F.when(F.col("held_out"), churned)).alias("held_out_churn_rate"),
+        )
+        .withColumn("measured_uplift", 1 - F.try_divide("contacted_churn_rate", "held_out_churn_rate"))
+    )
+    assumed = policies.dropDuplicates(["policy", "value_segment"]).select(
+        F.col("policy").alias("_policy"), F.col("value_segment").alias("_segment"), F.col("uplift").cast("double").alias("assumed_uplift")
+    )
+    same = F.col("policy").eqNullSafe(F.col("_policy")) & F.col("value_segment").eqNullSafe(F.col("_segment"))
+    return rates.join(assumed, same, "left").drop("_policy", "_segment")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import id_form, is_missing
-from churnlens.operators.ordering import SMALL_LIMIT, interpolated_quantiles
+from churnlens.operators.ordering import interpolated_quantiles
 
 
 def _sql_type(dtype) -> str:
@@ -115,12 +115,12 @@ def value_type_census(df: DataFrame, columns=("InvoiceNo", "StockCode", "Custome
     )
 
 
-def describe(df: DataFrame, columns, fractions=(0.25, 0.5, 0.75), names=("q25", "q50", "q75"), *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def describe(df: DataFrame, columns, fractions=(0.25, 0.5, 0.75), names=("q25", "q50", "q75")) -> DataFrame:
     """Count, mean, sample std, min, interpolated quantiles and max per column.
 
     Missing values (null, and NaN in floating columns) are skipped. The moments
-    of all columns come from one aggregation; each column's quantiles are exact
-    order statistics from its value histogram.
+    of all columns come from one aggregation; the quantiles are exact, found by
+    counting ever narrower value ranges.
     """
     spark = df.sparkSession
     dtypes = dict(df.dtypes)
@@ -129,19 +129,16 @@ def describe(df: DataFrame, columns, fractions=(0.25, 0.5, 0.75), names=("q25",
     for i, c in enumerate(columns):
         v = values[c]
         aggs += [
-            F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     m = df.agg(*aggs).first()
+    quantiles = interpolated_quantiles(df, values, fractions)
     rows = []
     for i, c in enumerate(columns):
-        n = int(m[f"n{i}"])
-        qs = interpolated_quantiles(
-            df.select(values[c].alias("v")), "v", fractions, small_limit=small_limit, count=n
-        )[1]
+        n, qs = quantiles[c]
         std = m[f"std{i}"] if n >= 2 else None
         rows.append((c, n, m[f"mean{i}"], std, m[f"min{i}"], *[qs[f] for f in fractions], m[f"max{i}"]))
     schema = ", ".join(

@@ -7,9 +7,9 @@ a / 2n``) so the risk score, a weighted sum of three ranks, can be formed from
 integers and divided once: customers whose exact scores are equal always get
 the same double.
 
-The exact ranks come from :mod:`churnlens.operators.ordering` (histogram of
-distinct values plus a distributed prefix sum). For snapshots too large for
-that, :func:`approx_pct_ranks` uses Spark's quantile sketch instead.
+The exact ranks come from :mod:`churnlens.operators.ordering` (distinct values
+counted by value ranges). :func:`approx_pct_ranks` uses Spark's quantile sketch
+instead, where one pass matters more than exact ranks.
 """
 
 from __future__ import annotations
@@ -18,33 +18,25 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.ordering import SMALL_LIMIT, pct_rank_column, tie_averaged_ranks
+from churnlens.operators.ordering import pct_rank_column, tie_averaged_ranks
 
 RULE_WEIGHTS = (0.5, 0.25, 0.25)
 
 
-def pct_ranks(df: DataFrame, columns: dict, *, partition_by=(), small_limit: int = SMALL_LIMIT) -> DataFrame:
+def pct_ranks(df: DataFrame, columns: dict, *, partition_by=()) -> DataFrame:
     """Add tie-averaged percentile ranks: ``{output name: input column}``.
 
     Adds ``<out>`` (double) and keeps ``<out>_a`` / ``<out>_n`` for exact
     arithmetic; ranks are taken within ``partition_by`` groups.
     """
-    rows = df.count()
-    out = df
-    for name, column in columns.items():
-        out = tie_averaged_ranks(
-            out, column, partition_by=partition_by, prefix=name, small_limit=small_limit, rows=rows
-        )
-        out = out.withColumn(name, pct_rank_column(name))
-    return out
+    return tie_averaged_ranks(df, columns, partition_by=partition_by).withColumns({name: pct_rank_column(name) for name in columns})
 
 
-def rfm_percentile_ranks(snapshot: DataFrame, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+def rfm_percentile_ranks(snapshot: DataFrame) -> DataFrame:
     """Recency, frequency and spend percentile ranks per customer."""
     ranked = pct_ranks(
         snapshot,
         {"recency_pct": "recency_days", "frequency_pct": "frequency_180d", "monetary_pct": "monetary_180d"},
-        small_limit=small_limit,
     )
     return ranked.select("CustomerID", "recency_pct", "frequency_pct", "monetary_pct")
 
@@ -71,7 +63,6 @@ def rule_risk_score(
     monetary: str = "monetary_180d",
     weights=RULE_WEIGHTS,
     partition_by=(),
-    small_limit: int = SMALL_LIMIT,
 ) -> DataFrame:
     """Add ``recency_rank``, ``frequency_rank``, ``monetary_rank`` and ``risk_score``.
 
@@ -83,7 +74,6 @@ def rule_risk_score(
         snapshot,
         {"_r": recency, "_f": frequency, "_m": monetary},
         partition_by=partition_by,
-        small_limit=small_limit,
     )
     w_r, w_f, w_m = weights
     if tuple(weights) == RULE_WEIGHTS:

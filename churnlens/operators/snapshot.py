@@ -31,6 +31,8 @@ from churnlens.sources.tables import require_columns
 
 LOOKBACK_DAYS = 180
 HORIZON_DAYS = 60
+# Days before the newest line that are searched first for a clean one.
+SEARCH_DAYS = 7
 
 SNAPSHOT_KEYS = ["CustomerID", "InvoiceNo", "InvoiceDate", "line_amount"]
 
@@ -58,33 +60,38 @@ SNAPSHOT_DDL = (
 )
 
 
-def reference_window(clean: DataFrame, horizon_days: int = HORIZON_DAYS, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row: last clean day, reference date and the window bounds it implies.
+def last_clean_day(clean: DataFrame, lines: DataFrame | None = None) -> dt.date | None:
+    """The last calendar day with a clean line, None without any.
 
-    Fails when no clean line has a date.
+    The search starts at the newest day of ``lines``, the table that ``clean`` was
+    made from, of which it reads the date alone. From there it looks back over ever
+    longer spans, so usually only the newest lines are read and cleaned.
     """
     require_columns(clean, ["InvoiceDate"], "clean lines")
-    last = F.max(day_of("InvoiceDate"))
-    ref = F.date_sub(F.col("last_day"), horizon_days)
-    return (
-        clean.agg(last.alias("last_day"))
-        .select(
-            F.when(F.col("last_day").isNotNull(), F.col("last_day"))
-            .otherwise(F.raise_error(F.lit("no clean line has an invoice date")).cast("date"))
-            .alias("last_day")
-        )
-        .select(
-            "last_day",
-            ref.alias("reference_date"),
-            F.date_sub(ref, lookback_days).alias("lookback_start"),
-            F.date_add(ref, horizon_days).alias("label_end"),
-        )
-    )
+    newest = (clean if lines is None else lines).agg(F.max(day_of("InvoiceDate"))).first()[0]
+    days = SEARCH_DAYS
+    while newest is not None:
+        oldest = newest.toordinal() - days
+        recent = clean.where(F.col("InvoiceDate") >= _ts(dt.date.fromordinal(oldest))) if oldest > 1 else clean
+        found = recent.agg(F.max(day_of("InvoiceDate"))).first()[0]
+        if found is not None or oldest <= 1:
+            return found
+        days *= 8
+    return None
+
+
+def reference_window(last_day: dt.date, horizon_days: int = HORIZON_DAYS, lookback_days: int = LOOKBACK_DAYS) -> dict[str, dt.date]:
+    """The reference date whose label window ends on ``last_day``, and the window bounds it implies."""
+    ref = last_day - dt.timedelta(days=horizon_days)
+    return {"last_day": last_day, "reference_date": ref, "lookback_start": ref - dt.timedelta(days=lookback_days), "label_end": last_day}
 
 
-def pick_reference_date(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> dt.date:
-    """Last clean calendar day minus the horizon, so the label window is covered."""
-    return reference_window(clean, horizon_days).first()["reference_date"]
+def pick_reference_date(clean: DataFrame, horizon_days: int = HORIZON_DAYS, lines: DataFrame | None = None) -> dt.date:
+    """Last clean calendar day minus the horizon, so the label window is covered. Fails when no clean line has a date."""
+    last_day = last_clean_day(clean, lines)
+    if last_day is None:
+        raise ValueError("no clean line has an invoice date")
+    return reference_window(last_day, horizon_days)["reference_date"]
 
 
 def _ts(day: dt.date) -> F.Column:
@@ -167,16 +174,6 @@ def snapshots(
     )
 
 
-def lookback_window(clean: DataFrame, ref: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Lines whose calendar day lies in [ref - days, ref] (both ends count)."""
-    return clean.where(_window_filter(ref - dt.timedelta(days=days), ref))
-
-
-def label_window(clean: DataFrame, ref: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
-    """Lines whose calendar day lies in (ref, ref + days]."""
-    return clean.where(_window_filter(ref + dt.timedelta(days=1), ref + dt.timedelta(days=days)))
-
-
 def _bitmap_words(lookback_days: int) -> int:
     return (lookback_days + 1 + 63) // 64
 

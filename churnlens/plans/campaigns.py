@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import binning, policy
-from churnlens.plans.common import output_root
+from churnlens.operators.snapshot import last_clean_day
+from churnlens.plans.common import clean_lines, output_root, snapshot
 from churnlens.plans.scoring import scored_snapshot
 from churnlens.sources.storage import read_stored, write_partitioned
-from churnlens.sources.tables import read_policies
+from churnlens.sources.tables import read_contacts, read_invoice_lines, read_policies
 
 
 def valued_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored snapshot with spend tercile, uniform EV and segmented EV."""
     scored = scored_snapshot(spark, data_dir)
     policies = read_policies(spark, data_dir)
-    seg = binning.value_segment_column(scored, "monetary_180d")
+    seg = binning.value_segment_column(snapshot(spark, data_dir), "monetary_180d")
     with_seg = scored.withColumn("value_segment", seg)
     return policy.segmented_ev(policy.uniform_ev(with_seg, policies), policies)
 
@@ -96,3 +97,10 @@ def campaign_target_export_job(spark: SparkSession, data_dir: str, k: int = 1000
     return stored.select(
         "position", "CustomerID", "risk_score", "value_segment", "cost", "EV_segmented", "cum_EV", "reference_date"
     )
+
+
+def campaign_uplift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of contacted and held-out customers of past campaigns, and the uplift this measures."""
+    clean = clean_lines(spark, data_dir)
+    last_day = last_clean_day(clean, read_invoice_lines(spark, data_dir))
+    return policy.measured_uplift(read_contacts(spark, data_dir), clean, read_policies(spark, data_dir), last_day)

@@ -79,7 +79,7 @@ def snapshot(
             stored = read_run(spark, path, SNAPSHOT_DDL, done["run_id"])
             return stored.where(F.col("reference_date") == F.lit(done["reference_date"])).select(*snapshot_columns())
     clean = clean_lines(spark, data_dir)
-    ref, run_id = pick_reference_date(clean), uuid.uuid4().hex
+    ref, run_id = pick_reference_date(clean, lines=read_invoice_lines(spark, data_dir)), uuid.uuid4().hex
     out = stored_snapshot(spark, clean, path, ref, run_id)
     spark.createDataFrame([(ref, run_id, state)], marker_ddl).write.mode("overwrite").parquet(ready)
     return out

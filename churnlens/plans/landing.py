@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, profiling
 from churnlens.plans.common import output_root
-from churnlens.sources.storage import ROWS_PER_FILE, clustered_by, read_run, read_stored, write_partitioned, write_run
+from churnlens.sources.storage import clustered_by, read_run, read_stored, write_partitioned, write_run
 from churnlens.sources.tables import read_invoice_lines, read_workbook_files
 from churnlens.sources.workbooks import (
     ORDER_COLUMNS,
@@ -95,11 +95,6 @@ def workbook_file_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_status(decode_workbook_files(read_workbook_files(spark, data_dir)))
 
 
-def spark_parallelism(df: DataFrame) -> int:
-    """Default task parallelism of the DataFrame's session."""
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
 def store_clean_transactions(raw: DataFrame, path: str, run_id: str = "") -> tuple[int, int]:
     """Clean raw lines and store them partitioned by ``ingest_dt``.
 
@@ -111,15 +106,7 @@ def store_clean_transactions(raw: DataFrame, path: str, run_id: str = "") -> tup
     seen_clean = Observation("clean_lines")
     counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
     clean = cleaning.clean_transactions(counted).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
-    # Raw lines per landing day (one row per day) size the file layout; when
-    # the whole input fits one file per day there is nothing to size.
-    total = raw.count()
-    if total <= ROWS_PER_FILE:
-        layout = clean.repartition(max(1, spark_parallelism(raw)), "ingest_dt")
-    else:
-        per_day = raw.groupBy("ingest_dt").agg(F.count(F.lit(1)).alias("n")).collect()
-        layout = clustered_by(clean, "ingest_dt", {r["ingest_dt"]: r["n"] for r in per_day})
-    write_run(layout, path, "ingest_dt", run_id)
+    write_run(clustered_by(clean, "ingest_dt"), path, "ingest_dt", run_id)
     before, after = seen_raw.get["rows"], seen_clean.get["rows"]
     log.info("cleaned invoice lines: %d raw, %d kept", before, after)
     return before, after

@@ -77,15 +77,44 @@ def rule_lift_by_reference_date(backfill: DataFrame, ks=(100, 500)) -> DataFrame
     )
 
 
-def precision_by_date(scored: DataFrame, score: str, ks) -> DataFrame:
-    """Per reference date and K: share of churners among the date's K highest scores."""
-    w = Window.partitionBy("reference_date").orderBy(*evaluation.risk_order(score))
+def precision_by_date(scored: DataFrame, score: str, ks, groups=("reference_date",)) -> DataFrame:
+    """Per reference date (or ``groups``) and K: share of churners among the K highest scores."""
+    w = Window.partitionBy(*groups).orderBy(*evaluation.risk_order(score))
     # The filter on the row number lets Spark keep only max(ks) rows per date
     # in each task before the shuffle.
     ranked = scored.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= max(ks))
     churn = F.col("churn_60d").cast("double")
-    per_k = ranked.groupBy("reference_date").agg(
+    per_k = ranked.groupBy(*groups).agg(
         *[F.avg(F.when(F.col("_pos") <= k, churn)).alias(f"_p{k}") for k in ks]
     )
     stack = ", ".join(f"{k}, _p{k}" for k in ks)
-    return per_k.selectExpr("reference_date", f"stack({len(ks)}, {stack}) as (K, precision)")
+    return per_k.selectExpr(*groups, f"stack({len(ks)}, {stack}) as (K, precision)")
+
+
+def rule_weight_backtest(backfill: DataFrame, steps: int = 4, ks=(100, 500)) -> DataFrame:
+    """Lift of the rule score over all reference dates, for every choice of its three weights.
+
+    Weights are multiples of ``1 / steps`` that sum to 1. Within a date, ranks are
+    multiples of the same fraction, so scores are compared as whole numbers and
+    equal scores stay equal. Lifts follow :func:`rule_lift_by_reference_date`; a
+    date without churners has none.
+    """
+    spark, names = backfill.sparkSession, ["recency_weight", "frequency_weight", "monetary_weight"]
+    triples = [(i, j, steps - i - j) for i in range(steps + 1) for j in range(steps + 1 - i)]
+    ranked = scoring.pct_ranks(
+        backfill, {"_r": "recency_days", "_f": "frequency_180d", "_m": "monetary_180d"}, partition_by=["reference_date"]
+    )
+    # Twice each rank's numerator: high frequency and spend lower the risk.
+    risks = [F.col("_r_a"), 2 * F.col("_f_n") - F.col("_f_a"), 2 * F.col("_m_n") - F.col("_m_a")]
+    scores = [
+        F.struct(*[F.lit(w).alias(n) for w, n in zip(triple, names)], sum(w * r for w, r in zip(triple, risks)).alias("score")) for triple in triples
+    ]
+    scored = ranked.select("reference_date", "CustomerID", "churn_60d", F.inline(F.array(*scores)))
+    per_date = backfill.groupBy("reference_date").agg(F.avg(F.col("churn_60d").cast("double")).alias("base_rate"))
+    lifts = precision_by_date(scored, "score", ks, ("reference_date", *names)).join(per_date, "reference_date")
+    lift = F.when(F.col("base_rate") != 0, F.col("precision") / F.col("base_rate"))
+    found = lifts.groupBy(*names, "K").agg(F.count(lift).alias("dates"), F.avg(lift).alias("mean_lift"), F.min(lift).alias("min_lift"))
+    every = spark.createDataFrame([(*triple, k) for triple in triples for k in ks], ", ".join(f"{n} int" for n in names) + ", K int")
+    # One row per choice of weights and K.
+    joined = every.join(F.broadcast(found), [*names, "K"], "left")
+    return joined.select(*[(F.col(n) / steps).alias(n) for n in names], "K", F.coalesce("dates", F.lit(0)).cast("bigint").alias("dates"), "mean_lift", "min_lift")

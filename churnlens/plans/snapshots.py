@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import day_of
 from churnlens.operators.snapshot import (
     SNAPSHOT_DDL,
+    last_clean_day,
     month_starts,
     pick_reference_date,
     reference_window,
@@ -37,7 +38,11 @@ def customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's reference date and the window bounds it implies, one row."""
-    return reference_window(clean_lines(spark, data_dir))
+    last_day = last_clean_day(clean_lines(spark, data_dir), read_invoice_lines(spark, data_dir))
+    if last_day is None:
+        raise ValueError("no clean line has an invoice date")
+    window = reference_window(last_day)
+    return spark.range(1).select(*[F.lit(day).alias(name) for name, day in window.items()])
 
 
 def snapshot_as_of_ingest_job(
@@ -192,12 +197,19 @@ def rule_lift_by_reference_date_job(spark: SparkSession, data_dir: str) -> DataF
     return rule_lift_by_reference_date(snapshot_backfill_job(spark, data_dir))
 
 
+def rule_weight_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and smallest lift over the backfilled months for every choice of rule weights."""
+    from churnlens.plans.scoring import rule_weight_backtest
+
+    return rule_weight_backtest(snapshot_backfill_job(spark, data_dir))
+
+
 def churn_label_validation(clean: DataFrame, backfill: DataFrame, days=(90, 120, 180)) -> DataFrame:
     """Per reference date: how many customers labelled as churned bought again within each span.
 
     Only dates whose longest span the data covers are judged.
     """
-    last_day = clean.agg(F.max(day_of("InvoiceDate"))).first()[0]
+    last_day = last_clean_day(clean)
     span = max(days)
     judged = backfill.where(F.date_add("reference_date", span) <= F.lit(last_day).cast("date"))
     # One row per reference date.

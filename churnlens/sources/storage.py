@@ -94,34 +94,14 @@ def read_run(spark: SparkSession, path: str, schema, run_id: str) -> DataFrame:
     return stored.where(F.col("run_id") == run_id).select(*columns.names)
 
 
-# Rows aimed at per written file when output is clustered by partition value.
-ROWS_PER_FILE = 2_000_000
-MAX_WRITE_TASKS = 20_000
+def clustered_by(df: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that each value of ``column`` is written by few tasks.
 
-
-def clustered_by(df: DataFrame, column: str, counts: dict, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Shuffle rows so each value of ``column`` is written by few tasks.
-
-    Without it every task writes one file per value it holds, so the file
-    count is tasks x values. ``counts`` maps each value to (an upper bound on)
-    its rows; the rows of a value are spread over ``ceil(rows / rows_per_file)``
-    tasks by a hash salt, so a value holding a large share of the table still
-    splits into files of about ``rows_per_file`` rows.
+    Without it every task writes one file per value it holds, so the file count is
+    tasks x values. Spark splits values that hold too many rows for a task and
+    merges small ones while the job runs, by the size it is set to aim at.
     """
-    spread = {v: max(1, -(-int(n) // rows_per_file)) for v, n in counts.items() if v is not None}
-    spark = df.sparkSession
-    dtype = df.schema[column].dataType.simpleString()
-    pieces = spark.createDataFrame(list(spread.items()), f"_cv {dtype}, _pieces bigint")
-    # One row per partition value (e.g. per landing day): a small lookup.
-    keyed = df.join(F.broadcast(pieces), df[column] == pieces["_cv"], "left")
-    salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(F.col("_pieces"), F.lit(1)))
-    keyed = keyed.withColumn("_salt", salt).drop("_cv", "_pieces")
-    # An explicit task count, so adaptive execution keeps the writers parallel.
-    parallel = spark.sparkContext.defaultParallelism
-    total = sum(int(n) for n in counts.values())
-    wanted = max(parallel, -(-total // rows_per_file))
-    tasks = max(1, min(sum(spread.values()) or 1, wanted, MAX_WRITE_TASKS))
-    return keyed.repartition(tasks, column, "_salt").drop("_salt")
+    return df.hint("rebalance", column)
 
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Readers and schemas for the retention tables.
 
 A data folder holds one Parquet table per name (``invoice_lines.parquet``,
-``workbook_files.parquet``, ``retention_policies.parquet``) or a directory of
+``workbook_files.parquet``, ``retention_policies.parquet``,
+``campaign_contacts.parquet``) or a directory of
 that name. Readers never infer types from data: each stage declares the columns
 it needs and fails early when one is missing, passing extra columns through.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 INVOICE_LINES = "invoice_lines"
 WORKBOOK_FILES = "workbook_files"
 RETENTION_POLICIES = "retention_policies"
+CAMPAIGN_CONTACTS = "campaign_contacts"
 
 # Raw invoice line columns as the exports deliver them, in table order.
 RAW_COLUMNS = [
@@ -72,12 +74,6 @@ def require_columns(df: DataFrame, names, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
-def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Load a stored Parquet table from any Hadoop path (file or folder)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -98,3 +94,9 @@ def read_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, RETENTION_POLICIES)
     require_columns(df, ["policy", "value_segment", "cost", "uplift"], "retention_policies")
     return df
+
+
+def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, CAMPAIGN_CONTACTS)
+    require_columns(df, ["CustomerID", "contacted_on", "policy", "value_segment", "held_out"], "campaign_contacts")
+    return df

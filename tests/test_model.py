@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import evaluation, model
+from churnlens.operators import evaluation, model, ordering
 
 
 def planted(n=2000, seed=7):
@@ -38,11 +38,12 @@ def test_quotas():
     assert n_val == math.ceil(0.3 * 731) and abs(p_val - n_val * 591 / 731) < 1
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0], ids=["one-window", "distributed"])
-def test_split_is_exact_stratified_and_repeatable(spark, snap, limit):
+@pytest.mark.parametrize("listed", [8192, 4], ids=["usual", "few-values-listed"])
+def test_split_is_exact_stratified_and_repeatable(spark, snap, listed, monkeypatch):
+    monkeypatch.setattr(ordering, "LISTED", listed)
     feats = model.model_features(snap)
-    a = model.stratified_split(feats, small_limit=limit)
-    b = model.stratified_split(feats.repartition(7).orderBy(F.rand(1)), small_limit=limit)
+    a = model.stratified_split(feats)
+    b = model.stratified_split(feats.repartition(7).orderBy(F.rand(1)))
     n = feats.count()
     p = feats.where("churn_60d = 1").count()
     val = a.where("split = 'validation'")

@@ -1,11 +1,10 @@
 """Global ranks, running totals and order statistics against brute force.
 
-Both plans are exercised: the single-window plan for small inputs and the
-distributed plan (range partitions, per-partition running sums, offsets),
-forced with ``small_limit=0``.
+Few and many value ranges are exercised, and short lists of values against cut ranges.
 """
 
 import random
+from itertools import accumulate
 
 import pandas as pd
 import pytest
@@ -24,9 +23,12 @@ def values(n=400, seed=3):
     return rows
 
 
-@pytest.fixture(params=[ordering.SMALL_LIMIT, 0], ids=["one-window", "distributed"])
-def limit(request):
-    return request.param
+@pytest.fixture(params=[(ordering.RANGES, ordering.LISTED), (2, 3)], ids=["usual", "few-ranges"], autouse=True)
+def limits(request, monkeypatch):
+    ranges, listed = request.param
+    monkeypatch.setattr(ordering, "LISTED", listed)
+    monkeypatch.setattr(ordering, "PIECES", max(3, listed // 8))
+    return ranges
 
 
 @pytest.fixture()
@@ -34,33 +36,33 @@ def df(spark):
     return spark.createDataFrame(values(), "id bigint, v double, y int, w double").repartition(5)
 
 
-def test_prefix_sums_match_brute_force(df, limit):
-    out = ordering.prefix_sums(
-        df, [F.col("w").desc(), F.col("id").asc()], {"before": F.col("w")}, position="pos", small_limit=limit
-    ).collect()
-    ordered = sorted(values(), key=lambda r: (-r[3], r[0]))
-    want = {}
-    run = 0.0
-    for i, r in enumerate(ordered):
-        want[r[0]] = (i + 1, run)
-        run += r[3]
-    for r in out:
-        assert r.pos == want[r.id][0]
-        assert r.before == pytest.approx(want[r.id][1], abs=1e-9)
-
-
-def test_grouped_positions(df, limit):
-    out = ordering.prefix_sums(
-        df, [F.col("id").asc()], {}, partition_by=[F.col("y")], position="pos", small_limit=limit
-    ).collect()
+def test_running_totals_match_brute_force(df, limits):
+    # Ordered by a column with a hot value and nulls.
+    out = ordering.running_total(df, -F.col("v"), "id", "w", ranges=limits).collect()
+    ordered = sorted(values(), key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert {r.id: r.position for r in out} == {r[0]: i for i, r in enumerate(ordered, 1)}
+    totals = {r.id: r.total for r in out}
+    assert [totals[r[0]] for r in ordered] == pytest.approx(list(accumulate(r[3] for r in ordered)), abs=1e-12)
+
+
+def test_running_totals_do_not_depend_on_partitions(df):
+    one = ordering.running_total(df.coalesce(1), F.col("w"), "id", "w").collect()
+    many = ordering.running_total(df.repartition(200), F.col("w"), "id", "w").collect()
+    assert sorted(one) == sorted(many)
+
+
+def test_ranks_within_groups(df, limits):
+    ranks = ordering.value_ranks(df, ["v", "id"], partition_by=["y"], ranges=limits)
     for y in (0, 1):
-        ids = sorted(r[0] for r in values() if r[2] == y)
-        got = sorted((r.pos, r.id) for r in out if r.y == y)
-        assert got == list(enumerate(ids, start=1))
+        own = [r for r in values() if r[2] == y]
+        for c, at in (("v", 1), ("id", 0)):
+            vals = [r[at] for r in own if r[at] is not None]
+            want = {(v, vals.count(v), sum(x < v for x in vals), len(vals)) for v in vals}
+            assert {(r[c], r.cnt, r.below, r.total) for r in ranks[c].where(F.col("y") == y).collect()} == want
 
 
-def test_tie_averaged_ranks_match_pandas(df, limit):
-    ranked = scoring.pct_ranks(df, {"p": "v"}, small_limit=limit).collect()
+def test_tie_averaged_ranks_match_pandas(df):
+    ranked = scoring.pct_ranks(df, {"p": "v"}).collect()
     pdf = pd.DataFrame(values(), columns=["id", "v", "y", "w"])
     want = dict(zip(pdf.id, pdf.v.rank(pct=True)))
     for r in ranked:
@@ -70,23 +72,26 @@ def test_tie_averaged_ranks_match_pandas(df, limit):
             assert r.p == pytest.approx(want[r.id], abs=1e-12)
 
 
-def test_order_statistics_and_quantiles(df, limit):
+def test_order_statistics_and_quantiles(df):
     vals = sorted(r[1] for r in values() if r[1] is not None)
-    got = ordering.order_statistics(df, "v", [0, 5, len(vals) - 1], small_limit=limit)
-    assert got == {0: vals[0], 5: vals[5], len(vals) - 1: vals[-1]}
-    n, q = ordering.interpolated_quantiles(df, "v", [0.25, 0.5, 0.9], small_limit=limit)
+    own = sorted(r[3] for r in values())
+    places = range(0, len(vals), 7)
+    got = ordering.order_statistics(df, {"v": "v", "w": "w", "none": F.lit(None)}, lambda _, n: places if n else [])
+    assert got["v"] == (len(vals), {p: vals[p] for p in places})
+    assert got["w"] == (len(own), {p: own[p] for p in places}) and got["none"] == (0, {})
+    n, q = ordering.interpolated_quantiles(df, {"v": "v"}, [0.25, 0.5, 0.9])["v"]
     s = pd.Series(vals)
     assert n == len(vals)
     for f in (0.25, 0.5, 0.9):
         assert q[f] == pytest.approx(s.quantile(f, interpolation="linear"))
 
 
-def test_auc_matches_pair_count(df, limit):
+def test_auc_matches_pair_count(df):
     rows = [r for r in values() if r[1] is not None]
     pos = [r[1] for r in rows if r[2] == 1]
     neg = [r[1] for r in rows if r[2] == 0]
     wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
-    got = evaluation.roc_auc(df, "v", "y", small_limit=limit).first()
+    got = evaluation.roc_auc(df, "v", "y").first()
     assert got.auc == pytest.approx(wins / (len(pos) * len(neg)))
     assert (got.positives, got.negatives) == (len(pos), len(neg))
 
@@ -118,7 +123,7 @@ def test_hand_ranks_and_quartiles(spark):
     got = [r.p for r in scoring.pct_ranks(df, {"p": "v"}).orderBy("id").collect()]
     assert got == [0.25, 0.625, 0.625, 1.0, None]
     q = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    _, quartiles = ordering.interpolated_quantiles(q, "v", [0.25, 0.5])
+    _, quartiles = ordering.interpolated_quantiles(q, {"v": "v"}, [0.25, 0.5])["v"]
     assert quartiles == {0.25: 1.75, 0.5: 2.5}
 
 
@@ -129,10 +134,10 @@ def test_ranks_match_pandas_on_generated_columns(spark):
     values_strategy = st.lists(st.one_of(st.none(), st.integers(-3, 3).map(float)), min_size=1, max_size=40)
 
     @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(values_strategy, st.sampled_from([ordering.SMALL_LIMIT, 0]))
-    def check(vals, limit):
+    @given(values_strategy)
+    def check(vals):
         df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id bigint, v double")
-        got = {r.id: r.p for r in scoring.pct_ranks(df, {"p": "v"}, small_limit=limit).collect()}
+        got = {r.id: r.p for r in scoring.pct_ranks(df, {"p": "v"}).collect()}
         want = pd.Series(vals, dtype="float64").rank(pct=True)
         for i, v in enumerate(vals):
             if v is None:
@@ -159,7 +164,7 @@ def test_quantile_edges_match_the_integer_rule(spark):
         for j in range(q + 1):
             lo, rem = divmod((n - 1) * j, q)
             want.append(xs[lo] if rem == 0 else xs[lo] + float(Fraction(rem, q)) * (xs[lo + 1] - xs[lo]))
-        assert binning.quantile_edges(df, "monetary_180d", q) == want
+        assert binning.quantile_edges(df, ["monetary_180d"], q) == [want]
         rows, edges = binning.spend_deciles(df, q=q)
         for r in rows.collect():
             if len(edges) < 2:
@@ -169,3 +174,13 @@ def test_quantile_edges_match_the_integer_rule(spark):
                 assert r.bin == max(0, below - 1)
 
     check()
+
+
+def test_order_statistics_of_very_close_and_very_far_values(spark):
+    import math
+
+    vals = [1.0, math.nextafter(1.0, 2), math.nextafter(1.0, 0), 1e300, -1e300, 5e-324, 0.0, -1.5e308, 1.5e308, float("nan")] * 3
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    want = sorted(v for v in vals if v == v)
+    n, got = ordering.order_statistics(df, {"v": "v"}, lambda _, n: range(n))["v"]
+    assert n == len(want) and [got[p] for p in range(n)] == want

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from churnlens.operators import ordering, snapshot
+from churnlens.operators import model, ordering, scoring, snapshot
 from churnlens.plans.common import clean_lines
 from churnlens.plans.scoring import scored_snapshot
 from tests.frames import data_dir
@@ -26,8 +26,13 @@ def test_rule_scoring_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_distributed_prefix_sums_avoid_single_partition(spark):
-    df = spark.range(5000).select("id", (F.col("id") % 97).cast("double").alias("v"))
-    out = ordering.prefix_sums(df, [F.col("v").asc(), F.col("id").asc()], {"s": F.col("v")}, small_limit=0)
-    text = plan_text(out)
-    assert "SinglePartition" not in text
+def test_ranks_running_totals_and_split_avoid_single_tasks_and_hot_joins(spark):
+    df = spark.range(5000).select(F.col("id").alias("CustomerID"), (F.col("id") % 97).cast("double").alias("v"), (F.col("id") % 3 == 0).cast("int").alias("churn_60d"))
+    plans = [
+        scoring.pct_ranks(df, {"p": "v"}),
+        ordering.running_total(df, -F.col("v"), "CustomerID", "v"),
+        model.stratified_split(df),
+    ]
+    for text in map(plan_text, plans):
+        assert "SinglePartition" not in text and "ArrowEval" not in text and "MapInArrow" not in text
+    assert "Join" not in plan_text(plans[2]) and "Sort" not in plan_text(plans[2])

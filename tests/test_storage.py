@@ -13,10 +13,12 @@ from tests.frames import data_dir
 def test_clustered_write_keeps_rows_and_splits_hot_days(spark, scratch):
     days = [dt.date(2024, 1, 1)] * 300 + [dt.date(2024, 1, 2)] * 20 + [dt.date(2024, 1, 3)] * 5
     df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id bigint, day date")
-    counts = {r.day: r.n for r in df.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    laid = clustered_by(df, "day", counts, rows_per_file=50)
     path = os.path.join(scratch, "t")
-    write_partitioned(laid, path, "day")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512b")
+    try:
+        write_partitioned(clustered_by(df.repartition(8), "day"), path, "day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     back = read_stored(spark, path)
     assert sorted(r.id for r in back.collect()) == list(range(len(days)))
     hot = [f for f in os.listdir(os.path.join(path, "day=2024-01-01")) if f.endswith(".parquet")]
