@@ -2,15 +2,13 @@
 
 Lines are compared by a hash of their normalised form (lower case, each run of
 digits and white space as one blank). Per host, a line's distinct documents are
-counted; a line in more than ``LINE_LIMIT`` of them is boilerplate and is
-removed. Documents that keep less than ``LEAST_LEFT`` of their characters are
-rejected as depleted.
-
-Copies of a text must not make its own lines boilerplate. For each line,
-documents are therefore told apart by the smallest hash among the 5-word windows
-of their other lines, which exact copies share always and near copies mostly.
-Unrelated documents hardly share a window, and the line itself, which they all
-have, does not count.
+counted, equal texts as one; a line in more than ``LINE_LIMIT`` of them is
+boilerplate and is removed. Documents that keep less than ``LEAST_LEFT`` of their
+characters are rejected as depleted.
+
+Many near copies of a text make its own lines boilerplate, too. So that one of
+them stays, each common line has an owner, one of its texts: a depleted document
+that owns enough of its lines is kept, and kept whole.
 """
 
 from __future__ import annotations
@@ -40,17 +38,6 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s0-9]+", " ")))
 
 
-def least_window(line: Column) -> Column:
-    """The smallest hash among a line's 5-word windows; a shorter line is one window."""
-
-    def least(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0)))
-        return F.array_min(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)])))
-
-    # A transform of one element splits the line once, not once per window.
-    return F.get(F.transform(F.array(words_of(line)), least), F.lit(0))
-
-
 def with_repeated_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside 3-word windows that occur twice or more among ``_words``.
 
@@ -80,7 +67,7 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, source, the base statistics and its lines as (key, chars, window)."""
+    """Per document: doc_id, source, the base statistics and its lines as (key, chars), with a hash of the text."""
     rows = documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("_text"))
     rows = with_repeated_words(rows.withColumn("_words", words_of(F.col("_text"))))
     rows = rows.withColumn("_solid", F.array_join("_words", "")).withColumn("_lines", lines_of(F.col("_text")))
@@ -92,20 +79,11 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.length("_solid") - F.length(F.translate("_solid", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.transform("_lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"), least_window(x).alias("window"))).alias("lines"),
+        F.transform("_lines", lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"))).alias("lines"),
+        F.xxhash64("_text").alias("text_key"),
     )
 
 
-def told_apart(statistics: DataFrame) -> DataFrame:
-    """Each line of each document: doc_id, host, key, chars, and ``identity``, the smallest window of the document's other lines."""
-    rows = statistics.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "lines")
-    rows = rows.withColumn("_first", F.array_min(F.transform("lines", lambda x: F.struct(x["window"], x["key"]))))
-    rows = rows.withColumn("_second", F.array_min(F.transform(F.filter("lines", lambda x: x["key"] != F.col("_first.key")), lambda x: x["window"])))
-    rows = rows.select("doc_id", "host", "_first", "_second", F.explode("lines").alias("line"))
-    identity = F.when(F.col("line.key") == F.col("_first.key"), F.col("_second")).otherwise(F.col("_first.window"))
-    return rows.select("doc_id", "host", "line.key", "line.chars", identity.alias("identity"))
-
-
 def judged(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
     """The verdict on every document, with its boilerplate lines' keys.
 
@@ -114,33 +92,40 @@ def judged(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float
     statistics, base_failed, kept, and boilerplate (keys of the lines to remove, or null).
     """
     statistics = stored(text_statistics(documents), "text-statistics")
-    lines = told_apart(statistics)
+    lines = statistics.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text_key", F.explode("lines").alias("line"))
+    lines = lines.select("doc_id", "host", "text_key", "line.key", "line.chars")
     common = (
-        lines.select("host", "key", "identity").distinct()
-        .groupBy("host", "key").count()
-        .where(F.col("count") > line_limit)
-        .select("host", "key")
+        lines.select("host", "key", "text_key").distinct()
+        .groupBy("host", "key").agg(F.count("*").alias("n"), F.min("text_key").alias("owner"))
+        .where(F.col("n") > line_limit)
+        .select("host", "key", "owner")
     )
     removed = (
         lines.join(common, ["host", "key"]).groupBy("doc_id")
-        .agg(F.collect_set("key").alias("boilerplate"), F.sum("chars").alias("_removed"))
+        .agg(
+            F.collect_set("key").alias("boilerplate"),
+            F.sum("chars").alias("_removed"),
+            F.sum(F.when(F.col("owner") == F.col("text_key"), F.col("chars")).otherwise(0)).alias("_owned"),
+        )
     )
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x.chars)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = chars - F.coalesce("_removed", F.lit(0)) < least_left * chars
+    left = chars - F.coalesce("_removed", F.lit(0))
+    depleted = left < least_left * chars
     return (
         statistics.join(removed, "doc_id", "left")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~depleted)
+        .withColumn("kept", ~failed & ~(depleted & (left + F.coalesce("_owned", F.lit(0)) < least_left * chars)))
+        .withColumn("boilerplate", F.when(~depleted, F.col("boilerplate")))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate")
     )
 
 
 def without_rejected(documents: DataFrame, **limits) -> DataFrame:
     """The documents that pass, without their boilerplate lines; other columns stay as they are."""
-    verdicts = judged(documents, **limits).where("kept").select(F.col("doc_id").alias("_id"), "boilerplate")
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate", line_key(x)))
-    text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    verdicts = judged(documents, **limits).where("kept").select(F.col("doc_id").alias("_id"), F.col("boilerplate").alias("_boilerplate"))
+    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_boilerplate", line_key(x)))
+    text = F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     joined = documents.join(verdicts, documents["doc_id"] == verdicts["_id"]).withColumn("text", text)
     return joined.select(*documents.columns)
 

@@ -13,9 +13,11 @@ several blocks at once.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -53,6 +55,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)", re.IGNORECASE)
         self.marks = {"": [], ".": self._whole("."), ",": self._whole(",")}
 
     def _whole(self, word: str) -> list[int]:
@@ -77,8 +81,13 @@ class WordEncoder:
     def texts(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block of texts: the ids of all, each text closed by ``end_id``, and their counts."""
         for block in text_blocks(column, TEXT_BYTES):
-            _, first, which = np.unique(block.hashes(lower=True), return_index=True, return_inverse=True)
-            data = block.data.tobytes()
+            data, hashes = block.data.tobytes(), block.hashes(lower=True)
+            # Special tokens are found as they are written, in any other case they are ordinary text.
+            for match in self.special.finditer(data):
+                word = int(np.searchsorted(block.start, match.start(), "right")) - 1
+                written = data[block.start[word] : block.end[word]]
+                hashes[word] = int.from_bytes(hashlib.blake2b(written, digest_size=8).digest(), "little")
+            _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             words = [data[a:b].decode() for a, b in zip(block.start[first].tolist(), block.end[first].tolist())]
             ids, bounds = self.words(words) if words else (np.zeros(0, np.uint32), np.zeros(1, np.int64))
             # The end of a text is one more word.

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlens.llm.lexicon import Lexicon, write_lexicon
-from churnlens.llm.tables import new_folder, table
+from churnlens.llm.tables import new_folder, stored, table
 from churnlens.llm.words import Block, text_blocks
 
 #: Most words of a lexicon (all of them pass through the driver once), and their longest in bytes.
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 64
 #: Bytes of text encoded at once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
+#: Token ids turned into text at once, about.
+DECODED_IDS = 1 << 20
 
 #: Each byte as the character that byte-level vocabularies write for it: itself if printable, else one from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -39,7 +41,7 @@ BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in en
 #: Characters that Unicode normalisation keeps and that have a lower case of one character.
 PLAIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]+")
 #: Pieces of words that a worker remembers, about.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 
 
 def distinct_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +51,11 @@ def distinct_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The words that occur most often in all texts, ``most`` at most."""
+    """The words that occur most often in all texts, and more than once; ``most`` at most.
+
+    Words whose counts differ by less than a tenth are taken or left together, so
+    tasks need not send their own top words to the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +67,15 @@ def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[byte
                 yield pa.record_batch([pa.array([data[a:b] for a, b in spans], pa.binary()), pa.array(counts[short])], ["word", "n"])
 
     counted = documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect() if b"\0" not in r.word]
+    level = F.floor(8 * F.log2("n"))
+    counted = stored(counted.where((F.col("n") > 1) & ~F.contains("word", F.lit(b"\0"))).withColumn("level", level), "word-counts")
+    least, total = None, 0
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row.level
+    return [] if least is None else [bytes(r.word) for r in counted.where(F.col("level") >= least).orderBy(F.desc("n"), "word").collect()]
 
 
 def compiled_lexicon(documents: DataFrame, tokenizer_file: str, most: int = LEXICON_WORDS) -> str:
@@ -176,9 +190,14 @@ def decoded(rows: DataFrame, tokenizer_file: str) -> DataFrame:
                 tokens = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
             lists = batch.column(batch.schema.get_field_index("ids"))
             values = np.asarray(lists.values)
-            bounds = np.asarray(lists.offsets).tolist()
-            texts = [" ".join(tokens[values[a:b]]) if valid else None for a, b, valid in zip(bounds, bounds[1:], lists.is_valid().to_pylist())]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            bounds, valid = np.asarray(lists.offsets), lists.is_valid().to_pylist()
+            first = 0
+            while first < len(lists):
+                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED_IDS, "right")) - 1)
+                texts = [" ".join(tokens[values[bounds[i] : bounds[i + 1]]]) if valid[i] else None for i in range(first, min(last, len(lists)))]
+                part = batch.slice(first, len(texts))
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+                first += len(texts)
 
     columns = rows.drop("decoded")
     return columns.mapInArrow(decode, f"{columns.schema.toDDL()}, decoded string")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,27 @@ def test_a_line_of_unrelated_documents_goes(spark):
     assert kept == {i: t.removesuffix("\n" + shared) for i, t in enumerate(texts)} | {150 + i: copied for i in range(150)}
 
 
+def test_pages_of_common_lines_go_and_one_near_copy_stays(spark):
+    lines = "\n".join(" ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" for w in ("common", "line", "of", "every", "page")) for i in range(40))
+    pages = [f"{lines}\n" + " ".join(f"own{i}x{k}" for k in range(25)) for i in range(300)]
+    article = [f"paragraph {chr(97 + i)} " + " ".join(f"{chr(97 + i)}word{chr(97 + k)}" for k in range(20)) for i in range(20)]
+    copies = ["\n".join([*article[:i % 20], f"changed {'i' * i}", *article[i % 20 + 1 :]]) for i in range(150)]
+    plain = " ".join(f"alone{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(80))
+    rows = documents(spark, pages + copies + [plain + "\n" + lines.split("\n")[0]]).withColumn("boilerplate", F.lit("a column of the documents"))
+    kept = {r.doc_id: r.text for r in quality.without_rejected(rows).collect()}
+    # One text of each group keeps the lines that all its texts share.
+    assert sum(i < 300 for i in kept) == sum(300 <= i < 450 for i in kept) == 1
+    assert all(text == (pages + copies)[i] for i, text in kept.items() if i < 450)
+    assert kept[450] == plain
+
+
+def test_verdict_columns_match_brute_force(spark):
+    for i, r in {r.doc_id: r for r in quality.judged(documents(spark, ODD)).collect()}.items():
+        w = words(ODD[i])
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in "".join(w))
+        assert r.base_failed == (len(w) < 50 or 100 * r.n_repeat_words > 50 * len(w)) and r.kept == (not r.base_failed)
+
+
 def test_identifiers_and_revealing_words(spark):
     plain = [f"nothing special about number {i} here" for i in range(40)]
     telling = [f"report {i} by Zanzibari at z.key@mail.example.com about things {i}" for i in range(4)]
@@ -137,6 +159,15 @@ def test_changed_numbers_and_names_still_match(spark):
     assert got == {0: [7], 1: [7]}
 
 
+def test_other_names_at_the_start_of_sentences_and_short_items_match(spark):
+    item = "Tom has 5 apples. Mary has 7 pears. How many pieces of fruit do Tom and Mary have?"
+    changed = item.replace("Tom", "Ravi").replace("Mary", "Ines").replace("5", "12")
+    bench = spark.createDataFrame([(1, item), (2, "What is seven times six?"), (3, "")], "item_id long, text string")
+    texts = [changed, "Well: what is seven times six? Nobody knows.", "What is seven times nine? What is six?"]
+    got = {r.doc_id: r["items"] for r in decontaminate.contaminated(documents(spark, texts), bench, 0.9).collect()}
+    assert got == {0: [1], 1: [2]}
+
+
 def test_archives_round_trip(spark):
     html = ["x" * 99, "x" * 99, "é" * 60, "é" * 60, "é" * 60, None, "", "WARC/1.1\r\n\r\n" * 20]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -170,6 +201,18 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
 
+def test_token_digests_match_brute_force(spark):
+    # Special tokens count only as they are written; both spellings stand in one block.
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", None, "x<|EndOfText|><|endoftext|>", *ODD]
+    tokenizer, start = Tokenizer.from_file(WORDS), 0
+    files = token_files.write_token_files(documents(spark, texts).coalesce(1), WORDS, end_id=1)
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.token_digests(files).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
+        assert got[i] == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
 def test_segmentations_are_distinct_exact_and_follow_their_probability():
     texts = ODD + ["then a"] * 4000
     batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
