@@ -41,7 +41,7 @@ BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in en
 #: Characters that Unicode normalisation keeps and that have a lower case of one character.
 PLAIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]+")
 #: Pieces of words that a worker remembers, about.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 200_000
 
 
 def distinct_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +209,9 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     ``tokenizers`` is the folder that holds the vocabulary file, the environment's TOKENIZER_DIR by default.
     """
     vocabulary = posixpath.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = decoded(encoded(table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    # Stored in between, so that encoding and decoding do not share an executor's memory.
+    ids = stored(encoded(table(spark, data_dir, "documents"), vocabulary), "token-lists")
+    rows = decoded(ids, vocabulary)
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
