@@ -1,15 +1,20 @@
 """Toxicity: two Kneser-Ney word models, of toxic and of ordinary texts, compared.
 
-Both models predict a word from the one before. Seen pairs lose a discount,
-which goes to the word's continuation probability: in how many contexts the
-class uses it. That, in turn, is discounted and backs off to counts shared by
-both classes, so an expression too rare to tell the classes apart weighs
-nothing. What remains is, per word, the difference of the two log-likelihoods.
+Both models predict a word from the one before. They count contexts, not
+occurrences: a pair counts once for each different word before it, and a word
+once for each different word before it, so repeated passages weigh no more than
+one. ``DISCOUNT`` is taken off every count. What it frees goes to the shorter
+context, and from a single word to its share of all documents, which both
+classes use alike. An expression with at most ``DISCOUNT`` contexts in either class
+therefore says nothing of its own and only its backoff counts. What remains is,
+per word, the difference of the two log-likelihoods.
 
 Insults fill a small part of a long text. The difference is therefore averaged
 over passages of ``PASSAGE`` words, and the document is judged by its highest
 passage and its mean. A logistic regression, fitted on labelled documents that
 the word models have not seen, turns both into a probability.
+
+Words are lower-cased and end at ASCII punctuation.
 """
 
 from __future__ import annotations
@@ -24,14 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.tables import stored, table
-from churnlens.llm.words import mix, text_blocks
+from churnlens.llm.words import PUNCTUATION, mix, text_blocks
 
 #: Labelled documents used for fitting, at most; chosen by a hash of their ids. Tables of the models are bounded by it.
 TRAINING_ROWS = 20_000
-#: Contexts that a word, and occurrences that a pair or a context, must have in the training texts for estimates of their own.
-WORD_SUPPORT, PAIR_SUPPORT = 10, 10
-DISCOUNT = 0.75
-PASSAGE = 12
+DISCOUNT = 3
+PASSAGE = 3
 THRESHOLD = 0.3
 _FILTER = 1 << 24
 
@@ -70,49 +73,59 @@ def _find(entries: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[n
     return out, known
 
 
-def _count_pairs(batches):
-    """Rows (toxic, text) to counted pairs (before, word, toxic, n)."""
+def _contexts(batches):
+    """Rows (toxic, text) to the distinct runs of three words in each block of texts; 0 stands before a text."""
     for batch in batches:
         toxic = np.asarray(batch.column(0).cast(pa.int64()))
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(1), separators=PUNCTUATION):
             words = block.hashes(lower=True)
             if not len(words):
                 continue
+            first = block.offsets[:-1][block.counts > 0]
             before = np.append(np.uint64(0), words[:-1])
-            before[block.offsets[:-1][block.counts > 0]] = 0
+            before[first] = 0
+            earlier = np.append(np.uint64(0), before[:-1])
+            earlier[first] = 0
             label = toxic[block.first + block.text]
-            _, at, n = np.unique(_pair(before, words) ^ label.astype(np.uint64), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), pa.array(label[at]), pa.array(n)], ["before", "word", "toxic", "n"]
-            )
-
-
-def fit_evidence(labelled: DataFrame) -> Evidence:
-    """Count the pairs of labelled texts (toxic 0/1, text) and compare the two models' estimates."""
-    counted = labelled.select("toxic", "text").mapInArrow(_count_pairs, "before long, word long, toxic long, n long")
-    by_class = [F.coalesce(F.sum(F.when(F.col("toxic") == c, F.col("n"))), F.lit(0)).alias(f"n{c}") for c in (0, 1)]
-    pairs = stored(counted.groupBy("before", "word").agg(*by_class), "word-pairs")
-    seen = [F.sum(F.when(F.col(f"n{c}") > 0, 1).otherwise(0)).alias(f"types{c}") for c in (0, 1)]
-    totals = [F.sum(f"n{c}").alias(f"total{c}") for c in (0, 1)]
-    # Estimates by word: continuation types of the class, backing off to those of both classes.
-    words = pairs.groupBy("word").agg(*seen)
-    all_types = words.agg(*[F.sum(f"types{c}").alias(f"all{c}") for c in (0, 1)], F.sum(F.expr("int(types0 > 0)")).alias("kinds0"), F.sum(F.expr("int(types1 > 0)")).alias("kinds1")).first()
-    if not all_types or not all_types["all0"] or not all_types["all1"]:
-        nothing = (np.zeros(0, np.uint64), np.zeros(0))
-        return Evidence(nothing, nothing)
-    both = (F.col("types0") + F.col("types1")) / (all_types["all0"] + all_types["all1"])
+            _, at = np.unique(_pair(earlier, _pair(before, words)) ^ label.astype(np.uint64), return_index=True)
+            columns = [pa.array(x[at].view(np.int64)) for x in (earlier, before, words, label)]
+            yield pa.RecordBatch.from_arrays(columns, ["earlier", "before", "word", "toxic"])
+
+
+def _occurrences(batches):
+    """Texts to words and how often they occur in each block."""
+    for batch in batches:
+        for block in text_blocks(batch.column(0), separators=PUNCTUATION):
+            words, n = np.unique(block.hashes(lower=True), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
 
-    def continuation(c: int):
-        total, kinds = all_types[f"all{c}"], all_types[f"kinds{c}"]
-        return F.greatest(F.col(f"types{c}") - DISCOUNT, F.lit(0)) / total + DISCOUNT * kinds / total * both
+def fit_evidence(labelled: DataFrame, documents: DataFrame) -> Evidence:
+    """Count the contexts of labelled texts (toxic 0/1, text) and compare the two models' estimates.
 
-    words = words.where(F.col("types0") + F.col("types1") >= WORD_SUPPORT).select("word", continuation(0).alias("p0"), continuation(1).alias("p1"))
-    # The backoff weight of a context is shared too, so a pair that neither class has seen compares continuations alone.
-    contexts = pairs.groupBy("before").agg(*seen, *totals).where(F.least("total0", "total1") >= PAIR_SUPPORT)
-    weight = DISCOUNT * (F.col("types0") + F.col("types1")) / (F.col("total0") + F.col("total1"))
-    contexts = contexts.select("before", "total0", "total1", weight.alias("weight"))
-    known = pairs.where(F.col("n0") + F.col("n1") >= PAIR_SUPPORT).join(words, "word").join(contexts, "before")
-    pair = lambda c: F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0)) / F.col(f"total{c}") + F.col("weight") * F.col(f"p{c}")
+    Both back off to how often a word occurs in all ``documents``, which include the labelled ones.
+    """
+    runs = labelled.select("toxic", "text").mapInArrow(_contexts, "earlier long, before long, word long, toxic long").distinct()
+    pairs = stored(runs.groupBy("before", "word").agg(*[F.count(F.when(F.col("toxic") == c, 1)).alias(f"n{c}") for c in (0, 1)]), "word-pairs")
+    freed = lambda *counts: sum(F.least(F.col(n), F.lit(DISCOUNT)) for n in counts)
+    left = lambda n: F.greatest(F.col(n) - DISCOUNT, F.lit(0))
+    words = pairs.groupBy("word").agg(*[F.count(F.when(F.col(f"n{c}") > 0, 1)).alias(f"types{c}") for c in (0, 1)])
+    both = words.agg(F.sum("types0").alias("all0"), F.sum("types1").alias("all1"), F.sum(freed("types0", "types1")).alias("freed")).first()
+    if not both["all0"] or not both["all1"]:
+        nothing = (np.zeros(0, np.uint64), np.zeros(0))
+        return Evidence(nothing, nothing)
+    counted = documents.select("text").mapInArrow(_occurrences, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(counted, "word-occurrences")
+    # The weight of a backoff is shared by the classes as well, so what neither has seen compares as equal.
+    shared = both["freed"] / (both["all0"] + both["all1"]) * F.col("n") / counted.agg(F.sum("n")).first()[0]
+    word = lambda c: left(f"types{c}") / both[f"all{c}"] + shared
+    words = stored(words.join(counted, "word").select("word", "types0", "types1", word(0).alias("p0"), word(1).alias("p1")), "word-estimates")
+    totals = [F.sum(f"n{c}").alias(f"total{c}") for c in (0, 1)]
+    contexts = pairs.groupBy("before").agg(*totals, F.sum(freed("n0", "n1")).alias("freed"))
+    pair = lambda c: left(f"n{c}") / F.greatest(f"total{c}", F.lit(1)) + F.col("freed") / (F.col("total0") + F.col("total1")) * F.col(f"p{c}")
+    # All other pairs and words compare as their backoff does.
+    own_pairs = pairs.where(F.greatest("n0", "n1") > DISCOUNT).join(contexts, "before").join(words, "word")
+    own_words = words.where(F.greatest("types0", "types1") > DISCOUNT)
 
     def entries(rows: DataFrame, *keys: str) -> tuple[np.ndarray, np.ndarray]:
         found = rows.toPandas()
@@ -122,8 +135,8 @@ def fit_evidence(labelled: DataFrame) -> Evidence:
         return key[order], found["value"].to_numpy(float)[order]
 
     return Evidence(
-        entries(known.select("before", "word", F.log(pair(1) / pair(0)).alias("value")), "before", "word"),
-        entries(words.select("word", F.log(F.col("p1") / F.col("p0")).alias("value")), "word"),
+        entries(own_pairs.select("before", "word", F.log(pair(1) / pair(0)).alias("value")), "before", "word"),
+        entries(own_words.select("word", F.log(F.col("p1") / F.col("p0")).alias("value")), "word"),
     )
 
 
@@ -133,7 +146,7 @@ def compared(documents: DataFrame, evidence: Evidence) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), separators=PUNCTUATION):
                 peak, mean, some = np.zeros(block.rows), np.zeros(block.rows), block.counts > 0
                 if some.any():
                     first = block.offsets[:-1][some]
@@ -159,7 +172,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     # At most training_rows small rows.
     known = stored(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id"), "labelled-texts")
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
-    evidence = fit_evidence(known.where(part != 0))
+    evidence = fit_evidence(known.where(part != 0), documents)
     rest = known.where(part == 0)
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     fitting = stored(compared(rest, evidence).join(rest.select("doc_id", "toxic"), "doc_id"), "toxicity-fit")

@@ -30,6 +30,8 @@ _BYTE_LOWER = _BYTE[_LOWER]
 _STEP = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All of ASCII but letters, digits and the apostrophe: for words without the punctuation around them.
+PUNCTUATION = np.array([b < 128 and b != 39 and not chr(b).isalnum() for b in range(256)])
 _powers = np.zeros(0, np.uint64)
 
 
@@ -84,8 +86,11 @@ class Block:
         return out
 
 
-def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a string column into blocks of whole texts and find their words. A null text has no words."""
+def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES, separators: np.ndarray = _SPACE) -> Iterator[Block]:
+    """Split a string column into blocks of whole texts and find their words. A null text has no words.
+
+    ``separators`` marks the bytes that end words.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
@@ -101,12 +106,12 @@ def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[Blo
         last = int(np.searchsorted(bounds, bounds[first] + most_bytes, "right")) - 1
         last = min(max(last, first + 1), first + BLOCK_TEXTS, len(column))
         own = bounds[first : last + 1] - bounds[first]
-        yield _block(data[bounds[first] : bounds[last]], own, first)
+        yield _block(data[bounds[first] : bounds[last]], own, first, separators)
         first = last
 
 
-def _block(data: np.ndarray, bounds: np.ndarray, first: int) -> Block:
-    word = ~_SPACE[data]
+def _block(data: np.ndarray, bounds: np.ndarray, first: int, separators: np.ndarray) -> Block:
+    word = ~separators[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]

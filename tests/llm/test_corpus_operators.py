@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from churnlens.llm import decontaminate, language, ngram_join, quality, sanitize, segmentation, sharding, simple8b, token_files, toxicity, warc
+from churnlens.llm.words import text_blocks
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -247,6 +248,38 @@ def test_toxic_words_are_learned(spark):
     assert {r.score for r in toxicity.toxicity(documents(spark, ["a", None]), labels.limit(0)).collect()} == {0.0}
 
 
+def test_word_evidence_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    # Few words, so that many pairs have more contexts than the discount; the last texts repeat one passage.
+    texts = [" ".join(rng.choice(list("abcdef"), 12)) + "!" for _ in range(40)] + ["c, f (A) b"] * 9
+    toxic = [i % 3 == 0 for i in range(len(texts))]
+    corpus = documents(spark, texts + ["a a a x", None, ""])
+    labelled = spark.createDataFrame([(int(y), t) for y, t in zip(toxic, texts)], "toxic int, text string")
+    evidence = toxicity.fit_evidence(labelled, corpus)
+
+    split = lambda text: re.findall("[a-z]", (text or "").lower())
+    runs = {(y, *run) for y, t in zip(toxic, texts) for run in zip(["", "", *split(t)], ["", *split(t)], split(t))}
+    pairs = {y: Counter(run[2:] for run in runs if run[0] == y) for y in (False, True)}
+    types = {y: Counter(word for _, word in pairs[y]) for y in pairs}
+    occurs = Counter(w for t in texts + ["a a a x"] for w in split(t))
+    off = toxicity.DISCOUNT
+    kinds = sum(sum(types[y].values()) for y in types)
+    weight = sum(min(n, off) for y in types for n in types[y].values()) / kinds
+    single = lambda y, w: max(types[y][w] - off, 0) / sum(types[y].values()) + weight * occurs[w] / sum(occurs.values())
+
+    def paired(y, before, w):
+        own = {c: [n for (b, _), n in pairs[c].items() if b == before] for c in pairs}
+        freed = sum(min(n, off) for c in own for n in own[c]) / sum(map(sum, own.values()))
+        return max(pairs[y][before, w] - off, 0) / max(sum(own[y]), 1) + freed * single(y, w)
+
+    text = "a b c d e f a c e b d f b a d c f e x"
+    block = next(text_blocks(pa.array([text])))
+    got = evidence.of(block.hashes(lower=True), block.offsets[:1])
+    seen = pairs[False].keys() | pairs[True].keys()
+    value = lambda b, w: paired(True, b, w) / paired(False, b, w) if (b, w) in seen else single(True, w) / single(False, w)
+    assert got == pytest.approx([np.log(value(b, w)) for b, w in zip(["", *split(text)], split(text))])
+
+
 def test_language_of_pages(spark):
     samples = {"en": "the house and the garden with that thing", "de": "der garten und das haus mit dem ding"}
     docs = spark.createDataFrame([(i, samples[x] + f" {i}", x) for i, x in enumerate(["en", "de"] * 20)], "doc_id long, text string, lang string")
