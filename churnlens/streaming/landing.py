@@ -168,97 +168,48 @@ def stream_cleaning_counts(
     )
 
 
-STATE_DDL = (
-    f"CustomerID bigint, InvoiceNo string, first_day date, last_day date, lines bigint, spend double, {BATCH} bigint"
-)
-
-
-def _latest_state(spark: SparkSession, changes_path: str, base_path: str) -> DataFrame | None:
-    """Current (customer, invoice) state: the newest compacted base plus later changes."""
-    parts = []
-    upto = None
-    if path_exists(spark, base_path):
-        base = read_stored(spark, base_path, STATE_DDL.replace(BATCH, "upto"))
-        row = base.agg(F.max("upto").alias("u")).first()
-        upto = row["u"] if row else None
-        if upto is not None:
-            parts.append(base.where(F.col("upto") == upto).withColumnRenamed("upto", BATCH))
-    if path_exists(spark, changes_path):
-        changes = read_stored(spark, changes_path, STATE_DDL)
-        parts.append(changes if upto is None else changes.where(F.col(BATCH) > upto))
-    if not parts:
-        return None
-    versions = parts[0]
-    for p in parts[1:]:
-        versions = versions.unionByName(p)
-    return versions.groupBy("CustomerID", "InvoiceNo").agg(
-        F.max_by(F.struct("first_day", "last_day", "lines", "spend"), BATCH).alias("s"),
-        F.max(BATCH).alias(BATCH),
-    ).select("CustomerID", "InvoiceNo", "s.*", BATCH)
-
-
 def stream_customer_activity(
     spark: SparkSession,
     clean_folder: str,
     out_root: str,
     *,
     max_files: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
-    """Purchase state per customer maintained from a stream of clean lines.
+    """Purchases per customer, added up from a stream of clean lines.
 
-    The stream keeps state per (customer, invoice): first and last day, lines
-    and spend. That key spreads a customer with many invoices over all state
-    partitions, and keeps no state per customer that grows without bound. Each
-    micro-batch writes the state rows it changed under its batch id; every
-    ``compact_every`` batches the latest version of each (customer, invoice)
-    is written as a compacted base, so readers scan the newest base and the
-    changes after it rather than the whole history. The current state is
-    rolled up per customer. No state is dropped for age, so a row arriving at
-    any delay is reflected.
+    Each micro-batch sums its own lines per (customer, invoice) and stores the
+    sums under its batch id; the result combines them, so a line arriving at any
+    delay counts. A customer with many invoices is spread over all tasks.
     """
-    out = posixpath.join(out_root, "activity_stream", "invoice_state")
-    base_path = posixpath.join(out_root, "activity_stream", "invoice_state_base")
+    out = posixpath.join(out_root, "activity_stream", "invoice_sums")
     schema = (
         "InvoiceNo string, StockCode string, Description string, Quantity bigint, "
         "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID bigint, Country string, "
         "source_file string, line_amount double, ingest_dt date"
     )
-    stream = spark.readStream.schema(schema)
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", max_files)
-    lines = stream.parquet(clean_folder)
-    state = lines.groupBy("CustomerID", "InvoiceNo").agg(
-        F.min(day_of("InvoiceDate")).alias("first_day"),
-        F.max(day_of("InvoiceDate")).alias("last_day"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("line_amount").alias("spend"),
-    )
 
-    def changes(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), out, BATCH)
-        if (batch_id + 1) % compact_every == 0:
-            current = _latest_state(spark, out, base_path)
-            if current is not None:
-                # Rewriting the same batch's base gives the same rows, so a replay is harmless.
-                base = current.where(F.col(BATCH) <= batch_id).drop(BATCH)
-                write_partitioned(base.withColumn("upto", F.lit(batch_id).cast("bigint")), base_path, "upto")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("CustomerID", "InvoiceNo").agg(
+            F.min(day_of("InvoiceDate")).alias("first_day"),
+            F.max(day_of("InvoiceDate")).alias("last_day"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("line_amount").alias("spend"),
+        )
+        write_partitioned(sums.withColumn(BATCH, F.lit(batch_id).cast("bigint")), out, BATCH)
 
     _run(
-        state.writeStream.outputMode("update")
-        .foreachBatch(changes)
+        _source(spark, clean_folder, schema, None, max_files)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", posixpath.join(out_root, "checkpoints", "activity"))
         .trigger(availableNow=True)
         .start()
     )
-    result_schema = (
-        "CustomerID bigint, first_purchase_date date, last_purchase_date date, "
-        "lines bigint, invoices bigint, spend double"
+    stored = f"CustomerID bigint, InvoiceNo string, first_day date, last_day date, lines bigint, spend double, {BATCH} bigint"
+    sums = read_stored(spark, out, stored) if path_exists(spark, out) else spark.createDataFrame([], stored)
+    invoices = sums.groupBy("CustomerID", "InvoiceNo").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("lines").alias("lines"), F.sum("spend").alias("spend")
     )
-    latest = _latest_state(spark, out, base_path)
-    if latest is None:
-        return spark.createDataFrame([], result_schema)
-    return latest.groupBy("CustomerID").agg(
+    return invoices.groupBy("CustomerID").agg(
         F.min("first_day").alias("first_purchase_date"),
         F.max("last_day").alias("last_purchase_date"),
         F.sum("lines").cast("bigint").alias("lines"),

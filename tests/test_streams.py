@@ -16,8 +16,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-@pytest.mark.parametrize("compact_every", [1, 50])
-def test_streams_over_restarts_equal_batch(spark, scratch, compact_every):
+def test_streams_over_restarts_equal_batch(spark, scratch):
     raw = spark.read.parquet(os.path.join(data_dir("odd"), "invoice_lines.parquet"))
     days = sorted(r.ingest_dt for r in raw.select("ingest_dt").distinct().collect() if r.ingest_dt)
     cut1, cut2 = days[len(days) // 3], days[2 * len(days) // 3]
@@ -33,7 +32,7 @@ def test_streams_over_restarts_equal_batch(spark, scratch, compact_every):
         part.coalesce(2).write.mode("append").parquet(landing)
         clean = stream_clean_transactions(spark, landing, out, max_files=1)
         counts = stream_cleaning_counts(spark, landing, out, max_files=1)
-        activity = stream_customer_activity(spark, clean_path, out, compact_every=compact_every)
+        activity = stream_customer_activity(spark, clean_path, out)
         # A second run right after finds nothing new and changes nothing.
         assert stream_clean_transactions(spark, landing, out).count() == clean.count()
     batch_clean = cleaning.clean_transactions(raw).select(*clean.columns)
@@ -71,3 +70,27 @@ def test_stream_jobs_read_tables_of_part_files(spark, scratch, by_day):
     raw.limit(5).write.mode("append").parquet(os.path.join(scratch, "invoice_lines.parquet")) if not by_day else None
     again = streams.stream_cleaning_counts_job(spark, scratch).agg(F.sum("raw_lines")).first()[0]
     assert again == raw.count() + (0 if by_day else 5)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stream_jobs_start_anew_when_a_table_is_replaced(spark, scratch, as_folder):
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "invoice_lines.parquet"))
+    days = [r.ingest_dt for r in raw.where("ingest_dt is not null").groupBy("ingest_dt").count().orderBy(F.desc("count")).limit(3).collect()]
+    raw = raw.where(F.col("ingest_dt").isin(days))
+    table = os.path.join(scratch, "invoice_lines.parquet")
+
+    def put(rows):
+        if as_folder:
+            rows.repartition(2).write.mode("overwrite").parquet(table)
+        else:
+            rows.toPandas().to_parquet(table, coerce_timestamps="us")
+
+    for rows in (raw.where("Quantity > 3"), raw):
+        put(rows)
+        want = cleaning.clean_transactions(rows)
+        for _ in range(2):
+            clean = streams.stream_clean_transactions_job(spark, scratch)
+            assert _rows(clean) == _rows(want.select(*clean.columns))
+            assert streams.stream_cleaning_counts_job(spark, scratch).agg(F.sum("raw_lines")).first()[0] == rows.count()
+            activity = streams.stream_customer_activity_job(spark, scratch)
+            assert activity.agg(F.sum("lines")).first()[0] == want.count()
