@@ -11,7 +11,8 @@ and n(t, e) that hold both, the disclosure of e by t is
 the share of e's information content that t conveys. From ``GENERALISE`` on a
 term is replaced by a placeholder, from ``REMOVE`` on it is removed, wherever it
 occurs: also in texts without the identifier. Equal texts count once in all four
-numbers, and a pair needs ``SUPPORT`` texts, so words that meet by chance stay.
+numbers. A pair needs ``SUPPORT`` texts: within a single one, nothing tells a
+name from any other rare word.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 #: Terms, and e-mail addresses as a whole, so that their parts are not taken for terms.
 TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
-SUPPORT = 3
+SUPPORT = 2
 GENERALISE, REMOVE = 0.8, 0.95
 SPAN = "array<struct<start:int,end:int,value:string>>"
 

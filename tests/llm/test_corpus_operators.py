@@ -140,6 +140,14 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert clean[250] == "nothing special about number 47 here"
 
 
+def test_short_names_beside_rare_identifiers_go(spark):
+    telling = ["ask Kim about parts, k.lee@mail.example.com", "bills go to Kim: k.lee@mail.example.com"]
+    rows = documents(spark, telling + [f"ask about parts, bills go to number {i}" for i in range(300)])
+    clean = {r.doc_id: r.text for r in sanitize.sanitised(rows).collect()}
+    assert clean[0] == "ask  about parts, [EMAIL]" and clean[1] == "bills go to : [EMAIL]"
+    assert clean[2] == "ask about parts, bills go to number 0"
+
+
 def test_revealing_words_go_wherever_they_occur(spark):
     filler = "plain words that stand in every text of this corpus " * 3
     telling = [f"Zanzibari wrote part {i}. {filler}Write to z.key@mail.example.com. {filler}Yours, ZANZIBARI" for i in range(6)]
