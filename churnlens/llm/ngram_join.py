@@ -30,8 +30,11 @@ from churnlens.llm.words import HASH_BITS, mix, shingle_sets, text_blocks
 
 SIMILARITY = 80  # per cent
 FRAGMENTS = 8
-#: N-grams are counted by a code of 32 bits; its upper 27 index a filter of n-grams in two texts or more. Both sizes are fixed.
-CODE_BITS, FILTER_BITS = 32, 27
+#: N-grams are counted in parts of the hash order, in each by the next 32 bits: more n-grams make more parts, not more equal codes.
+CODE_BITS = 32
+#: The upper bits of a code index a filter of n-grams in two texts or more. It has a bit for so many n-grams, within these sizes.
+NGRAMS_PER_BIT = 4
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 27, 30
 #: N-grams whose frequency counts in the global order: the most frequent ones, at most so many. Others tie and follow their hash.
 RANKED = 1 << 18
 LEAST_RANKED = 8
@@ -44,43 +47,53 @@ MOST_CELLS = 4096
 TEXTS = "doc_id long, n_shingles long, class long, shared double, rare array<long>, segments array<array<long>>, cells binary"
 
 
-def _codes(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(HASH_BITS - CODE_BITS)).astype(np.uint32)
+def _sizes(text_bytes: int) -> tuple[int, int]:
+    """For texts of so many bytes in all: the bits that number the parts, and those that index the filter."""
+    ngrams = max(text_bytes / 6, 1)
+    parts = int(np.clip(np.ceil(np.log2(ngrams / COUNTED)), 4, 16))
+    return parts, int(np.clip(np.ceil(np.log2(ngrams / NGRAMS_PER_BIT)), LEAST_FILTER_BITS, MOST_FILTER_BITS))
 
 
-def _count_frequencies(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The filter of shared n-grams, and the codes (ascending) and frequencies of the most frequent."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(np.clip(np.ceil(np.log2(max(size / 6 / COUNTED, 1))), 4, 16))
+def _codes(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part's number, and below it the n-gram's code in the part."""
+    return hashes >> np.uint64(HASH_BITS - CODE_BITS - parts)
+
+
+def _count_frequencies(documents: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The bits that number the parts, the filter of shared n-grams, and the codes (ascending) and frequencies of the most frequent."""
+    parts, filter_bits = _sizes(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def codes(batches):
         for batch in batches:
-            found = [_codes(shingle_sets(block)[0]) for block in text_blocks(batch.column(0))]
-            found = np.sort(np.concatenate([*found, np.zeros(0, np.uint32)]))
-            cuts = np.searchsorted(found, np.arange(1, 1 << parts, dtype=np.uint64) << np.uint64(CODE_BITS - parts))
-            pieces = np.split(found, cuts)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())], ["part", "codes"])
+            pieces = [[] for _ in range(1 << parts)]
+            for block in text_blocks(batch.column(0)):
+                found = np.sort(_codes(shingle_sets(block)[0], parts))
+                cuts = np.searchsorted(found, np.arange(1, 1 << parts, dtype=np.uint64) << np.uint64(CODE_BITS))
+                for own, piece in zip(pieces, np.split(found.astype(np.uint32), cuts)):
+                    own.append(piece.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([b"".join(x) for x in pieces], pa.binary())], ["part", "codes"])
 
     def count(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
         found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("codes") if len(x.as_buffer())] or [np.zeros(0, np.uint32)]))
         first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
         found, n = found[first], np.diff(np.append(first, len(found)))
-        bits = np.zeros(1 << (FILTER_BITS - parts), bool)
-        bits[(found[n > 1] >> np.uint32(CODE_BITS - FILTER_BITS)) - (part << (FILTER_BITS - parts))] = True
+        bits = np.zeros(1 << (filter_bits - parts), bool)
+        bits[found[n > 1] >> np.uint32(CODE_BITS + parts - filter_bits)] = True
         top = np.flatnonzero(n >= LEAST_RANKED)
         top = np.sort(top[np.argsort(-n[top], kind="stable")[: RANKED >> parts]])
-        values = [[part], [np.packbits(bits, bitorder="little").tobytes()], [found[top].tobytes()], [n[top].astype(np.uint32).tobytes()]]
+        whole = found[top].astype(np.uint64) | np.uint64(part << CODE_BITS)
+        values = [[part], [np.packbits(bits, bitorder="little").tobytes()], [whole.tobytes()], [n[top].astype(np.uint32).tobytes()]]
         return pa.table([pa.array(x, t) for x, t in zip(values, [pa.int32(), pa.binary(), pa.binary(), pa.binary()])], ["part", "bits", "top", "n"])
 
     packed = documents.select("text").mapInArrow(codes, "part int, codes binary")
     rows = packed.groupBy("part").applyInArrow(count, "part int, bits binary, top binary, n binary").orderBy("part").collect()
-    shared = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    shared = np.zeros(1 << (filter_bits - 3), np.uint8)
     piece = len(shared) >> parts
     for row in rows:
         shared[row["part"] * piece : (row["part"] + 1) * piece] = np.frombuffer(row["bits"], np.uint8)
-    top, n = (np.concatenate([np.frombuffer(r[k], np.uint32) for r in rows] or [np.zeros(0, np.uint32)]) for k in ("top", "n"))
-    return shared, top, n
+    top, n = (np.concatenate([np.frombuffer(r[k], kind) for r in rows] or [np.zeros(0, kind)]) for k, kind in (("top", np.uint64), ("n", np.uint32)))
+    return parts, shared, top, n
 
 
 def _cells(hashes: np.ndarray) -> bytes:
@@ -91,14 +104,15 @@ def _cells(hashes: np.ndarray) -> bytes:
 
 def _describe(batches, frequencies):
     """Rows (doc_id, text) to TEXTS. Only texts that can have a partner carry their set, and of equal ones in a task the first."""
-    shared, top, n_top = frequencies.value
+    parts, shared, top, n_top = frequencies.value
+    beyond = np.uint64(CODE_BITS + parts + 1 - (8 * len(shared)).bit_length())
     seen = set()
     for batch in batches:
         ids = batch.column(0).to_pylist()
         for block in text_blocks(batch.column(1)):
             hashes, bounds = shingle_sets(block)
-            code = _codes(hashes)
-            bit = code >> np.uint32(CODE_BITS - FILTER_BITS)
+            code = _codes(hashes, parts)
+            bit = code >> beyond
             known = (shared[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
             sizes = np.diff(bounds)
             sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))

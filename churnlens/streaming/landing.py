@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import day_of
 from churnlens.operators.cleaning import CLEANING_RULES, clean_transactions, rule_drop_counts
-from churnlens.sources.storage import path_exists, read_stored, write_partitioned
+from churnlens.sources.storage import clustered_by, path_exists, read_stored, write_partitioned
 from churnlens.sources.tables import RAW_SCHEMA, WORKBOOK_FILE_SCHEMA
 from churnlens.sources.workbooks import ORDER_COLUMNS, decode_workbook_files, file_status, landing_date, raw_rows
 
@@ -114,7 +114,7 @@ def stream_clean_transactions(
     stream = _source(spark, raw_folder, schema or RAW_SCHEMA, glob, max_files)
     clean = clean_transactions(stream)
     _run(
-        clean.writeStream.format("parquet")
+        clustered_by(clean, "ingest_dt").writeStream.format("parquet")
         .partitionBy("ingest_dt")
         .option("checkpointLocation", posixpath.join(out_root, "checkpoints", "clean"))
         .trigger(availableNow=True)

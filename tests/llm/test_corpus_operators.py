@@ -54,6 +54,16 @@ def test_similar_texts_match_brute_force(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_more_texts_do_not_make_more_equal_codes():
+    for size in (1e8, 1e9, 6e9, 3e10):
+        parts, filter_bits = ngram_join._sizes(size)
+        # Unrelated texts keep apart: few n-grams have another's code, and at most so many stand on one bit of the filter.
+        assert size / 6 < 0.01 * 2 ** (ngram_join.CODE_BITS + parts)
+        assert size / 6 <= 5 * 2**filter_bits
+    hashes = np.random.default_rng(1).integers(0, 1 << 52, 1000, dtype=np.uint64)
+    assert ((ngram_join._codes(hashes, 8) >> np.uint64(32)) == hashes >> np.uint64(44)).all()
+
+
 def test_shards_are_gapless_and_equal(spark):
     for n in (0, 1, 15, 1000):
         rows = spark.range(n).withColumn("shard_key", F.col("id") % 3)
