@@ -153,16 +153,31 @@ def linked(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return summed.where(_similar(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def groups_apart(placed: DataFrame) -> DataFrame:
+    """The ``ngram`` of each group of classes that lie in several components (``root``).
+
+    N-grams of the same classes give the same pairs, so one of them stands for all.
+    """
+    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y")]
+    apart = placed.groupBy("ngram").agg(F.min("root").alias("r"), F.max("root").alias("s"), *same).where("r <> s")
+    return apart.groupBy("size", "x", "y").agg(F.min("ngram").alias("ngram")).select("ngram")
+
+
 def _possible(rows: pa.Table) -> pa.Table:
     """Pairs of a group that are in different components and can be similar by the bound from their cells."""
     key, root, n = (np.asarray(rows.column(c)) for c in ("class", "root", "n"))
     cells = [np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("cells")]
     level = np.array([len(x) for x in cells])
-    a, b = [], []
+    # Of two texts in different components, one is outside the largest.
+    roots, members = np.unique(root, return_counts=True)
+    outside = root != roots[members.argmax()]
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for width in np.unique(level):
         near = np.flatnonzero((level == width) | (level == 2 * width))
+        own = np.flatnonzero(outside[near])
+        if not len(own):
+            continue
         table_ = np.array([cells[i].reshape(width, -1).sum(1) for i in near], np.int16)
-        own = np.flatnonzero(level[near] == width)
         # The lesser of two counts is the number of levels that both reach.
         bound = np.zeros((len(own), len(near)), np.float32)
         for reach in range(1, int(table_.max()) + 1):
@@ -171,6 +186,8 @@ def _possible(rows: pa.Table) -> pa.Table:
             bound += reached[own] @ reached.T
         x, y = n[near][own][:, None], n[near][None, :]
         good = _similar(np.minimum(bound, np.minimum(x, y)), x, y) & (root[near][own][:, None] != root[near][None, :])
+        # Two texts with finer cells are compared by those.
+        good &= np.minimum(level[near][own][:, None], level[near][None, :]) == width
         i, j = np.nonzero(good)
         a.append(key[near[own[i]]])
         b.append(key[near[j]])
@@ -199,7 +216,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     roots = components(links)
 
     placed = groups.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    apart = placed.groupBy("ngram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("ngram")
+    apart = groups_apart(placed)
     # A large group is cut into parts, and every two parts meet in one task.
     parts = F.ceil(F.col("members") / TOGETHER).cast("int")
     placed = placed.join(apart, "ngram").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("class"), "parts"))

@@ -64,6 +64,26 @@ def test_more_texts_do_not_make_more_equal_codes():
     assert ((ngram_join._codes(hashes, 8) >> np.uint64(32)) == hashes >> np.uint64(44)).all()
 
 
+def test_groups_of_the_same_texts_are_compared_once(spark):
+    groups = {1: "ab", 2: "ab", 3: "abc", 4: "cd", 5: "bc", 6: "abc"}
+    root = {"a": 1, "b": 2, "c": 2, "d": 2}
+    rows = [(g, ord(c), root[c]) for g, members in groups.items() for c in members]
+    got = ngram_join.groups_apart(spark.createDataFrame(rows, "ngram long, class long, root long"))
+    assert sorted(r.ngram for r in got.collect()) == [1, 3]
+
+
+def test_possible_pairs_hold_all_similar_ones_across_components():
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(0, 1 << 52, 600, dtype=np.uint64))
+    sets = [np.unique(np.append(base[rng.random(len(base)) < rng.choice([0.45, 0.85, 0.97])], rng.integers(0, 1 << 52, 9, dtype=np.uint64))) for _ in range(40)]
+    root = [0] * 25 + [1] * 5 + list(range(30, 40))
+    rows = pa.table({"class": range(40), "root": root, "n": [len(s) for s in sets], "cells": pa.array([ngram_join._cells(s) for s in sets], pa.binary())})
+    found = ngram_join._possible(rows).to_pylist()
+    similar = {(i, j) for j in range(40) for i in range(j) if root[i] != root[j] and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    assert similar and similar <= {(r["a"], r["b"]) for r in found}
+    assert all(root[r["a"]] != root[r["b"]] for r in found)
+
+
 def test_shards_are_gapless_and_equal(spark):
     for n in (0, 1, 15, 1000):
         rows = spark.range(n).withColumn("shard_key", F.col("id") % 3)
