@@ -50,6 +50,28 @@ def test_streams_over_restarts_equal_batch(spark, scratch):
     assert got == {r.CustomerID: (r.lines, r.invoices, round(r.spend, 6)) for r in want.collect()}
 
 
+def test_clean_stream_gathers_days_before_it_writes(spark, scratch):
+    lines = spark.range(0, 4000, 1, 4).select(
+        F.format_string("%06d", "id").alias("InvoiceNo"), F.lit("22423").alias("StockCode"), F.lit("CAKE STAND").alias("Description"),
+        F.lit(2).cast("long").alias("Quantity"), F.lit("2024-03-01 10:00:00").cast("timestamp_ntz").alias("InvoiceDate"),
+        F.lit(1.5).alias("UnitPrice"), F.lit("20017").alias("CustomerID"), F.lit("France").alias("Country"),
+        F.lit("a.xlsx").alias("source_file"), F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 5).cast("int")).alias("ingest_dt"),
+    )
+    landing_folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    lines.write.option("parquet.block.size", 4096).parquet(landing_folder)
+    keys = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in keys.items():
+        spark.conf.set(key, value)
+    try:
+        clean = stream_clean_transactions(spark, landing_folder, out)
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    assert clean.count() == 4000
+    # A day's lines come from every task that read some, and are written together.
+    assert len(clean.inputFiles()) == 5
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_stream_jobs_read_tables_of_part_files(spark, scratch, by_day):
     source = data_dir("odd")
