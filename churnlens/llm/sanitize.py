@@ -35,6 +35,8 @@ TERM = r"\p{L}++"
 TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 SUPPORT = 2
 GENERALISE, REMOVE = 0.8, 0.95
+#: Revealing terms that share a place in the table in which texts look them up.
+TERMS_PER_BUCKET = 4
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -129,25 +131,53 @@ def disclosures(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
     return rows.where(F.col("disclosure") >= GENERALISE).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
-def occurrences(documents: DataFrame, telling: DataFrame) -> DataFrame:
-    """Per document that holds terms of ``telling``: doc_id and ``terms``, the spans of all their occurrences."""
-    kind = F.when(F.col("disclosure") >= REMOVE, "secret").otherwise("term")
-    own = documents.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(telling, "term")
-    own = own.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", kind.alias("kind")))).alias("_kinds"))
-    rows = documents.join(stored(own, "revealing-terms"), "doc_id")
-    found, between = F.regexp_extract_all("text", F.lit(TERM_OR_EMAIL), F.lit(0)), F.split("text", TERM_OR_EMAIL, -1)
+def _buckets(telling: DataFrame) -> Column:
+    """The terms of ``telling`` as one value to look them up in: an array of small maps from term to whether it is removed."""
+    n = telling.count() // TERMS_PER_BUCKET + 1
+    secret = (F.col("disclosure") >= REMOVE).alias("secret")
+    filled = telling.groupBy(F.pmod("term", F.lit(n)).alias("id")).agg(F.map_from_entries(F.collect_list(F.struct("term", secret))).alias("terms"))
+    every = telling.sparkSession.range(n).join(filled, "id", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("id", "terms")), lambda a, b: (a["id"] - b["id"]).cast("int"))
+    return every.agg(F.transform(in_order, lambda bucket: bucket["terms"])).scalar()
+
+
+def with_occurrences(documents: DataFrame, telling: DataFrame) -> DataFrame:
+    """Add ``terms``, the spans of all occurrences of terms of ``telling``, null if there are none.
+
+    Texts stay where they are, however many terms there are: each looks its own up.
+    """
+    text = F.col("text")
+    found, between = F.regexp_extract_all(text, F.lit(TERM_OR_EMAIL), F.lit(0)), F.split(text, TERM_OR_EMAIL, -1)
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["between"])
-        end = begin + F.length(pair["found"])
-        kind = F.when(~F.contains(pair["found"], F.lit("@")), F.col("_kinds")[_term_key(pair["found"])])
-        span = F.struct(begin.alias("start"), F.lit(len(KINDS)).alias("rank"), end.alias("end"), kind.alias("kind"))
-        # Most words reveal nothing and leave the array as it is.
-        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def look_up(buckets: Column) -> Column:
+        def secret(term: Column) -> Column:
+            return buckets[F.pmod(term, F.size(buckets)).cast("int")][term]
+
+        def add(done: Column, pair: Column) -> Column:
+            begin = done["at"] + F.length(pair["between"])
+            end = begin + F.length(pair["found"])
+            removed = F.when(~F.contains(pair["found"], F.lit("@")), secret(_term_key(pair["found"])))
+            kind = F.when(removed, "secret").otherwise("term")
+            span = F.struct(begin.alias("start"), F.lit(len(KINDS)).alias("rank"), end.alias("end"), kind.alias("kind"))
+            # Most words reveal nothing and leave the array as it is.
+            return F.struct(end.alias("at"), F.when(removed.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
-    return rows.select("doc_id", F.aggregate(pairs, start, add, lambda done: done["spans"]).alias("terms"))
+        return F.when(F.exists(_terms(text), lambda term: secret(term).isNotNull()), F.aggregate(pairs, start, add, lambda done: done["spans"]))
+
+    # A function of array elements can't hold a subquery, but is handed its value as an element.
+    known = documents.withColumn("_buckets", _buckets(telling))
+    return known.select(*documents.columns, F.transform(F.array("_buckets"), look_up)[0].alias("terms"))
+
+
+def with_spans(documents: DataFrame) -> DataFrame:
+    """Add the identifiers of each kind, and ``terms`` (start, rank, end, kind) that reveal them."""
+    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key")
+    own = documents.select("doc_id", "text")
+    identifiers = stored(with_identifiers(own).select("doc_id", *KINDS, text_key), "identifiers")
+    telling = stored(disclosures(own, identifiers), "disclosures")
+    return with_identifiers(with_occurrences(documents, telling))
 
 
 def found_spans(documents: DataFrame) -> DataFrame:
@@ -156,18 +186,13 @@ def found_spans(documents: DataFrame) -> DataFrame:
     ``documents`` has doc_id (unique) and text. Kinds of terms are ``term`` (to be
     generalised) and ``secret`` (to be removed).
     """
-    own = documents.select("doc_id", "text")
-    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key")
-    identifiers = stored(with_identifiers(own).select("doc_id", *KINDS, text_key), "identifiers")
-    telling = stored(disclosures(own, identifiers), "disclosures")
-    return identifiers.drop("text_key").join(occurrences(own, telling), "doc_id", "left")
+    return with_spans(documents.select("doc_id", "text")).select("doc_id", *KINDS, "terms")
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
     """The documents with identifiers and revealing terms replaced or removed; other columns stay as they are."""
-    spans = found_spans(documents)
+    spans = with_spans(documents.select("doc_id", "text", F.struct(*documents.columns).alias("_row")))
     every = _merged(*[_ranked(k) for k in KINDS], F.coalesce("terms", F.array()))
-    spans = spans.select(F.col("doc_id").alias("_id"), every.alias("_spans")).where(F.size("_spans") > 0)
 
     def cover(done: Column, s: Column) -> Column:
         """Append the text since the last span and this span's stand-in; a span inside an earlier one adds nothing."""
@@ -179,8 +204,8 @@ def sanitised(documents: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.aggregate("_spans", start, cover, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text"))))
-    joined = documents.join(spans, documents["doc_id"] == spans["_id"], "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(*documents.columns)
+    clean = F.when(F.size("_spans") > 0, text).otherwise(F.col("text"))
+    return spans.withColumn("_spans", every).select(*[clean.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns])
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

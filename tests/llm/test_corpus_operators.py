@@ -188,6 +188,23 @@ def test_revealing_words_go_wherever_they_occur(spark):
     assert clean[6] == alone.replace("Zanzibari", "") and clean[7] == f"{filler}0"
 
 
+def test_texts_stay_in_place_however_long_the_list_of_revealing_words(spark, capsys):
+    # Names and addresses are made up for the test.
+    names = ["".join(chr(97 + int(d)) for d in f"{i:03d}") + "son" for i in range(60)]
+    telling = [f"{part} {n.title()} at {n}@mail.example.com" for n in names for part in ("ask", "pay")]
+    rows = documents(spark, telling + [f"ask or pay at number {i}" for i in range(600)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = sanitize.sanitised(rows)
+        clean.explain()
+        got = {r.doc_id: r.text for r in clean.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(doc_id" not in capsys.readouterr().out
+    assert all(got[i] == f"{('ask', 'pay')[i % 2]}  at [EMAIL]" for i in range(120))
+    assert got[120] == "ask or pay at number 0"
+
+
 def test_changed_numbers_and_names_still_match(spark):
     item = "A train leaves Boston and returns from Boston at 40 km per hour after 3 hours of waiting at the station"
     changed = item.replace("Boston", "Madrid").replace("40", "75")
